@@ -60,8 +60,9 @@ def invoices_by_rep(invoices: DataFrame, shops: DataFrame, accounts: DataFrame)
     rows = joined_live(invoices, shops, accounts).select(
         "rep_id", "invoice_id", "client_name", "created_at", "amount", "quantity",
         "product_name", "notes")
-    return with_row_number(rows, [F.col("created_at").desc_nulls_last(), F.col("invoice_id").desc()],
-                           partition_by=["rep_id"])
+    numbered = with_row_number(rows, [F.col("created_at").desc_nulls_last(), F.col("invoice_id").desc()],
+                               partition_by=["rep_id"])
+    return numbered.select(*rows.columns, "row_rank")
 
 
 REPORT_COLUMNS = ["invoice_id", "client_name", "amount", "quantity", "created_at", "notes",
