@@ -216,8 +216,13 @@ def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int
 VALID_ROLES = ("Admin", "Rep")
 
 
-def create_accounts(account_requests: DataFrame, accounts: DataFrame) -> Change:
-    """Create accounts: policy, role and unique-username checks, digests, fresh ids."""
+def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=None) -> Change:
+    """Create accounts: policy, role and unique-username checks, digests, fresh ids.
+
+    New ids continue after the greatest current user_id, or after ``id_floor``
+    (the greatest id ever issued, kept beside the table) when that is larger,
+    so ids of deleted accounts are never reused.
+    """
     reqs = account_requests.where(F.col("action") == "create")
     reqs = reqs.withColumn("_pre", first_failure(
         (blank("username") | blank("password"), "missing_field"))) \
@@ -232,6 +237,8 @@ def create_accounts(account_requests: DataFrame, accounts: DataFrame) -> Change:
     reqs = reqs.withColumn("reject_reason",
                            F.coalesce("_pre", F.when(dup, F.lit("duplicate_username"))))
     base = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
+    if id_floor is not None:
+        base = F.greatest(base, id_floor if isinstance(id_floor, F.Column) else F.lit(id_floor))
     accepted = dense_ids(reqs.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k") \
         .withColumn("user_id", (base + F.col("_k")).cast("long"))
     rejected = reqs.where(F.col("reject_reason").isNotNull()).withColumn(

@@ -26,7 +26,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true")
+# Reading back: a quoted empty field is '' and an unquoted empty field is NULL
+# (the NUL character never occurs, so no other text reads as NULL).
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
 
 SHEET_COLUMNS = [f.name for f in schemas.REPORT_SHEET.fields if f.name != "sheet_name"]
 CUMULATIVE_SHEET = "sales_sync"
