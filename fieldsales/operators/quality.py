@@ -96,19 +96,58 @@ def late_invoices(invoices: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFra
         "invoice_id", "created_at", "high_water", "lag_micros")
 
 
-def price_outliers(invoices: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
-    """Live invoices whose unit price is below ``low`` or above ``high`` times the
-    product's median unit price (exact median, mean of the middle two).
+MEDIAN_ACCURACY = 100_000
+
+
+def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
+                 accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values).
 
-    The median is Spark's exact ``median`` aggregate per product: it holds a
-    product's prices while aggregating, so memory grows with the busiest
-    product's invoice count.  ``percentile_approx`` bounds it if needed.
+    Spark's ``median`` keeps every value of a group in one buffer, so a group
+    holding a third of all rows would not fit.  Here a mergeable quantile
+    sketch first brackets the middle ranks of each group; exact counts below
+    the bracket and of each distinct value inside it (a few values per group)
+    then locate the two middle values.  A group whose bracket misses the
+    middle ranks, which the sketch's error bound rules out, falls back to
+    Spark's ``median`` for that group only.
     """
+    margin = 3.0 / accuracy
+    stats = df.groupBy(key).agg(
+        F.count(F.col(value)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
+        .alias("_b"))
+    stats = stats.select(key, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+                         F.floor((F.col("_n") + 1) / 2).alias("_r1"), F.ceil((F.col("_n") + 1) / 2).alias("_r2"))
+    j = df.select(key, value).where(F.col(value).isNotNull()).join(stats, key)
+    below = j.where(F.col(value) < F.col("_lo")).groupBy(key).agg(F.count(F.lit(1)).alias("_below"))
+    inside = (j.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")))
+    # One row per distinct value inside the bracket: small per group.
+    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (inside.join(stats, key).join(below, key, "left")
+              .withColumn("_before", F.coalesce("_below", F.lit(0)) + F.coalesce(F.sum("_c").over(w), F.lit(0))))
+
+    def covers(r):
+        return (F.col("_before") < F.col(r)) & (F.col("_before") + F.col("_c") >= F.col(r))
+
+    picked = ranked.groupBy(key).agg(
+        F.max(F.when(covers("_r1"), F.col(value))).alias("_v1"),
+        F.max(F.when(covers("_r2"), F.col(value))).alias("_v2"))
+    found = picked.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).select(
+        key, ((F.col("_v1") + F.col("_v2")) / 2).alias(name))
+    missed = stats.where(F.col("_n") > 0).join(found, key, "left_anti").select(key)
+    fallback = df.join(missed, key, "left_semi").groupBy(key).agg(F.median(value).alias(name))
+    return found.unionByName(fallback)
+
+
+def price_outliers(invoices: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Live invoices whose unit price is below ``low`` or above ``high`` times the
+    product's median unit price (exact median, mean of the middle two)."""
     base = live_invoices(invoices).where(
         (F.col("quantity") > 0) & F.col("product_name").isNotNull() & (F.col("product_name") != ""))
     base = base.select("invoice_id", "product_name",
                        (F.col("amount") / F.col("quantity")).alias("unit_price"))
-    med = base.groupBy("product_name").agg(F.median("unit_price").alias("median_price"))
+    med = exact_median(base, "product_name", "unit_price", "median_price")
     out = base.join(med, "product_name")
     return out.where((F.col("unit_price") < F.col("median_price") * low) |
                      (F.col("unit_price") > F.col("median_price") * high)).select(

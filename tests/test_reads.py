@@ -145,3 +145,21 @@ def test_approximate_sketches_against_exact_counts(spark, t):
     assert q[2] == (5, 50.0, 100.0)
     heavy = {r.product_name: r.est_qty for r in sketches.approx_top_products(inv).collect()}
     assert heavy["ATF"] == 17.0 and "Coolant" in heavy
+
+
+def test_exact_median_matches_numpy_with_ties_and_a_hot_group(spark):
+    import random
+    import statistics
+
+    from fieldsales.operators.quality import exact_median
+    rnd = random.Random(7)
+    data = [("hot", float(rnd.choice([1, 2, 2, 3, 5, 8]))) for _ in range(5000)]
+    data += [("even", v) for v in (1.0, 4.0, 2.0, 10.0)]
+    data += [("one", 3.5), ("spread", None)] + [("spread", rnd.uniform(0, 100)) for _ in range(999)]
+    df = spark.createDataFrame(data, "k string, v double")
+    got = dict(rows(exact_median(df, "k", "v", "m", accuracy=50), "k", "m"))
+    groups = {}
+    for k, v in data:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert got == pytest.approx({k: statistics.median(vs) for k, vs in groups.items()})
