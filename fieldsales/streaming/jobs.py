@@ -86,6 +86,11 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
     root = out_root.rstrip("/")
     done = _batches_before(spark, f"{root}/outcomes", batch_id,
                            "seq long, ok boolean, reject_reason string, invoice_id long, amount double")
+    # Only earlier outcomes inside this batch's seq range can repeat it; the
+    # literal bounds reach the Parquet scan, so old batches are skipped by statistics.
+    lo, hi = requests.agg(F.min("seq"), F.max("seq")).first()
+    if lo is not None:
+        done = done.where(F.col("seq").between(lo, hi))
     fresh = requests.join(done.select("seq"), "seq", "left_anti")
     progress = _batches_before(spark, f"{root}/progress", batch_id, "accepted_total long")
     before = progress.agg(F.coalesce(F.max("accepted_total"), F.lit(0))).scalar()
