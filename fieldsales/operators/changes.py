@@ -117,7 +117,7 @@ def move_shops(shops: DataFrame, mapping: DataFrame) -> DataFrame:
     """Give shops of each ``old_rep_id`` in ``mapping`` its ``new_rep_id``."""
     m = mapping.select(F.col("old_rep_id").alias("rep_id"), "new_rep_id")
     return shops.join(m, "rep_id", "left").withColumn(
-        "rep_id", F.coalesce("new_rep_id", "rep_id")).select(*[f.name for f in schemas.SHOPS.fields])
+        "rep_id", F.coalesce("new_rep_id", "rep_id")).select(*shops.columns)
 
 
 def transfer_shops(rep_transfers: DataFrame, shops: DataFrame) -> Change:
@@ -216,7 +216,8 @@ def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int
 VALID_ROLES = ("Admin", "Rep")
 
 
-def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=None) -> Change:
+def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=None,
+                    known_rows: int | None = None) -> Change:
     """Create accounts: policy, role and unique-username checks, digests, fresh ids.
 
     New ids continue after the greatest current user_id, or after ``id_floor``
@@ -239,7 +240,8 @@ def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=N
     base = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
     if id_floor is not None:
         base = F.greatest(base, id_floor if isinstance(id_floor, F.Column) else F.lit(id_floor))
-    accepted = dense_ids(reqs.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k") \
+    accepted = dense_ids(reqs.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k",
+                         known_rows=known_rows) \
         .withColumn("user_id", (base + F.col("_k")).cast("long"))
     rejected = reqs.where(F.col("reject_reason").isNotNull()).withColumn(
         "user_id", F.lit(None).cast("long"))

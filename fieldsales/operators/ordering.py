@@ -22,6 +22,14 @@ from fieldsales.session import checkpoint_root
 _PART, _MID, _LOCAL = "_slice", "_mid", "_local"
 _LOCAL_MASK = (1 << 33) - 1
 
+# Inputs proven to hold at most this many rows are numbered by one ordered
+# window in a single task; the proof reads at most this many rows plus one.
+SMALL_ROWS = 100_000
+
+
+def _is_small(df: DataFrame, bound: int = SMALL_ROWS) -> bool:
+    return df.limit(bound + 1).count() <= bound
+
 
 def _tag_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     """Sort globally and tag each row with its slice and position inside it."""
@@ -41,15 +49,20 @@ def _slice_offsets(tagged: DataFrame) -> DataFrame:
 
 
 def with_row_number(df: DataFrame, order: list[Column], name: str = "row_rank",
-                    partition_by: list[str] | None = None) -> DataFrame:
+                    partition_by: list[str] | None = None, known_rows: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order`` (within ``partition_by`` groups if given).
 
     ``order`` must make the order total (end with a unique key) for the
     numbering to be reproducible.  Per-group numbers are the global number
     minus the group's first global number, so a group holding a third of all
-    rows is still numbered by many tasks.
+    rows is still numbered by many tasks.  ``known_rows`` is an upper bound the
+    caller already holds (e.g. a handful of requests), which skips the probe.
     """
     partition_by = list(partition_by or [])
+    small = known_rows <= SMALL_ROWS if known_rows is not None else _is_small(df)
+    if small:
+        w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
     tagged = _tag_sorted(df, keys)
     offsets = _slice_offsets(tagged)
@@ -68,6 +81,9 @@ def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str) ->
 
     NULL values are ignored; the first row gets NULL.
     """
+    if _is_small(df):
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.max(value).over(w))
     tagged = _tag_sorted(df, list(order))
     per_slice = tagged.groupBy(_PART).agg(F.max(value).alias("_smax"))
     w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -79,9 +95,10 @@ def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str) ->
             .drop(_PART, _MID, _LOCAL, "_before", "_within"))
 
 
-def dense_ids(df: DataFrame, order: list[Column], base: Column | int, name: str) -> DataFrame:
+def dense_ids(df: DataFrame, order: list[Column], base: Column | int, name: str,
+              known_rows: int | None = None) -> DataFrame:
     """Give each row ``base + k`` where k = 1, 2, ... is its rank in ``order``."""
     base_c = base if isinstance(base, Column) else F.lit(base)
-    return (with_row_number(df, order, "_dense_rank")
+    return (with_row_number(df, order, "_dense_rank", known_rows=known_rows)
             .withColumn(name, (base_c + F.col("_dense_rank")).cast("long"))
             .drop("_dense_rank"))

@@ -449,6 +449,22 @@ def soft_delete_invoices(spark, root, out_root: str | None = None) -> DataFrame:
     return ch.outcomes
 
 
+def apply_change_log(spark, root, out_root: str | None = None) -> DataFrame:
+    """Replay every request table in request-time order; the final three tables
+    stacked as (table, key, row as JSON).  With ``out_root`` also writes each
+    table and the per-request outcomes."""
+    from fieldsales.operators import replay
+    t = _t(spark, root)
+    result = replay.replay_changes(t.accounts, t.shops, t.invoices, t.account_requests, t.shop_requests,
+                                   t.invoice_requests, t.rep_transfers, t.invoice_deletes)
+    if out_root:
+        _write(result.accounts, table_path(out_root, "accounts"))
+        _write(result.shops, table_path(out_root, "shops"))
+        _write(result.invoices, table_path(out_root, "invoices"))
+        _write(result.outcomes, table_path(out_root, "request_outcomes"))
+    return replay.state_rows(result)
+
+
 def transfer_chains(spark, root) -> DataFrame:
     t = _t(spark, root)
     return changes.transfer_chains(t.rep_transfers, t.shops)
