@@ -286,3 +286,20 @@ def admin_dashboard(invoices: DataFrame, shops: DataFrame, accounts: DataFrame,
         ranked.append(df.withColumn("position", F.row_number().over(
             Window.partitionBy("figure").orderBy(*o)).cast("int")))
     return ranked[0].unionByName(ranked[1]).unionByName(ranked[2])
+
+
+def rep_product_mix(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per rep and product (NULL read as ''): units, sales and the product's
+    share of the rep's units, over live joined invoices.
+
+    Pre-aggregated per (shop, product) before the joins; the share divides by
+    the rep's total from a window over the per-(rep, product) rows, which are
+    few per rep.
+    """
+    j = _joined_per_shop(invoices, shops, accounts,
+                         [F.coalesce("product_name", F.lit("")).alias("product_name")],
+                         [F.sum("quantity").alias("q"), F.sum("amount").alias("s")])
+    g = j.groupBy(F.col("rep_id").alias("user_id"), "product_name").agg(
+        F.sum("q").alias("total_qty"), F.sum("s").alias("total_sales"))
+    rep_units = F.sum("total_qty").over(Window.partitionBy("user_id"))
+    return g.withColumn("unit_share", F.when(rep_units != 0, F.col("total_qty") / rep_units))

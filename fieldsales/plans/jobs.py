@@ -121,6 +121,11 @@ def admin_dashboard(spark, root) -> DataFrame:
     return performance.admin_dashboard(t.invoices, t.shops, t.accounts)
 
 
+def rep_product_mix(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return performance.rep_product_mix(t.invoices, t.shops, t.accounts)
+
+
 def rep_performance_after_transfers(spark, root) -> DataFrame:
     t = _t(spark, root)
     moved = changes.transfer_shops(t.rep_transfers, t.shops).table
