@@ -93,14 +93,15 @@ def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame)
     """Row-level view: (viewer, invoice) pairs an active account may see.
 
     Admins see every live invoice (orphans included); reps see the live
-    invoices of shops they own.  The admin part is a join with the handful of
-    admin accounts (a small fixed set), not a cross product of all accounts.
+    invoices of shops they own.  The admin part pairs every live invoice with
+    every active admin, which is what the view holds; Spark builds the
+    smaller side (the admins) from measured sizes.
     """
     live = live_invoices(invoices).select("invoice_id", "client_id")
     active = accounts.where(F.col("is_active") == F.lit(True))
     admins = active.where(F.col("role") == "Admin").select(F.col("user_id").alias("viewer_id"))
     reps = active.where(F.col("role") == "Rep").select(F.col("user_id").alias("viewer_id"))
-    admin_rows = live.select("invoice_id").join(F.broadcast(admins), how="cross")
+    admin_rows = live.select("invoice_id").crossJoin(admins)
     rep_shops = shops.select("client_id", F.col("rep_id").alias("viewer_id")).join(reps, "viewer_id")
     rep_rows = live.join(rep_shops, "client_id").select("viewer_id", "invoice_id")
     return admin_rows.select("viewer_id", "invoice_id").unionByName(rep_rows)

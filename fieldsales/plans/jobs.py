@@ -69,7 +69,8 @@ def product_quantities(spark, root) -> DataFrame:
 
 
 def best_selling_products(spark, root, start_date=PERIOD_START, end_date=PERIOD_END) -> DataFrame:
-    return performance.best_selling_products(_t(spark, root).invoices, start_date, end_date)
+    inv = _t(spark, root).invoices_between(start_date, end_date)
+    return performance.best_selling_products(inv, start_date, end_date)
 
 
 def top_products(spark, root) -> DataFrame:
@@ -93,7 +94,8 @@ def shop_activity(spark, root) -> DataFrame:
 
 def rep_period_summary(spark, root, as_of=AS_OF) -> DataFrame:
     t = _t(spark, root)
-    return performance.rep_period_summary(t.accounts, t.shops, t.invoices, as_of)
+    first = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=max(d for _, d in performance.PRESETS))
+    return performance.rep_period_summary(t.accounts, t.shops, t.invoices_between(first, as_of), as_of)
 
 
 def dormant_shops(spark, root, as_of=AS_OF, days=DORMANT_DAYS) -> DataFrame:
@@ -192,14 +194,15 @@ def visible_invoices(spark, root) -> DataFrame:
 
 def period_report(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None) -> DataFrame:
     t = _t(spark, root)
-    return facts.period_report(t.invoices, t.shops, t.accounts, start_date, end_date, rep_id)
+    return facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts,
+                               start_date, end_date, rep_id)
 
 
 def export_report_csv(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None,
                       out_dir: str | None = None) -> DataFrame:
     """Write the period report as CSV; returns the rows written (empty when none)."""
     t = _t(spark, root)
-    rep = facts.period_report(t.invoices, t.shops, t.accounts, start_date, end_date, rep_id)
+    rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, rep_id)
     out_dir = out_dir or scratch_path(spark, "exports")
     written = reports.export_csv(rep, out_dir, reports.report_name(start_date, end_date, rep_id))
     return written if written is not None else rep.select(*facts.REPORT_COLUMNS)
@@ -209,7 +212,7 @@ def export_report_parquet(spark, root, start_date=PERIOD_START, end_date=PERIOD_
                           out_dir: str | None = None) -> DataFrame:
     """Write every rep's extract (one folder per rep name); returns the rows written."""
     t = _t(spark, root)
-    rep = facts.period_report(t.invoices, t.shops, t.accounts, start_date, end_date, None,
+    rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, None,
                               numbered=False)
     out_dir = out_dir or scratch_path(spark, "extracts")
     written = reports.export_parquet_by_rep(rep, out_dir)
@@ -230,7 +233,7 @@ def publish_report_replace(spark, root, start_date=PERIOD_START, end_date=PERIOD
     run stamps.
     """
     t = _t(spark, root)
-    rep = facts.period_report(t.invoices, t.shops, t.accounts, start_date, end_date, rep_id,
+    rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, rep_id,
                               numbered=False)
     rows = reports.publish_replace(rep, sheet_name or reports.report_name(start_date, end_date, rep_id),
                                    now or _default_stamp(end_date))
@@ -244,7 +247,7 @@ def publish_report_append(spark, root, start_date=PERIOD_START, end_date=PERIOD_
                           store_path: str | None = None) -> DataFrame:
     """The cumulative sheet after appending the period report; appended when a store is given."""
     t = _t(spark, root)
-    rep = facts.period_report(t.invoices, t.shops, t.accounts, start_date, end_date, rep_id,
+    rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, rep_id,
                               numbered=False)
     old = reports.read_sheet(t.report_sheet, reports.CUMULATIVE_SHEET)
     if store_path:

@@ -39,10 +39,13 @@ def write_invoices(merged: DataFrame, out_path: str, mode: str = "errorifexists"
     """Write the typed invoice table, one folder per calendar month of created_at.
 
     Month folders let period reports prune whole months; NULL times land in
-    the default partition.
+    the default partition.  Rows are range-partitioned by (month, invoice_id):
+    each task writes one stretch of one or two months, and a busy month is
+    split across many tasks instead of landing in one.
     """
     (merged.withColumn("month", F.date_format("created_at", "yyyy-MM"))
-     .repartition("month").write.mode(mode).partitionBy("month").parquet(out_path))
+     .repartitionByRange("month", "invoice_id")
+     .write.mode(mode).partitionBy("month").parquet(out_path))
 
 
 ADMIN_USERNAME = "admin"

@@ -72,14 +72,15 @@ def read_csv_report(spark, path: str) -> DataFrame:
 def export_parquet_by_rep(report: DataFrame, out_dir: str) -> DataFrame | None:
     """Write every rep's extract in one job, one folder per rep_name.
 
-    Rows are hash-partitioned by rep_name first so each rep's folder is
-    written by few tasks; a rep with a third of the rows still writes in
-    parallel row groups.  Returns the rows, or None when empty.
+    Rows are range-partitioned by (rep_name, invoice_id): each rep's folder
+    gets few files, and a rep holding a third of the rows is written by many
+    tasks.  Returns the rows, or None when empty.
     """
     rows = report.select(*REPORT_COLUMNS)
     if rows.isEmpty():
         return None
-    rows.repartition("rep_name").write.mode("overwrite").partitionBy("rep_name").parquet(out_dir)
+    (rows.repartitionByRange("rep_name", "invoice_id")
+     .write.mode("overwrite").partitionBy("rep_name").parquet(out_dir))
     return rows
 
 

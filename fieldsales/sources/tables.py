@@ -48,6 +48,31 @@ def upgrade_schema(df: DataFrame, name: str) -> DataFrame:
     return conform(df, schemas.TABLES[name], schemas.UPGRADE_DEFAULTS.get(name))
 
 
+def _month(day) -> str:
+    import datetime as dt
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    return d.strftime("%Y-%m")
+
+
+def read_invoices_between(spark: SparkSession, root: str, start_date, end_date) -> DataFrame:
+    """Invoices that can fall on days ``start_date``..``end_date``.
+
+    When the table is stored in ``month=yyyy-MM`` folders, only the folders of
+    those months are listed and read (partition pruning); the exact day filter
+    is still up to the caller.  A flat table is read whole and relies on
+    Parquet statistics of created_at.
+    """
+    path = table_path(root, "invoices")
+    raw = spark.read.parquet(path)
+    if "month" in raw.columns:
+        # Read the folder names as text so 'yyyy-MM' is never taken for a date.
+        typed = T.StructType([T.StructField(f.name, T.StringType() if f.name == "month" else f.dataType)
+                              for f in raw.schema.fields])
+        raw = spark.read.schema(typed).parquet(path)
+        raw = raw.where(F.col("month").between(_month(start_date), _month(end_date)))
+    return conform(raw, schemas.INVOICES, schemas.UPGRADE_DEFAULTS.get("invoices"))
+
+
 @dataclass
 class Tables:
     """Lazy, cached-per-instance access to every table under one folder."""
@@ -56,6 +81,9 @@ class Tables:
     root: str
     _frames: dict[str, DataFrame] = field(default_factory=dict)
 
+    def invoices_between(self, start_date, end_date) -> DataFrame:
+        return read_invoices_between(self.spark, self.root, start_date, end_date)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)

@@ -133,3 +133,18 @@ def test_bootstrap_is_idempotent(spark, scratch):
         assert os.path.exists(table_path(scratch, name))
     acc = spark.createDataFrame([(4, "Admin", "x", "Admin", True)], schemas.ACCOUNTS)
     assert sorted(rows(loaders.ensure_admin(acc, digest), "user_id", "username")) == [(4, "Admin"), (5, "admin")]
+
+
+def test_month_folders_prune_period_reads(spark, scratch):
+    from fieldsales.sources.tables import read_invoices_between
+    inv, shops, acc = frames(spark)
+    root = os.path.join(scratch, "tables")
+    loaders.write_invoices(inv.withColumn("source", F.lit("current")), table_path(root, "invoices"))
+    months = sorted(os.listdir(table_path(root, "invoices")))
+    assert "month=2024-03" in months and "month=2024-01" in months
+    march = read_invoices_between(spark, root, dt.date(2024, 3, 24), dt.date(2024, 3, 31))
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2024-03" in plan
+    assert march.count() == 10
+    rep = facts.period_report(march, shops, acc, dt.date(2024, 3, 24), dt.date(2024, 3, 31))
+    assert [r.invoice_id for r in rep.orderBy("row_rank").collect()] == [8, 7, 6, 5]
