@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import code_number, format_code
@@ -76,9 +76,9 @@ def login_outcomes(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each attempt with ``ok``: same username and digest exactly, and an active account.
 
     ``user_id`` and ``role`` are filled only for granted attempts, so every
-    failure looks the same.  The join key is the typed name; the attempts of a
-    hot name (the admin) are spread by AQE skew handling or by broadcasting
-    the small accounts table.
+    failure looks the same.  The join key is the typed name and digest; the
+    attempts of a hot name (the admin) are spread by AQE skew handling, or
+    never shuffled when Spark broadcasts the small credentials side.
     """
     # Grantable credentials: one row per (name, digest) of active accounts, so
     # each attempt matches at most one row and needs no regrouping afterwards.

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsales.functions.columns import is_live, month_key, on_days
-from fieldsales.operators.facts import joined_live, live_invoices
+from fieldsales.functions.columns import month_key, on_days
+from fieldsales.operators.facts import live_invoices
 
 
 def _totals(amount: str = "amount", qty: str = "quantity") -> list[Column]:

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsales.functions.columns import month_key
 from fieldsales.operators.facts import live_invoices
 from fieldsales.operators.performance import _rep_month_sales
 
@@ -130,6 +129,3 @@ def shop_churn_risk(invoices: DataFrame, shops: DataFrame, as_of) -> DataFrame:
     return out.withColumn("risk_band", F.when(F.col("risk_score") >= 0.8, "high")
                           .when(F.col("risk_score") >= 0.5, "medium").otherwise("low"))
 
-
-__all__ = ["sales_trend_per_rep", "monthly_sales_forecast", "shop_reorder_interval",
-           "shop_churn_risk", "month_key"]
