@@ -11,10 +11,12 @@ The replay has two planes:
   invoices that exist *before its own time* (a time-aware join on the event
   order), so a shop added later does not make an earlier invoice valid.
 * Account requests and rep transfers (small tables of administrative actions)
-  are applied one run at a time with the batch jobs of their kind.  Account
-  deletes and offboarding look at shop ownership as of their own time: the
-  latest rep set on each shop before then, carried through the transfers
-  applied before then.
+  are stepped through in time order.  Deletes and transfers are single steps;
+  the creates, password changes and activations between them are applied as
+  one batch each (they do not change which accounts exist, except creates,
+  whose new accounts count only from their own time).  Account deletes and
+  offboarding look at shop ownership as of their own time: the latest rep set
+  on each shop before then, carried through the transfers applied before then.
 
 Final shop owners are the latest rep set on each shop (initial, add or
 update) carried through every later transfer, so sales keep following shops.
@@ -156,18 +158,33 @@ def final_owners(set_events: DataFrame, moves: list[tuple]) -> DataFrame:
 
 # ------------------------------------------------------------------ control plane
 
-def _runs(events: list) -> list[list]:
-    """Group consecutive control events that a batch job can apply together."""
-    runs: list[list] = []
+def _windows(events: list) -> list[list]:
+    """Split control events into steps.
+
+    Deletes and transfers are single steps.  Between them, creates, password
+    changes and activations form one window: passwords and activations never
+    change which accounts exist, so the window's creates, then its password
+    changes, then its activations can each be applied as one batch.
+    """
+    steps: list[list] = []
     for e in events:
-        kind = "transfer" if e["kind"] == "transfer" else e["action"]
-        single = kind in ("transfer", "delete")
-        if runs and not single and runs[-1][0]["_run"] == kind:
-            runs[-1].append(e)
+        single = e["kind"] == "transfer" or e["action"] == "delete"
+        if not single and steps and steps[-1][0]["_window"]:
+            steps[-1].append(e)
         else:
-            runs.append([e])
-        e["_run"] = kind
-    return runs
+            steps.append([e])
+        e["_window"] = not single
+    return steps
+
+
+def _not_yet_created(reqs: DataFrame, born: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Split requests into those whose account exists by their time and those
+    naming an account created later in the same window (not found then)."""
+    if born is None:
+        return reqs, reqs.limit(0)
+    j = reqs.withColumn("_at", _at("account")).join(born, "user_id", "left")
+    early = F.col("_born").isNotNull() & (F.col("_born") > F.col("_at"))
+    return j.where(~early | F.col("_born").isNull()).drop("_at", "_born"), j.where(early).drop("_at", "_born")
 
 
 def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
@@ -193,9 +210,8 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
     moves: list[tuple] = []
     control_outcomes: list[tuple] = []
     account_outcomes: list[DataFrame] = []
-    for run in _runs(events):
-        seqs = [e["seq"] for e in run]
-        head = run[0]
+    for step in _windows(events):
+        head = step[0]
         when = _at_literal(head["requested_at"], head["kind"], head["seq"])
         if head["kind"] == "transfer":
             req = rep_transfers.where(F.col("seq") == F.lit(head["seq"])).first()
@@ -213,23 +229,40 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
                 moves.append(((head["requested_at"], "transfer", head["seq"]), req.old_rep_id, req.new_rep_id))
                 state = ob.accounts.checkpoint(eager=True)
             continue
-        sub = account_requests.where(F.col("seq").isin(seqs))
-        action = head["action"]
-        if action == "create":
-            ch = changes.create_accounts(sub, state, id_floor=high_water, known_rows=len(seqs))
-        elif action == "password":
-            ch = changes.update_passwords(sub, state)
-        elif action == "activate":
-            ch = changes.set_activation(sub, state)
-        elif action == "delete":
+        if head["action"] == "delete":
+            sub = account_requests.where(F.col("seq") == F.lit(head["seq"]))
             ch = changes.delete_accounts(sub, state, shops_at(set_events, moves, when))
-        else:
-            control_outcomes += [("account", s, False, "unknown_action") for s in seqs]
+            account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
+            state = ch.table.checkpoint(eager=True)
             continue
-        # Outcomes refer only to checkpointed states, so they are computed once at the end.
-        account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
-        state = ch.table.checkpoint(eager=True)
-        high_water = max(high_water, state.agg(F.max("user_id")).first()[0] or 0)
+        by_action: dict[str, list[int]] = {}
+        for e in step:
+            by_action.setdefault(e["action"], []).append(e["seq"])
+        unknown = set(by_action) - {"create", "password", "activate"}
+        for a in unknown:
+            control_outcomes += [("account", q, False, "unknown_action") for q in by_action[a]]
+        born = None
+        if "create" in by_action:
+            seqs = by_action["create"]
+            ch = changes.create_accounts(account_requests.where(F.col("seq").isin(seqs)), state,
+                                         id_floor=high_water, known_rows=len(seqs))
+            account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
+            born = ch.outcomes.where("ok").join(
+                account_requests.select("seq", _at("account").alias("_born")), "seq").select("user_id", "_born")
+            state = ch.table
+        for action, job in (("password", changes.update_passwords), ("activate", changes.set_activation)):
+            if action not in by_action:
+                continue
+            reqs = account_requests.where(F.col("seq").isin(by_action[action]))
+            ready, early = _not_yet_created(reqs, born)
+            ch = job(ready, state)
+            account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
+            account_outcomes.append(early.select(F.lit("account").alias("kind"), "seq", F.lit(False).alias("ok"),
+                                                 F.lit("not_found").alias("reject_reason")))
+            state = ch.table
+        state = state.checkpoint(eager=True)
+        if "create" in by_action:
+            high_water = max(high_water, state.agg(F.max("user_id")).first()[0] or 0)
 
     owners = final_owners(set_events, moves)
     final_shops = shop_table.join(owners, "client_id", "left").withColumn(
