@@ -86,7 +86,8 @@ def period_report(invoices: DataFrame, shops: DataFrame, accounts: DataFrame,
     rows = rows.select(*REPORT_COLUMNS)
     if not numbered:
         return rows
-    return with_row_number(rows, [F.col("created_at").desc(), F.col("invoice_id").desc()])
+    ranked = with_row_number(rows, [F.col("created_at").desc(), F.col("invoice_id").desc()])
+    return ranked.withColumn("row_rank", F.col("row_rank").cast("int"))
 
 
 def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame) -> DataFrame:
