@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""Expected results, written as SQL, for the jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file computes, in DuckDB's dialect over views named
 after the tables, what the job of the same name returns with its default
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
-    """Job name -> reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Job name -> SQL text computing the job's expected result."""
     folder = resources.files("fieldsales.plans") / "sql"
     return {p.name[:-4]: p.read_text(encoding="utf-8")
             for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}
