@@ -28,8 +28,8 @@ from fieldsales.sources.tables import Tables, table_path
 
 # Invoices may be back-dated up to 120 days; one more day of margin.
 DAILY_SALES_LATENESS = "121 days"
-# Login attempts arrive in time order; allow an hour of disorder.
-LOGIN_LATENESS = "1 hour"
+# Login attempts arrive in time order; allow a day of disorder before a window is closed.
+LOGIN_LATENESS = "1 day"
 ALERT_WINDOW = "10 minutes"
 ALERT_FAILURES = 5
 

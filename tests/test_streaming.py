@@ -31,8 +31,8 @@ def _arrive(src, dst, names):
                 os.link(os.path.join(src, n, f), os.path.join(dst, f"{n}-{f}"))
 
 
-def _run_in_two_goes(spark, scratch, table, key, run):
-    t = Tables(spark, data_dir("sf0.001"))
+def _run_in_two_goes(spark, scratch, table, key, run, folder="sf0.001"):
+    t = Tables(spark, data_dir(folder))
     staged, live = os.path.join(scratch, "staged"), os.path.join(scratch, "in")
     _split(getattr(t, table), staged, 4, key)
     names = sorted(os.listdir(staged))
@@ -109,5 +109,25 @@ def test_stream_daily_sales_counts_late_rows(spark, scratch):
     want = (joined_live(t.invoices.where("created_at is not null"), t.shops, t.accounts)
             .groupBy(F.col("rep_id").alias("user_id"), F.to_date("created_at").alias("day"))
             .agg(F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("invoice_count")))
+    assert want.count() > 0
+    assert same_rows([tuple(r) for r in got.select(*want.columns).collect()],
+                     [tuple(r) for r in want.collect()]) is None
+
+
+def test_stream_login_alerts_match_a_full_count(spark, scratch):
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    t0 = Tables(spark, data_dir("sf0.01"))
+
+    def run(path):
+        streaming.run_login_alerts(spark, path, t0.accounts, out, ck, max_files=1)
+
+    t = _run_in_two_goes(spark, scratch, "login_attempts", "attempt_id", run, folder="sf0.01")
+    got = streaming._latest_per_key(spark.read.parquet(os.path.join(out, "failures")), ["username", "window_start"])
+    got = got.where(F.col("failures") >= streaming.ALERT_FAILURES)
+    from fieldsales.operators.directory import login_outcomes
+    want = (login_outcomes(t.login_attempts, t.accounts).where(~F.col("ok"))
+            .groupBy("username", F.window("attempted_at", "10 minutes").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("failures")).where(F.col("failures") >= 5))
+    assert want.count() > 0
     assert same_rows([tuple(r) for r in got.select(*want.columns).collect()],
                      [tuple(r) for r in want.collect()]) is None
