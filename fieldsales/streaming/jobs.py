@@ -38,6 +38,8 @@ def source_glob(path: str) -> str:
     """A glob for ``path``: a file stream source needs a directory or a pattern,
     and a pattern also lets a single-file table stream."""
     p = path.rstrip("/")
+    if any(ch in p for ch in "*?[{"):
+        return p
     return f"{p[:-1]}[{p[-1]}]"
 
 

@@ -114,20 +114,26 @@ def test_stream_daily_sales_counts_late_rows(spark, scratch):
                      [tuple(r) for r in want.collect()]) is None
 
 
-def test_stream_login_alerts_match_a_full_count(spark, scratch):
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    t0 = Tables(spark, data_dir("sf0.01"))
-
-    def run(path):
-        streaming.run_login_alerts(spark, path, t0.accounts, out, ck, max_files=1)
-
-    t = _run_in_two_goes(spark, scratch, "login_attempts", "attempt_id", run, folder="sf0.01")
+def test_stream_login_alerts_count_across_batches(spark, scratch):
+    import datetime as dt
+
+    from fieldsales.sources import schemas
+    out, ck, live = (os.path.join(scratch, n) for n in ("out", "ck", "in"))
+    good, bad = "ab" * 32, "cd" * 32
+    # Made-up accounts and attempts: a burst of six failures split over two
+    # arrivals, four failures for another name, and granted attempts.
+    accounts = spark.createDataFrame([(1, "admin", good, "Admin", True), (2, "sami", good, "Rep", True)],
+                                     schemas.ACCOUNTS)
+    t0 = dt.datetime(2024, 1, 1, 9, 0)
+    first = [(i, "admin", bad, t0 + dt.timedelta(minutes=i)) for i in range(1, 4)]
+    first += [(10 + i, "sami", bad, t0 + dt.timedelta(minutes=i)) for i in range(4)]
+    second = [(i, "admin", bad, t0 + dt.timedelta(minutes=i)) for i in range(4, 7)]
+    second += [(20, "admin", good, t0 + dt.timedelta(minutes=8)), (21, "ADMIN", bad, t0 + dt.timedelta(minutes=30))]
+    spark.createDataFrame(first, schemas.LOGIN_ATTEMPTS).coalesce(1).write.parquet(os.path.join(live, "a"))
+    streaming.run_login_alerts(spark, live + "/*/", accounts, out, ck, max_files=1)
+    spark.createDataFrame(second, schemas.LOGIN_ATTEMPTS).coalesce(1).write.parquet(os.path.join(live, "b"))
+    streaming.run_login_alerts(spark, live + "/*/", accounts, out, ck, max_files=1)
     got = streaming._latest_per_key(spark.read.parquet(os.path.join(out, "failures")), ["username", "window_start"])
-    got = got.where(F.col("failures") >= streaming.ALERT_FAILURES)
-    from fieldsales.operators.directory import login_outcomes
-    want = (login_outcomes(t.login_attempts, t.accounts).where(~F.col("ok"))
-            .groupBy("username", F.window("attempted_at", "10 minutes").start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("failures")).where(F.col("failures") >= 5))
-    assert want.count() > 0
-    assert same_rows([tuple(r) for r in got.select(*want.columns).collect()],
-                     [tuple(r) for r in want.collect()]) is None
+    alerts = [tuple(r) for r in got.where(F.col("failures") >= streaming.ALERT_FAILURES)
+              .select("username", "window_start", "failures").collect()]
+    assert alerts == [("admin", t0, 6)]
