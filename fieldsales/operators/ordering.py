@@ -22,13 +22,14 @@ from fieldsales.session import checkpoint_root
 _PART, _MID, _LOCAL = "_slice", "_mid", "_local"
 _LOCAL_MASK = (1 << 33) - 1
 
-# Inputs proven to hold at most this many rows are numbered by one ordered
-# window in a single task; the proof reads at most this many rows plus one.
+# Inputs that the caller bounds by at most this many rows (``known_rows``) are
+# numbered by one ordered window in a single task.  Nothing is probed: a probe
+# of a joined input would run its whole shuffle once more just to decide.
 SMALL_ROWS = 100_000
 
 
-def _is_small(df: DataFrame, bound: int = SMALL_ROWS) -> bool:
-    return df.limit(bound + 1).count() <= bound
+def _small(known_rows: int | None) -> bool:
+    return known_rows is not None and known_rows <= SMALL_ROWS
 
 
 def _tag_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -59,8 +60,7 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_rank",
     caller already holds (e.g. a handful of requests), which skips the probe.
     """
     partition_by = list(partition_by or [])
-    small = known_rows <= SMALL_ROWS if known_rows is not None else _is_small(df)
-    if small:
+    if _small(known_rows):
         w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("long"))
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
@@ -76,12 +76,13 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_rank",
     return numbered.withColumn(name, F.col("_g")).drop(_PART, _MID, _LOCAL, "_offset", "_g", "_first")
 
 
-def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str,
+                   known_rows: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows strictly before, in ``order``.
 
     NULL values are ignored; the first row gets NULL.
     """
-    if _is_small(df):
+    if _small(known_rows):
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(name, F.max(value).over(w))
     tagged = _tag_sorted(df, list(order))
