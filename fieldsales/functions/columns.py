@@ -19,11 +19,12 @@ UNLISTED_PRODUCT_LABEL = "(unlisted product)"
 PASSWORD_SYMBOLS = '!@#$%^&*(),.?":{}|<>'
 PASSWORD_MIN_LENGTH = 8
 
-# A well-formed client code: upper-case C followed by digits only.
-CLIENT_CODE_PATTERN = r"^C([0-9]+)$"
+# A well-formed client code: upper-case C followed by digits only (``\z`` is the
+# very end of the text: Java's ``$`` would also accept a trailing line break).
+CLIENT_CODE_PATTERN = r"^C([0-9]+)\z"
 
 # Legacy invoice time text: date, 'T' or space, time, optional fraction of up to six digits.
-LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+LEGACY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def col(c: str | Column) -> Column:
