@@ -444,9 +444,10 @@ def create_invoices(spark, root, out_root: str | None = None) -> DataFrame:
     t = _t(spark, root)
     if not out_root:
         return changes.create_invoices(t.invoice_requests, t.shops, t.invoices).outcomes
-    from fieldsales.streaming.jobs import apply_invoice_requests
-    apply_invoice_requests(spark, t.invoice_requests, t.shops, t.invoices, out_root, batch_id=0)
-    return spark.read.parquet(f"{out_root}/outcomes")
+    from fieldsales.streaming.jobs import apply_invoice_requests, next_batch_id, read_outcomes
+    apply_invoice_requests(spark, t.invoice_requests, t.shops, t.invoices, out_root,
+                           batch_id=next_batch_id(spark, out_root))
+    return read_outcomes(spark, out_root).select("seq", "ok", "reject_reason", "invoice_id", "amount")
 
 
 def soft_delete_invoices(spark, root, out_root: str | None = None) -> DataFrame:

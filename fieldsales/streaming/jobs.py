@@ -106,9 +106,20 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
     _write_batch(total, f"{root}/progress", batch_id)
 
 
+def next_batch_id(spark: SparkSession, out_root: str) -> int:
+    """The first unused batch id under ``out_root`` (0 for a fresh folder)."""
+    path = f"{out_root.rstrip('/')}/progress"
+    if not _exists(spark, path):
+        return 0
+    last = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else int(last) + 1
+
+
 def run_create_invoices(spark: SparkSession, requests_path: str, shops: DataFrame,
                         start_invoices: DataFrame, out_root: str, checkpoint: str,
                         max_files: int | None = None) -> None:
+    """Stream requests into ``out_root``; batch ids come from ``checkpoint``, so the
+    two folders belong together (the default checkpoint lives inside ``out_root``)."""
     stream = read_stream(spark, requests_path, "invoice_requests", max_files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
