@@ -19,6 +19,7 @@ from fieldsales.functions.columns import (UNLISTED_PRODUCT_LABEL, blank, code_nu
                                           first_failure, format_code, password_policy_reason,
                                           resolve_product, sha256_hex)
 from fieldsales.operators.ordering import dense_ids
+from fieldsales.session import checkpoint_root
 from fieldsales.sources import schemas
 
 
@@ -192,6 +193,7 @@ def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int
         step = state.join(moves, (moves["old_rep_id"] == state["cur"]) &
                           (state["at"].isNull() | (moves["seq"] > state["at"]))) \
             .groupBy("start").agg(F.min(F.struct("seq", "new_rep_id")).alias("_m"))
+        checkpoint_root(step.sparkSession)
         step = step.checkpoint(eager=True)
         if step.isEmpty():
             break

@@ -37,15 +37,22 @@ def build_session(master: str = "local[*]", app_name: str = "fieldsales",
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session.
 
-    Jobs that cut lineage or keep streaming progress write below it.  It is
-    never invented here: a cluster names it with ``spark.checkpoint.dir`` (or
-    ``SparkContext.setCheckpointDir``), and a job without one fails loudly
-    instead of writing to a machine-local folder.
+    Jobs that cut lineage or keep streaming progress write below it.  A
+    cluster names it with ``spark.checkpoint.dir`` (or
+    ``SparkContext.setCheckpointDir``); without one, a cluster job fails
+    loudly instead of writing to a machine-local folder.  Only a local-mode
+    session, whose executors all run in this process, gets a fresh folder on
+    this machine.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            # Local mode: every executor is a thread of this one process, so a
+            # fresh folder on this machine is shared by all of them.
+            import tempfile
+            root = tempfile.mkdtemp(prefix="fieldsales-checkpoints-")
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
