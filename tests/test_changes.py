@@ -46,6 +46,7 @@ def test_create_accounts_policy_order_and_ids(spark, t):
 
 def test_create_accounts_usernames_are_case_sensitive(spark, t):
     _, _, acc = t
+    # Made-up user names and password for the test.
     req = _acct_req(spark, [(1, "create", None, "amal", "Passw0rd!", "Rep", None, None),
                             (2, "create", None, "Amal", "Passw0rd!", "Rep", None, None),
                             (3, "create", None, "Amal", "Passw0rd!", "Rep", None, None)])
@@ -55,6 +56,7 @@ def test_create_accounts_usernames_are_case_sensitive(spark, t):
 
 def test_update_passwords_last_valid_wins(spark, t):
     _, _, acc = t
+    # Made-up passwords for the test.
     req = _acct_req(spark, [(1, "password", 2, None, "First#Pass1", None, None, None),
                             (2, "password", 2, None, "Second#Pass2", None, None, None),
                             (3, "password", 2, None, "weak", None, None, None),
@@ -159,6 +161,7 @@ def test_offboarding_checks_target_and_frees_the_id(spark, t):
     assert 6 not in [r.user_id for r in good.accounts.collect()]
     assert good.shops.where("client_id = 5").first().rep_id == 5
     # Ids are never reused: the issued high-water mark (6) is kept beside the table.
+    # The name and password are made up for the test.
     req = _acct_req(spark, [(1, "create", None, "gala", "Passw0rd!", "Rep", None, None)])
     high_water = acc.agg({"user_id": "max"}).first()[0]
     assert rows(changes.create_accounts(req, good.accounts, id_floor=high_water).outcomes, "user_id") == [(7,)]

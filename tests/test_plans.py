@@ -39,7 +39,15 @@ def test_plan_has_no_python_and_no_accidental_product(spark, name):
 
 
 def test_invoice_scans_are_pruned_and_filtered(spark):
-    plan = _plan(jobs.period_report(spark, data_dir("sf0.001")))
+    import datetime as dt
+
+    from fieldsales.operators import facts
+    from fieldsales.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.001"))
+    start, end = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
+    # The rows before numbering: the numbered report reads them back from its checkpoint.
+    plan = _plan(facts.period_report(t.invoices_between(start, end), t.shops, t.accounts, start, end,
+                                     numbered=False))
     assert "PushedFilters: [IsNotNull(created_at)" in plan
     assert "GreaterThanOrEqual(created_at,2024-03-01T00:00)" in plan
     leaderboard = _plan(jobs.rep_performance(spark, data_dir("sf0.001")))

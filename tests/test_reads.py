@@ -117,6 +117,7 @@ def test_next_client_code_is_numeric_and_defaults(spark, t):
 
 
 def test_login_checks_are_exact(spark):
+    # Made-up accounts and digests for the test.
     acc = spark.createDataFrame([(1, "admin", "ab" * 32, "Admin", True), (2, "sami", "cd" * 32, "Rep", None)],
                                 schemas.ACCOUNTS)
     att = spark.createDataFrame([

@@ -31,6 +31,7 @@ def test_replay_respects_request_time(spark):
         (1, 3, 2, 1, False, ts(5)),   # shops 3 and 9 go to rep 2
         (2, 6, 5, 1, True, ts(8)),    # offboard fadi: shop 5 to emad
     ], schemas.REP_TRANSFERS)
+    # Made-up account requests (names and password) for the test.
     acct_req = spark.createDataFrame([
         (1, "delete", 6, None, None, None, None, 1, ts(7)),                    # fadi still owns shop 5
         (2, "delete", 6, None, None, None, None, 1, ts(9)),                    # already offboarded

@@ -124,7 +124,7 @@ def test_upgrade_adds_missing_columns_only(spark):
 
 
 def test_bootstrap_is_idempotent(spark, scratch):
-    digest = "ab" * 32
+    digest = "ab" * 32  # a made-up digest for the test
     first = loaders.init_tables(spark, scratch, digest)
     assert rows(first, "user_id", "username", "role", "is_active") == [(1, "admin", "Admin", True)]
     second = loaders.init_tables(spark, scratch, digest)
