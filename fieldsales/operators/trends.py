@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.operators.facts import live_invoices
 from fieldsales.operators.performance import _rep_month_sales
 
 
-def _month_index(month: str = "month") -> F.Column:
+def _month_index(month: str = "month") -> Column:
     d = F.to_date(F.concat(F.col(month), F.lit("-01")))
     return (F.year(d) * 12 + F.month(d) - 1).cast("long")
 
@@ -129,3 +129,23 @@ def shop_churn_risk(invoices: DataFrame, shops: DataFrame, as_of) -> DataFrame:
     return out.withColumn("risk_band", F.when(F.col("risk_score") >= 0.8, "high")
                           .when(F.col("risk_score") >= 0.5, "medium").otherwise("low"))
 
+
+
+def shop_cohorts(invoices: DataFrame, shops: DataFrame) -> DataFrame:
+    """Retention by first-purchase month: for each cohort (the month of a shop's
+    first live invoice with a time) and each later month, how many of its shops
+    bought, and their sales.
+
+    Two aggregates keyed by shop (first month; per-month activity) and one by
+    (cohort, month); nothing is collected per shop.
+    """
+    live = (live_invoices(invoices).where(F.col("created_at").isNotNull())
+            .join(shops.select("client_id").distinct(), "client_id", "left_semi"))
+    activity = live.groupBy("client_id", F.date_format("created_at", "yyyy-MM").alias("month")).agg(
+        F.sum("amount").alias("_s"))
+    first = activity.groupBy("client_id").agg(F.min("month").alias("cohort_month"))
+    j = activity.join(first, "client_id")
+    g = j.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_shops"),
+                                               F.sum("_s").alias("total_sales"))
+    since = (_month_index("month") - _month_index("cohort_month")).cast("int")
+    return g.select("cohort_month", "month", since.alias("months_since"), "active_shops", "total_sales")

@@ -165,6 +165,11 @@ def shop_reorder_interval(spark, root) -> DataFrame:
     return trends.shop_reorder_interval(t.invoices, t.shops)
 
 
+def shop_cohorts(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return trends.shop_cohorts(t.invoices, t.shops)
+
+
 def shop_churn_risk(spark, root, as_of=AS_OF) -> DataFrame:
     t = _t(spark, root)
     return trends.shop_churn_risk(t.invoices, t.shops, as_of)
