@@ -94,15 +94,17 @@ def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame)
     """Row-level view: (viewer, invoice) pairs an active account may see.
 
     Admins see every live invoice (orphans included); reps see the live
-    invoices of shops they own.  The admin part pairs every live invoice with
-    every active admin, which is what the view holds; Spark builds the
-    smaller side (the admins) from measured sizes.
+    invoices of shops they own.  The ids of the active admins (a handful of
+    rows of the small accounts table) come from one scalar subquery; each live
+    invoice row then fans out to them with ``explode``, a per-row step that
+    needs neither a shuffle nor a join of invoices with accounts.
     """
     live = live_invoices(invoices).select("invoice_id", "client_id")
     active = accounts.where(F.col("is_active") == F.lit(True))
-    admins = active.where(F.col("role") == "Admin").select(F.col("user_id").alias("viewer_id"))
+    admin_ids = active.where(F.col("role") == "Admin").agg(
+        F.coalesce(F.sort_array(F.collect_set("user_id")), F.array().cast("array<bigint>"))).scalar()
+    admin_rows = live.select(F.explode(admin_ids).alias("viewer_id"), "invoice_id")
     reps = active.where(F.col("role") == "Rep").select(F.col("user_id").alias("viewer_id"))
-    admin_rows = live.select("invoice_id").crossJoin(admins)
     rep_shops = shops.select("client_id", F.col("rep_id").alias("viewer_id")).join(reps, "viewer_id")
     rep_rows = live.join(rep_shops, "client_id").select("viewer_id", "invoice_id")
-    return admin_rows.select("viewer_id", "invoice_id").unionByName(rep_rows)
+    return admin_rows.unionByName(rep_rows)
