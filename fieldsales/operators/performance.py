@@ -303,3 +303,25 @@ def rep_product_mix(invoices: DataFrame, shops: DataFrame, accounts: DataFrame)
         F.sum("q").alias("total_qty"), F.sum("s").alias("total_sales"))
     rep_units = F.sum("total_qty").over(Window.partitionBy("user_id"))
     return g.withColumn("unit_share", F.when(rep_units != 0, F.col("total_qty") / rep_units))
+
+
+def rep_daily_sales(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Sales and invoice count per (rep, calendar day) over live joined invoices;
+    the batch counterpart of the streaming daily figures."""
+    inv = invoices.where(F.col("created_at").isNotNull())
+    j = _joined_per_shop(inv, shops, accounts, [F.to_date("created_at").alias("day")],
+                         [F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n")])
+    return j.groupBy(F.col("rep_id").alias("user_id"), "day").agg(
+        F.sum("s").alias("total_sales"), F.sum("n").alias("invoice_count"))
+
+
+def monthly_rep_ranking(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each month's rep ranking by sales (ties by user_id), with the rep's share
+    of that month's sales.  The window runs over one row per (rep, month)."""
+    m = _rep_month_sales(invoices, shops, accounts)
+    by_month = Window.partitionBy("month")
+    ranked = m.withColumn("position", F.row_number().over(
+        by_month.orderBy(F.col("month_sales").desc(), F.col("user_id").asc())).cast("int"))
+    total = F.sum("month_sales").over(by_month)
+    return ranked.select("month", "user_id", "month_sales", "position",
+                         F.when(total != 0, F.col("month_sales") / total).alias("sales_share"))

@@ -123,6 +123,16 @@ def admin_dashboard(spark, root) -> DataFrame:
     return performance.admin_dashboard(t.invoices, t.shops, t.accounts)
 
 
+def rep_daily_sales(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return performance.rep_daily_sales(t.invoices, t.shops, t.accounts)
+
+
+def monthly_rep_ranking(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return performance.monthly_rep_ranking(t.invoices, t.shops, t.accounts)
+
+
 def rep_product_mix(spark, root) -> DataFrame:
     t = _t(spark, root)
     return performance.rep_product_mix(t.invoices, t.shops, t.accounts)

@@ -20,7 +20,7 @@ BATCH_JOBS = [
     "shop_reorder_interval", "reconcile_published_report", "admin_dashboard", "rep_home",
     "rep_period_summary", "rep_monthly_sales", "product_monthly_quantities", "shop_activity",
     "dormant_shops", "top_shops_per_rep", "running_sales_per_rep", "month_over_month_growth",
-    "rep_product_mix", "shop_cohorts",
+    "rep_product_mix", "shop_cohorts", "rep_daily_sales", "monthly_rep_ranking",
 ]
 
 
