@@ -182,7 +182,7 @@ def _not_yet_created(reqs: DataFrame, born: DataFrame | None) -> tuple[DataFrame
     """Split requests into those whose account exists by their time and those
     naming an account created later in the same window (not found then)."""
     if born is None:
-        return reqs, reqs.limit(0)
+        return reqs, reqs.where(F.lit(False))
     j = reqs.withColumn("_at", _at("account")).join(born, "user_id", "left")
     early = F.col("_born").isNotNull() & (F.col("_born") > F.col("_at"))
     return j.where(~early | F.col("_born").isNull()).drop("_at", "_born"), j.where(early).drop("_at", "_born")
