@@ -37,7 +37,8 @@ def _ids_of(df: DataFrame, col: str, flag: str) -> DataFrame:
     return df.select(col).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
+def as_table(df: DataFrame, name: str) -> DataFrame:
+    """Columns of base table ``name``, in order and with its types."""
     schema = schemas.TABLES[name]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -68,7 +69,7 @@ def add_shops(shop_requests: DataFrame, shops: DataFrame) -> Change:
         .select("seq", "ok", "reject_reason", "client_id", "client_code")
     new_rows = accepted.select("client_id", "name", "phone", "address", "rep_id", "client_code",
                                F.coalesce("location", F.lit("")).alias("location"))
-    return Change(outcomes, _conform(shops, "shops").unionByName(_conform(new_rows, "shops")))
+    return Change(outcomes, as_table(shops, "shops").unionByName(as_table(new_rows, "shops")))
 
 
 def update_shops(shop_requests: DataFrame, shops: DataFrame) -> Change:
@@ -169,7 +170,7 @@ def offboard_reps(rep_transfers: DataFrame, shops: DataFrame, accounts: DataFram
     new_shops = move_shops(shops, accepted)
     new_accounts = accounts.join(accepted.select(F.col("old_rep_id").alias("user_id")), "user_id",
                                  "left_anti")
-    return Offboarding(outcomes, new_shops, _conform(new_accounts, "accounts"))
+    return Offboarding(outcomes, new_shops, as_table(new_accounts, "accounts"))
 
 
 def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -252,7 +253,7 @@ def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=N
         .select("seq", "ok", "reject_reason", "user_id")
     new_rows = accepted.select("user_id", "username", sha256_hex("password").alias("password_hash"),
                                "role", F.lit(True).alias("is_active"))
-    return Change(outcomes, _conform(accounts, "accounts").unionByName(_conform(new_rows, "accounts")))
+    return Change(outcomes, as_table(accounts, "accounts").unionByName(as_table(new_rows, "accounts")))
 
 
 def update_passwords(account_requests: DataFrame, accounts: DataFrame) -> Change:
@@ -269,7 +270,7 @@ def update_passwords(account_requests: DataFrame, accounts: DataFrame) -> Change
         F.max(F.struct("seq", sha256_hex("password").alias("h"))).alias("_last"))
     table = accounts.join(last, "user_id", "left").withColumn(
         "password_hash", F.coalesce("_last.h", "password_hash"))
-    return Change(outcomes, _conform(table, "accounts"))
+    return Change(outcomes, as_table(table, "accounts"))
 
 
 def set_activation(account_requests: DataFrame, accounts: DataFrame) -> Change:
@@ -285,7 +286,7 @@ def set_activation(account_requests: DataFrame, accounts: DataFrame) -> Change:
     table = accounts.join(last, "user_id", "left").withColumn(
         "is_active", F.when(F.col("_last").isNotNull(), F.col("_last.is_active"))
         .otherwise(F.col("is_active")))
-    return Change(outcomes, _conform(table, "accounts"))
+    return Change(outcomes, as_table(table, "accounts"))
 
 
 def delete_accounts(account_requests: DataFrame, accounts: DataFrame, shops: DataFrame) -> Change:
@@ -302,7 +303,7 @@ def delete_accounts(account_requests: DataFrame, accounts: DataFrame, shops: Dat
         "seq", "ok", "reject_reason",
         F.when(F.col("reject_reason") == "has_clients", F.col("_owned")).cast("long").alias("shop_count"))
     gone = reqs.where(F.col("reject_reason").isNull()).select("user_id")
-    return Change(outcomes, _conform(accounts.join(gone, "user_id", "left_anti"), "accounts"))
+    return Change(outcomes, as_table(accounts.join(gone, "user_id", "left_anti"), "accounts"))
 
 
 # ---------------------------------------------------------------- invoices
@@ -351,7 +352,7 @@ def price_invoice_requests(requests: DataFrame, shops: DataFrame, base_id,
                                F.col("resolved_product").alias("product_name"),
                                F.lit(False).alias("is_deleted"))
     quarantine = rejected.select(*[c for c in requests.columns], "reject_reason")
-    return InvoiceBatch(outcomes, _conform(new_rows, "invoices"), quarantine)
+    return InvoiceBatch(outcomes, as_table(new_rows, "invoices"), quarantine)
 
 
 def create_invoices(invoice_requests: DataFrame, shops: DataFrame, invoices: DataFrame,
@@ -387,4 +388,4 @@ def soft_delete_invoices(invoice_deletes: DataFrame, invoices: DataFrame) -> Cha
     ids = _ids_of(invoice_deletes, "invoice_id", "_hit")
     table = invoices.join(ids, "invoice_id", "left").withColumn(
         "is_deleted", F.when(F.col("_hit"), F.lit(True)).otherwise(F.col("is_deleted")))
-    return Change(outcomes, _conform(table, "invoices"))
+    return Change(outcomes, as_table(table, "invoices"))

@@ -207,7 +207,7 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
                                                  "requested_at")))
     events = sorted((r.asDict() for r in control.collect()),
                     key=lambda e: (e["requested_at"], KIND_RANK[e["kind"]], e["seq"]))
-    state = changes._conform(accounts, "accounts").checkpoint(eager=True)
+    state = changes.as_table(accounts, "accounts").checkpoint(eager=True)
     high_water = state.agg(F.max("user_id")).first()[0] or 0
     moves: list[tuple] = []
     control_outcomes: list[tuple] = []
