@@ -199,12 +199,16 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
     invoice_table, invoice_outcomes = _invoice_plane(invoice_requests, invoice_deletes, invoices,
                                                      shop_table, known_shops)
 
-    # The administrative requests are two small tables; their order drives the loop.
-    control = (account_requests.select(F.lit("account").alias("kind"), "seq", "action", "requested_at")
+    # The administrative requests are two small tables, read once; their order drives the loop.
+    account_requests = account_requests.checkpoint(eager=True)
+    rep_transfers = rep_transfers.checkpoint(eager=True)
+    control = (account_requests.select(F.lit("account").alias("kind"), "seq", "action", "requested_at",
+                                       F.lit(None).cast("long").alias("old_rep_id"),
+                                       F.lit(None).cast("long").alias("new_rep_id"))
                .unionByName(rep_transfers.select(F.lit("transfer").alias("kind"), "seq",
                                                  F.when(F.col("offboard"), F.lit("offboard"))
                                                  .otherwise(F.lit("transfer")).alias("action"),
-                                                 "requested_at")))
+                                                 "requested_at", "old_rep_id", "new_rep_id")))
     events = sorted((r.asDict() for r in control.collect()),
                     key=lambda e: (e["requested_at"], KIND_RANK[e["kind"]], e["seq"]))
     state = changes.as_table(accounts, "accounts").checkpoint(eager=True)
@@ -216,10 +220,10 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
         head = step[0]
         when = _at_literal(head["requested_at"], head["kind"], head["seq"])
         if head["kind"] == "transfer":
-            req = rep_transfers.where(F.col("seq") == F.lit(head["seq"])).first()
+            old_rep, new_rep = head["old_rep_id"], head["new_rep_id"]
             if head["action"] == "transfer":
-                if req.old_rep_id != req.new_rep_id:
-                    moves.append(((head["requested_at"], "transfer", head["seq"]), req.old_rep_id, req.new_rep_id))
+                if old_rep != new_rep:
+                    moves.append(((head["requested_at"], "transfer", head["seq"]), old_rep, new_rep))
                 control_outcomes.append(("transfer", head["seq"], True, None))
                 continue
             one = rep_transfers.where(F.col("seq") == F.lit(head["seq"]))
@@ -228,7 +232,7 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
             o = ob.outcomes.first()
             control_outcomes.append(("transfer", o.seq, o.ok, o.reject_reason))
             if o.ok:
-                moves.append(((head["requested_at"], "transfer", head["seq"]), req.old_rep_id, req.new_rep_id))
+                moves.append(((head["requested_at"], "transfer", head["seq"]), old_rep, new_rep))
                 state = ob.accounts.checkpoint(eager=True)
             continue
         if head["action"] == "delete":
