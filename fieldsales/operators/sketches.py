@@ -20,18 +20,34 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_buyers(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Estimated distinct buying shops per (rep, month) from HLL sketches."""
-    # Distinct (shop, month) pairs first: map-side de-duplication shrinks the
-    # invoice side to at most one row per shop and month before the join.
+def buyer_sketches(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One HLL sketch of buying shops per (rep, month), as binary ``sketch``.
+
+    Live invoices are first reduced to distinct (shop, month) pairs, so the
+    join to shops and reps sees at most one row per shop and month.  The
+    sketches are mergeable: distinct buyers over a quarter, a year or several
+    reps come from ``hll_union_agg`` over the stored monthly sketches, without
+    reading invoices again (see :func:`merged_buyers`).
+    """
     pairs = (live_invoices(invoices).where(F.col("created_at").isNotNull())
              .select("client_id", month_key("created_at").alias("month")).distinct())
     sr = shops.select("client_id", "rep_id").join(
         accounts.select(F.col("user_id").alias("rep_id")), "rep_id")
     j = pairs.join(sr, "client_id")
-    g = j.groupBy(F.col("rep_id").alias("user_id"), "month").agg(
-        F.hll_sketch_agg("client_id", HLL_LG_K).alias("_sk"))
-    return g.select("user_id", "month", F.hll_sketch_estimate("_sk").cast("double").alias("buyers"))
+    return j.groupBy(F.col("rep_id").alias("user_id"), "month").agg(
+        F.hll_sketch_agg("client_id", HLL_LG_K).alias("sketch"))
+
+
+def merged_buyers(sketches: DataFrame, keys: list) -> DataFrame:
+    """Estimated distinct buyers per ``keys`` by merging monthly sketches."""
+    return sketches.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("buyers"))
+
+
+def approx_distinct_buyers(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Estimated distinct buying shops per (rep, month) from HLL sketches."""
+    return buyer_sketches(invoices, shops, accounts).select(
+        "user_id", "month", F.hll_sketch_estimate("sketch").cast("double").alias("buyers"))
 
 
 def approx_amount_quantiles(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -57,3 +57,17 @@ def test_heavy_hitters_thresholds(t):
             assert p in got and abs(got[p] - q) <= 0.001 * total
         if q < 0.009 * total:
             assert p not in got
+
+
+def test_monthly_sketches_merge_into_yearly_counts(t):
+    sk = sketches.buyer_sketches(t.invoices, t.shops, t.accounts).withColumn("year", F.substring("month", 1, 4))
+    est = {(r.user_id, r.year): r.buyers for r in sketches.merged_buyers(sk, ["user_id", "year"]).collect()}
+    j = facts.joined_live(t.invoices.where("created_at is not null"), t.shops, t.accounts)
+    exact = {(r.rep_id, r.y): r.n for r in j.groupBy("rep_id", F.date_format("created_at", "yyyy").alias("y"))
+             .agg(F.countDistinct("client_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for k, n in exact.items():
+        if n <= 100:
+            assert est[k] == n
+        else:
+            assert abs(est[k] - n) <= 0.05 * n
