@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import code_number, format_code
 from fieldsales.operators.facts import live_invoices
-from fieldsales.operators.performance import per_rep_totals
 
 SHOP_COLUMNS = ["client_id", "name", "phone", "address", "client_code", "location"]
 
@@ -103,6 +102,13 @@ def failed_login_summary(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failures"))
 
 
+def _latest_struct() -> F.Column:
+    # Greatest (time present, created_at, invoice_id): NULL times sort first, i.e. oldest.
+    return F.max(F.struct(
+        F.col("created_at").isNotNull().alias("k0"), "created_at", "invoice_id",
+        "product_name", "quantity", "amount", "notes")).alias("b")
+
+
 def latest_live_invoice(invoices: DataFrame) -> DataFrame:
     """Per client_id, its live invoice with the greatest (created_at, invoice_id).
 
@@ -111,10 +117,7 @@ def latest_live_invoice(invoices: DataFrame) -> DataFrame:
     is not sorted in one task.  NULL times sort first, i.e. count as oldest.
     """
     live = live_invoices(invoices)
-    best = F.max(F.struct(
-        F.col("created_at").isNotNull().alias("k0"), "created_at", "invoice_id",
-        "product_name", "quantity", "amount", "notes")).alias("b")
-    return live.groupBy("client_id").agg(best).select("client_id", "b.*").drop("k0")
+    return live.groupBy("client_id").agg(_latest_struct()).select("client_id", "b.*").drop("k0")
 
 
 def last_invoice_per_shop(shops: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -125,21 +128,28 @@ def last_invoice_per_shop(shops: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def rep_home(accounts: DataFrame, shops: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each active rep's shops with their latest live invoice and the rep's totals."""
+    """Each active rep's shops with their latest live invoice and the rep's totals.
+
+    One aggregate of live invoices per shop yields both the latest invoice
+    and the shop's totals; the rep totals are summed from those per-shop rows.
+    """
     reps = accounts.where((F.col("role") == "Rep") & (F.col("is_active") == F.lit(True))) \
         .select(F.col("user_id").alias("rep_id"))
+    per_shop = live_invoices(invoices).groupBy("client_id").agg(
+        _latest_struct(), F.sum("amount").alias("_s"), F.sum("quantity").alias("_q"),
+        F.count(F.lit(1)).alias("_n"))
+    all_shops = shops.select("client_id", "rep_id")
+    totals = per_shop.join(all_shops, "client_id").groupBy("rep_id").agg(
+        F.sum("_s").alias("rep_sales"), F.sum("_q").alias("rep_qty"), F.sum("_n").alias("rep_invoices"))
     owned = _shop_view(shops).join(reps, "rep_id", "left_semi")
-    last = latest_live_invoice(invoices).select(
-        "client_id", F.col("invoice_id").alias("last_invoice_id"),
-        F.col("created_at").alias("last_created_at"))
-    totals = per_rep_totals(invoices, shops)
-    out = owned.join(last, "client_id", "left").join(totals, "rep_id", "left")
+    out = (owned.join(per_shop.select("client_id", F.col("b.invoice_id").alias("last_invoice_id"),
+                                      F.col("b.created_at").alias("last_created_at")), "client_id", "left")
+           .join(totals, "rep_id", "left"))
     return out.select(
-        "rep_id", "client_id", "client_code", "name", "location", "last_invoice_id",
-        "last_created_at",
-        F.coalesce("total_sales", F.lit(0.0)).cast("double").alias("rep_sales"),
-        F.coalesce("total_qty", F.lit(0)).cast("long").alias("rep_qty"),
-        F.coalesce("invoice_count", F.lit(0)).cast("long").alias("rep_invoices"))
+        "rep_id", "client_id", "client_code", "name", "location", "last_invoice_id", "last_created_at",
+        F.coalesce("rep_sales", F.lit(0.0)).cast("double").alias("rep_sales"),
+        F.coalesce("rep_qty", F.lit(0)).cast("long").alias("rep_qty"),
+        F.coalesce("rep_invoices", F.lit(0)).cast("long").alias("rep_invoices"))
 
 
 def max_code_number(shops: DataFrame) -> DataFrame:
