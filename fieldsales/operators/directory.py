@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import code_number, format_code
@@ -130,26 +130,27 @@ def last_invoice_per_shop(shops: DataFrame, invoices: DataFrame) -> DataFrame:
 def rep_home(accounts: DataFrame, shops: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each active rep's shops with their latest live invoice and the rep's totals.
 
-    One aggregate of live invoices per shop yields both the latest invoice
-    and the shop's totals; the rep totals are summed from those per-shop rows.
+    One aggregate of live invoices per shop yields both the latest invoice and
+    the shop's totals; the rep's totals are a window sum over its shop rows
+    (one row per shop, never per invoice), so invoices are read and shuffled
+    once.
     """
     reps = accounts.where((F.col("role") == "Rep") & (F.col("is_active") == F.lit(True))) \
         .select(F.col("user_id").alias("rep_id"))
     per_shop = live_invoices(invoices).groupBy("client_id").agg(
         _latest_struct(), F.sum("amount").alias("_s"), F.sum("quantity").alias("_q"),
         F.count(F.lit(1)).alias("_n"))
-    all_shops = shops.select("client_id", "rep_id")
-    totals = per_shop.join(all_shops, "client_id").groupBy("rep_id").agg(
-        F.sum("_s").alias("rep_sales"), F.sum("_q").alias("rep_qty"), F.sum("_n").alias("rep_invoices"))
-    owned = _shop_view(shops).join(reps, "rep_id", "left_semi")
-    out = (owned.join(per_shop.select("client_id", F.col("b.invoice_id").alias("last_invoice_id"),
-                                      F.col("b.created_at").alias("last_created_at")), "client_id", "left")
-           .join(totals, "rep_id", "left"))
-    return out.select(
+    rows = _shop_view(shops).join(per_shop, "client_id", "left")
+    of_rep = Window.partitionBy("rep_id")
+    rows = rows.select(
+        "rep_id", "client_id", "client_code", "name", "location",
+        F.col("b.invoice_id").alias("last_invoice_id"), F.col("b.created_at").alias("last_created_at"),
+        F.coalesce(F.sum("_s").over(of_rep), F.lit(0.0)).cast("double").alias("rep_sales"),
+        F.coalesce(F.sum("_q").over(of_rep), F.lit(0)).cast("long").alias("rep_qty"),
+        F.coalesce(F.sum("_n").over(of_rep), F.lit(0)).cast("long").alias("rep_invoices"))
+    return rows.join(reps, "rep_id", "left_semi").select(
         "rep_id", "client_id", "client_code", "name", "location", "last_invoice_id", "last_created_at",
-        F.coalesce("rep_sales", F.lit(0.0)).cast("double").alias("rep_sales"),
-        F.coalesce("rep_qty", F.lit(0)).cast("long").alias("rep_qty"),
-        F.coalesce("rep_invoices", F.lit(0)).cast("long").alias("rep_invoices"))
+        "rep_sales", "rep_qty", "rep_invoices")
 
 
 def max_code_number(shops: DataFrame) -> DataFrame:
