@@ -94,17 +94,18 @@ def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame)
     """Row-level view: (viewer, invoice) pairs an active account may see.
 
     Admins see every live invoice (orphans included); reps see the live
-    invoices of shops they own.  The ids of the active admins (a handful of
-    rows of the small accounts table) come from one scalar subquery; each live
-    invoice row then fans out to them with ``explode``, a per-row step that
-    needs neither a shuffle nor a join of invoices with accounts.
+    invoices of shops they own.  Each live invoice is read once and fans out,
+    with ``explode``, to the active admins (a handful of ids from one scalar
+    subquery over the small accounts table) and to its shop's active rep.
     """
     live = live_invoices(invoices).select("invoice_id", "client_id")
     active = accounts.where(F.col("is_active") == F.lit(True))
     admin_ids = active.where(F.col("role") == "Admin").agg(
         F.coalesce(F.sort_array(F.collect_set("user_id")), F.array().cast("array<bigint>"))).scalar()
-    admin_rows = live.select(F.explode(admin_ids).alias("viewer_id"), "invoice_id")
-    reps = active.where(F.col("role") == "Rep").select(F.col("user_id").alias("viewer_id"))
-    rep_shops = shops.select("client_id", F.col("rep_id").alias("viewer_id")).join(reps, "viewer_id")
-    rep_rows = live.join(rep_shops, "client_id").select("viewer_id", "invoice_id")
-    return admin_rows.unionByName(rep_rows)
+    reps = active.where(F.col("role") == "Rep").select(F.col("user_id").alias("rep_id"))
+    # One row per shop: its active rep(s) as a short list.
+    shop_viewers = shops.select("client_id", "rep_id").join(reps, "rep_id").groupBy("client_id").agg(
+        F.collect_list("rep_id").alias("_reps"))
+    viewers = F.concat(admin_ids, F.coalesce(F.col("_reps"), F.array().cast("array<bigint>")))
+    return live.join(shop_viewers, "client_id", "left").select(
+        F.explode(viewers).alias("viewer_id"), "invoice_id")

@@ -243,14 +243,17 @@ def running_sales_per_rep(invoices: DataFrame, shops: DataFrame, accounts: DataF
 
 
 def month_over_month_growth(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per rep and month with sales: previous calendar month's sales and relative change."""
+    """Per rep and month with sales: previous calendar month's sales and relative change.
+
+    The previous row in the rep's month order counts only when it is the
+    calendar month just before (a gap month gives 0).  The window runs over
+    one row per (rep, month).
+    """
     m = _rep_month_sales(invoices, shops, accounts)
-    prev = m.select("user_id",
-                    F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1),
-                                  "yyyy-MM").alias("month"),
-                    F.col("month_sales").alias("prev_sales"))
-    out = m.join(prev, ["user_id", "month"], "left") \
-        .withColumn("prev_sales", F.coalesce("prev_sales", F.lit(0.0)))
+    w = Window.partitionBy("user_id").orderBy("month")
+    just_before = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), -1), "yyyy-MM")
+    prev = F.when(F.lag("month").over(w) == just_before, F.lag("month_sales").over(w)).otherwise(F.lit(0.0))
+    out = m.withColumn("prev_sales", prev.cast("double"))
     return out.select("user_id", "month", "month_sales", "prev_sales",
                       F.when(F.col("prev_sales") != 0,
                              (F.col("month_sales") - F.col("prev_sales")) / F.col("prev_sales"))
@@ -272,20 +275,19 @@ def admin_dashboard(invoices: DataFrame, shops: DataFrame, accounts: DataFrame,
         .agg(F.sum("s").alias("s"), F.sum("q").alias("q"),
              F.grouping_id().alias("gid"))
     # grouping_id bits: rep_name (4), month (2), product (1); a set bit means "not grouped".
-    by_rep = g.where(F.col("gid") == 3).select(F.lit("by_rep").alias("figure"),
-                                               F.col("rep_name").alias("label"), F.col("s").alias("value"))
-    by_month = g.where((F.col("gid") == 5) & F.col("month").isNotNull()).select(
-        F.lit("by_month").alias("figure"), F.col("month").alias("label"), F.col("s").alias("value"))
-    prod = g.where(F.col("gid") == 6).select(
-        F.lit("top_products").alias("figure"), F.col("product").alias("label"),
-        F.col("q").cast("double").alias("value"))
-    order = [F.col("value").desc(), F.col("label").asc()]
-    prod = prod.orderBy(*order).limit(k)
-    ranked = []
-    for df, o in ((by_rep, order), (by_month, [F.col("label").asc()]), (prod, order)):
-        ranked.append(df.withColumn("position", F.row_number().over(
-            Window.partitionBy("figure").orderBy(*o)).cast("int")))
-    return ranked[0].unionByName(ranked[1]).unionByName(ranked[2])
+    gid = F.col("gid")
+    stacked = g.where((gid != 5) | F.col("month").isNotNull()).select(
+        F.when(gid == 3, F.lit("by_rep")).when(gid == 5, F.lit("by_month"))
+        .otherwise(F.lit("top_products")).alias("figure"),
+        F.when(gid == 3, F.col("rep_name")).when(gid == 5, F.col("month")).otherwise(F.col("product"))
+        .alias("label"),
+        F.when(gid == 6, F.col("q").cast("double")).otherwise(F.col("s")).alias("value"))
+    # Months rank by label; the other figures by value, then label.  The window
+    # runs over the aggregated labels of each figure, never over invoices.
+    by_value = F.when(F.col("figure") != "by_month", -F.col("value"))
+    w = Window.partitionBy("figure").orderBy(by_value.asc_nulls_first(), F.col("label").asc())
+    ranked = stacked.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.where((F.col("figure") != "top_products") | (F.col("position") <= k))
 
 
 def rep_product_mix(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:

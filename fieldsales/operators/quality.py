@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldsales.functions.columns import (CLIENT_CODE_PATTERN, code_number, micros_between)
 from fieldsales.operators.facts import live_invoices
 from fieldsales.operators.ordering import with_prior_max
+from fieldsales.session import checkpoint_root
 
 
 def orphan_rows(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -57,9 +58,13 @@ def duplicate_submissions(invoices: DataFrame, window_seconds: int = DUPLICATE_W
         "invoice_id", "created_at", *_CONTENT)
     t = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "created_at")
     live = live.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
-    own = live.withColumn("_target", F.lit(True))
-    offered = live.withColumn("_b", F.col("_b") + 1).withColumn("_target", F.lit(False))
-    rows = own.unionByName(offered)
+    # Each row once in its own bucket (as a target) and once in the next (as a
+    # candidate only): one scan, two rows out.
+    copies = F.explode(F.array(
+        F.struct(F.col("_b").alias("b"), F.lit(True).alias("target")),
+        F.struct((F.col("_b") + 1).alias("b"), F.lit(False).alias("target"))))
+    rows = live.select("*", copies.alias("_c")).withColumn("_b", F.col("_c.b")) \
+        .withColumn("_target", F.col("_c.target")).drop("_c")
     w = (Window.partitionBy(*_CONTENT, "_b").orderBy("_t", "invoice_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     prev = F.last(F.struct(F.col("_t").alias("t"), F.col("invoice_id").alias("id")),
@@ -105,23 +110,30 @@ def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
 
     Spark's ``median`` keeps every value of a group in one buffer, so a group
     holding a third of all rows would not fit.  Here a mergeable quantile
-    sketch first brackets the middle ranks of each group; exact counts below
-    the bracket and of each distinct value inside it (a few values per group)
-    then locate the two middle values.  A group whose bracket misses the
+    sketch first brackets the middle ranks of each group (one pass); one more
+    pass counts the values below the bracket and each distinct value inside it
+    (a few per group), which locates the two middle values.  The per-group
+    results are small and checkpointed.  A group whose bracket misses the
     middle ranks, which the sketch's error bound rules out, falls back to
     Spark's ``median`` for that group only.
     """
+    checkpoint_root(df.sparkSession)
     margin = 3.0 / accuracy
     stats = df.groupBy(key).agg(
         F.count(F.col(value)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
         .alias("_b"))
     stats = stats.select(key, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
-                         F.floor((F.col("_n") + 1) / 2).alias("_r1"), F.ceil((F.col("_n") + 1) / 2).alias("_r2"))
-    j = df.select(key, value).where(F.col(value).isNotNull()).join(stats, key)
-    below = j.where(F.col(value) < F.col("_lo")).groupBy(key).agg(F.count(F.lit(1)).alias("_below"))
-    inside = (j.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")))
+                         F.floor((F.col("_n") + 1) / 2).alias("_r1"),
+                         F.ceil((F.col("_n") + 1) / 2).alias("_r2")).checkpoint(eager=True)
+    v = F.col(value)
+    place = F.when(v < F.col("_lo"), F.lit(-1)).when(v > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
+    counts = (df.select(key, value).where(v.isNotNull()).join(stats.select(key, "_lo", "_hi"), key)
+              .groupBy(key, place.alias("_place"), F.when(place == 0, v).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c"))
+              .where(F.col("_place") <= 0)).checkpoint(eager=True)
+    below = counts.where(F.col("_place") == -1).select(key, F.col("_c").alias("_below"))
+    inside = counts.where(F.col("_place") == 0).select(key, F.col("_v").alias(value), "_c")
     # One row per distinct value inside the bracket: small per group.
     w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = (inside.join(stats, key).join(below, key, "left")
@@ -136,6 +148,8 @@ def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
     found = picked.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).select(
         key, ((F.col("_v1") + F.col("_v2")) / 2).alias(name))
     missed = stats.where(F.col("_n") > 0).join(found, key, "left_anti").select(key)
+    if missed.isEmpty():
+        return found
     fallback = df.join(missed, key, "left_semi").groupBy(key).agg(F.median(value).alias(name))
     return found.unionByName(fallback)
 

@@ -69,8 +69,9 @@ def approx_top_products(invoices: DataFrame, share: float = HEAVY_SHARE) -> Data
     scalar subquery over the same live rows, so no row is dropped and the
     reported counts are exact (well within the allowed error).
     """
-    live = live_invoices(invoices)
-    total = live.agg(F.sum("quantity")).scalar()
-    per = live.groupBy("product_name").agg(F.sum("quantity").alias("_q"))
+    per = live_invoices(invoices).groupBy("product_name").agg(F.sum("quantity").alias("_q"))
+    # The grand total sums the per-product rows (a distributed scalar subquery over
+    # the same aggregate, whose shuffle Spark can share with the main query).
+    total = per.agg(F.sum("_q")).scalar()
     return per.where(F.col("_q") >= total * F.lit(share)).select(
         "product_name", F.col("_q").cast("double").alias("est_qty"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.operators.facts import live_invoices
+from fieldsales.session import checkpoint_root
 from fieldsales.operators.performance import _rep_month_sales
 
 
@@ -22,6 +23,32 @@ def _month_index(month: str = "month") -> Column:
     return (F.year(d) * 12 + F.month(d) - 1).cast("long")
 
 
+def _rep_series(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per rep: first and last month index, month count n, sums of y and x*y
+    (x counted from the rep's first month) and the last month's sales.
+
+    One aggregate of invoices per (rep, month); the first month comes from a
+    window over those few rows per rep, so invoices are read once.
+    """
+    m = _rep_month_sales(invoices, shops, accounts).withColumn("_mi", _month_index())
+    m = m.withColumn("_m0", F.min("_mi").over(Window.partitionBy("user_id")))
+    g = m.groupBy("user_id").agg(
+        F.first("_m0").alias("_m0"), F.max("_mi").alias("_m1"), F.sum("month_sales").alias("sy"),
+        F.sum((F.col("_mi") - F.col("_m0")) * F.col("month_sales")).alias("sxy"),
+        F.max_by("month_sales", "_mi").alias("_last"))
+    return g.withColumn("_n", (F.col("_m1") - F.col("_m0") + 1).cast("double"))
+
+
+def _fit(series: DataFrame) -> DataFrame:
+    """Least-squares slope and intercept from the per-rep sums (n >= 2)."""
+    n = F.col("_n")
+    sx = n * (n - 1) / 2
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    slope = (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)
+    with_slope = series.withColumn("slope", F.when(n >= 2, slope))
+    return with_slope.withColumn("intercept", (F.col("sy") - F.col("slope") * sx) / n)
+
+
 def sales_trend_per_rep(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
     """Least-squares line through each rep's monthly sales, first to last month.
 
@@ -30,22 +57,9 @@ def sales_trend_per_rep(invoices: DataFrame, shops: DataFrame, accounts: DataFra
     the number of months n, so the fit needs no filled-in series:
     Sx = n(n-1)/2, Sxx = (n-1)n(2n-1)/6.
     """
-    m = _rep_month_sales(invoices, shops, accounts).withColumn("_mi", _month_index())
-    # x is measured from each rep's first month, so sums stay small and exact-ish.
-    g = m.groupBy("user_id").agg(F.min("_mi").alias("_m0"), F.max("_mi").alias("_m1"),
-                                 F.sum("month_sales").alias("_sy"))
-    m = m.join(g, "user_id")
-    xy = m.groupBy("user_id").agg(
-        F.first("_m0").alias("_m0"), F.first("_m1").alias("_m1"), F.first("_sy").alias("sy"),
-        F.sum((F.col("_mi") - F.col("_m0")) * F.col("month_sales")).alias("sxy"))
-    n = (F.col("_m1") - F.col("_m0") + 1).cast("double")
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    slope = (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)
-    out = xy.where(n >= 2).select("user_id", n.cast("long").alias("months"), slope.alias("slope"),
-                                  F.col("sy"), sx.alias("_sx"), n.alias("_n"))
-    return out.select("user_id", "months", "slope",
-                      ((F.col("sy") - F.col("slope") * F.col("_sx")) / F.col("_n")).alias("intercept"))
+    fit = _fit(_rep_series(invoices, shops, accounts))
+    return fit.where(F.col("_n") >= 2).select(
+        "user_id", F.col("_n").cast("long").alias("months"), "slope", "intercept")
 
 
 FORECAST_MONTHS = 3
@@ -59,12 +73,8 @@ def monthly_sales_forecast(invoices: DataFrame, shops: DataFrame, accounts: Data
     zero); a rep with a single month repeats it.  ``step`` is 1 for the month
     after the rep's last month with sales.
     """
-    m = _rep_month_sales(invoices, shops, accounts).withColumn("_mi", _month_index())
-    span = m.groupBy("user_id").agg(F.min("_mi").alias("_m0"), F.max("_mi").alias("_m1"),
-                                    F.max_by("month_sales", "_mi").alias("_last"))
-    trend = sales_trend_per_rep(invoices, shops, accounts)
-    j = span.join(trend, "user_id", "left")
-    steps = j.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    fit = _fit(_rep_series(invoices, shops, accounts))
+    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     x = (F.col("_m1") - F.col("_m0") + F.col("step")).cast("double")
     fitted = F.when(F.col("slope").isNotNull(),
                     F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * x)) \
@@ -114,6 +124,9 @@ def shop_churn_risk(invoices: DataFrame, shops: DataFrame, as_of) -> DataFrame:
                                       F.min("day").alias("_f"), F.max("day").alias("last_day"))
     g = g.withColumn("_gap", F.when(F.col("buying_days") >= 2,
                                     F.date_diff("last_day", "_f") / (F.col("buying_days") - 1)))
+    # One row per shop, used twice (the typical rhythm and the scores): computed once.
+    checkpoint_root(g.sparkSession)
+    g = g.checkpoint(eager=True)
     typical = g.agg(F.percentile_approx("_gap", 0.5, 1000)).scalar()
     out = shops.select("client_id", "rep_id").join(g, "client_id", "left")
     expected = F.greatest(F.lit(1.0), F.coalesce(F.col("_gap"), typical, F.lit(30.0)))
@@ -143,8 +156,8 @@ def shop_cohorts(invoices: DataFrame, shops: DataFrame) -> DataFrame:
             .join(shops.select("client_id").distinct(), "client_id", "left_semi"))
     activity = live.groupBy("client_id", F.date_format("created_at", "yyyy-MM").alias("month")).agg(
         F.sum("amount").alias("_s"))
-    first = activity.groupBy("client_id").agg(F.min("month").alias("cohort_month"))
-    j = activity.join(first, "client_id")
+    # A shop's rows are its months with sales: a short window per shop.
+    j = activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("client_id")))
     g = j.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_shops"),
                                                F.sum("_s").alias("total_sales"))
     since = (_month_index("month") - _month_index("cohort_month")).cast("int")
