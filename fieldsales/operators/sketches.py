@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import month_key
 from fieldsales.operators.facts import joined_live, live_invoices
+from fieldsales.session import checkpoint_root
 
 # HyperLogLog register count 2^14: relative standard error about 0.8%, and the
 # sketch keeps exact coupon lists for small sets.
@@ -70,8 +71,9 @@ def approx_top_products(invoices: DataFrame, share: float = HEAVY_SHARE) -> Data
     reported counts are exact (well within the allowed error).
     """
     per = live_invoices(invoices).groupBy("product_name").agg(F.sum("quantity").alias("_q"))
-    # The grand total sums the per-product rows (a distributed scalar subquery over
-    # the same aggregate, whose shuffle Spark can share with the main query).
+    # One row per product, used twice (the grand total and the filter): computed once.
+    checkpoint_root(per.sparkSession)
+    per = per.checkpoint(eager=True)
     total = per.agg(F.sum("_q")).scalar()
     return per.where(F.col("_q") >= total * F.lit(share)).select(
         "product_name", F.col("_q").cast("double").alias("est_qty"))
