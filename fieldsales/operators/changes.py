@@ -332,10 +332,16 @@ class InvoiceBatch(NamedTuple):
 
 
 def price_invoice_requests(requests: DataFrame, shops: DataFrame, base_id,
-                           label: str = UNLISTED_PRODUCT_LABEL) -> InvoiceBatch:
-    """Validate and price requests; accepted ones get ids ``base_id + rank by seq``."""
+                           label: str = UNLISTED_PRODUCT_LABEL,
+                           known_rows: int | None = None) -> InvoiceBatch:
+    """Validate and price requests; accepted ones get ids ``base_id + rank by seq``.
+
+    ``known_rows`` is an upper bound on the number of requests, when the caller
+    has one (e.g. the size of a micro-batch).
+    """
     r = invoice_request_reasons(requests, shops, label)
-    accepted = dense_ids(r.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k") \
+    accepted = dense_ids(r.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k",
+                         known_rows=known_rows) \
         .withColumns({"invoice_id": (F.lit(base_id) if isinstance(base_id, int) else base_id)
                       + F.col("_k"),
                       "amount": F.col("quantity") * F.col("unit_price")})

@@ -90,14 +90,14 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
                            "seq long, ok boolean, reject_reason string, invoice_id long, amount double")
     # Only earlier outcomes inside this batch's seq range can repeat it; the
     # literal bounds reach the Parquet scan, so old batches are skipped by statistics.
-    lo, hi = requests.agg(F.min("seq"), F.max("seq")).first()
+    lo, hi, size = requests.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
     if lo is not None:
         done = done.where(F.col("seq").between(lo, hi))
     fresh = requests.join(done.select("seq"), "seq", "left_anti")
     progress = _batches_before(spark, f"{root}/progress", batch_id, "accepted_total long")
     before = progress.agg(F.coalesce(F.max("accepted_total"), F.lit(0))).scalar()
     start = start_invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0))).scalar()
-    batch = changes.price_invoice_requests(fresh, shops, start + before, label)
+    batch = changes.price_invoice_requests(fresh, shops, start + before, label, known_rows=size)
     _write_batch(batch.outcomes, f"{root}/outcomes", batch_id)
     _write_batch(batch.new_invoices, f"{root}/invoices", batch_id)
     _write_batch(batch.rejected, f"{root}/quarantine", batch_id)
