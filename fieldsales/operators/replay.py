@@ -192,6 +192,12 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
                    account_requests: DataFrame, shop_requests: DataFrame,
                    invoice_requests: DataFrame, rep_transfers: DataFrame,
                    invoice_deletes: DataFrame) -> Replay:
+    """Apply every request table to the three base tables in request-time order.
+
+    Returns the final accounts, shops and invoices, and one outcome row per
+    request (``kind``, ``seq``, ``ok``, ``reject_reason``) across all five
+    request tables.
+    """
     spark = accounts.sparkSession
     checkpoint_root(spark)
     shop_table, known_shops, set_events, shop_outcomes = _shop_plane(shop_requests, shops)
