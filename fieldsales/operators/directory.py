@@ -30,6 +30,21 @@ def shops_page(shops: DataFrame, accounts: DataFrame, page: int = 1, page_size:
             .offset((page - 1) * page_size).limit(page_size))
 
 
+def shops_page_after(shops: DataFrame, accounts: DataFrame, after_client_id: int | None = None,
+                     page_size: int = 20) -> DataFrame:
+    """The page of the client list that follows ``after_client_id`` (None: the first).
+
+    Keyset paging: the filter reaches the Parquet scan and each page is a
+    top-``page_size`` selection, so a deep page costs one scan instead of a
+    sort of every earlier row.  Chaining pages from None gives exactly the
+    pages of :func:`shops_page`.
+    """
+    rows = shops_with_rep(shops, accounts)
+    if after_client_id is not None:
+        rows = rows.where(F.col("client_id") > F.lit(after_client_id))
+    return rows.orderBy("client_id").limit(page_size)
+
+
 def shops_page_count(shops: DataFrame, page_size: int = 20) -> DataFrame:
     """Number of shops and of list pages (at least one)."""
     n = shops.agg(F.count(F.lit(1)).alias("shop_count"))

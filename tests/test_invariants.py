@@ -76,3 +76,14 @@ def test_pages_cover_the_client_list_exactly_once(t):
     for p in range(1, pages + 2):
         seen += [r.client_id for r in directory.shops_page(t.shops, t.accounts, p).collect()]
     assert sorted(seen) == sorted(r.client_id for r in everyone.collect())
+
+
+def test_keyset_pages_equal_offset_pages(t):
+    after, p = None, 1
+    while True:
+        keyset = [r.client_id for r in directory.shops_page_after(t.shops, t.accounts, after, 17).collect()]
+        offset = [r.client_id for r in directory.shops_page(t.shops, t.accounts, p, 17).collect()]
+        assert keyset == offset
+        if not keyset:
+            break
+        after, p = keyset[-1], p + 1
