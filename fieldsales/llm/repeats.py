@@ -9,8 +9,8 @@ away from their ends.  Each window is then represented by one of the symbols
 that its own words fix.  Only windows whose symbol occurs in two documents can
 be repeats; these are compared as whole windows, by 128-bit hashes.
 
-Occurrences travel as packed arrays, and each task sends a key once, so a
-passage shared by a third of all documents costs one entry per task.
+Each task sends a key once (see ``exchange``), so a passage shared by a third of
+all documents costs one entry per task.
 """
 
 from __future__ import annotations
@@ -23,13 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsales.llm.exchange import PACKED, listed, meet, pack, part_count, with_ids
 from fieldsales.llm.tables import read, text_slices
 from fieldsales.llm.words import Words, mix, sequence_hashes, span_hashes
 
-PART_BYTES = 64 << 20       # text whose keys meet in one group
 _BEYOND = np.int64(1) << 60  # context that reaches past the end of the text
-_PACKED = "part int, settled boolean, keys binary, checks binary, which binary, ids binary"
-_FOUND = "doc_id long, keys binary"
 
 
 class Symbols:
@@ -120,102 +118,29 @@ class Windows:
         return out
 
 
-def _groups(keys: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct entries in order, the start flag of each key's group, and its least and greatest id."""
-    order = np.lexsort((ids, checks, keys))
-    keys, checks, ids = keys[order], checks[order], ids[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
-    distinct = new.copy()
-    distinct[1:] |= ids[1:] != ids[:-1]
-    keys, checks, ids, new = keys[distinct], checks[distinct], ids[distinct], new[distinct]
-    starts = np.flatnonzero(new)
-    sizes = np.diff(np.append(starts, len(keys)))
-    return keys, checks, ids, new, np.repeat(ids[starts], sizes), np.repeat(ids[starts + sizes - 1], sizes)
-
-
-def _pack(keys: np.ndarray, checks: np.ndarray, ids: np.ndarray, parts: int, later: bool) -> Iterator[dict]:
-    """One task's entries: what is decided already, and one entry of each key for the rest."""
-    keys, checks, ids, new, least, most = _groups(keys, checks, ids)
-    decided = ids > least if later else least < most
-    for settled, chosen in ((True, decided), (False, new)):
-        k, c, i = keys[chosen], checks[chosen], ids[chosen]
-        part = ((k >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        for a, b in zip(cuts, np.append(cuts[1:], len(k))):
-            names, which = np.unique(i[a:b], return_inverse=True)
-            yield {"part": int(part[a]), "settled": settled, "keys": k[a:b].tobytes(),
-                   "checks": c[a:b].tobytes() if later and not settled else b"",
-                   "which": which.astype(np.uint16 if len(names) < 65536 else np.uint32).tobytes(),
-                   "ids": names.tobytes()}
-
-
-def _resolve(entries: pa.Table, later: bool) -> pa.Table:
-    """The ids for which a key of this part is repeated, each with its keys."""
-    keys, checks, ids, done = [], [], [], []
-    for row in entries.to_pylist():
-        k, names = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["ids"], np.int64)
-        which = np.frombuffer(row["which"], np.uint16 if len(names) < 65536 else np.uint32)
-        if row["settled"]:
-            done.append((names[which], k))
-            continue
-        keys.append(k)
-        ids.append(names[which])
-        checks.append(np.frombuffer(row["checks"], np.uint64) if later else np.zeros(len(k), np.uint64))
-    if keys:
-        k, _, i, _, least, most = _groups(*map(np.concatenate, (keys, checks, ids)))
-        repeated = i > least if later else least < most
-        done.append((i[repeated], k[repeated]))
-    i, k = map(np.concatenate, zip(*done))
-    order = np.argsort(i, kind="stable")
-    i, k = i[order], k[order]
-    cuts = np.flatnonzero(np.concatenate([[True], i[1:] != i[:-1]])) if len(i) else np.zeros(0, np.int64)
-    return pa.table({"doc_id": pa.array(i[cuts]), "keys": pa.array(
-        [k[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(k)))], pa.binary())})
-
-
-def _listed(batch: pa.RecordBatch, row: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each (row, key) is among the packed keys in that row's column ``found``."""
-    found = [np.frombuffer(b"".join(x or ()), np.uint64) for x in batch.column("found").to_pylist()]
-    rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    place = mix(np.arange(len(found) + 1, dtype=np.uint64))
-    return np.isin(keys ^ place[row], np.concatenate([*found, np.zeros(0, np.uint64)]) ^ place[rows])
-
-
-def _with_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return text_slices(b.filter(b.column("doc_id").is_valid()) for b in batches)
-
-
 def _symbols(batches: Iterable[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
-    for batch in _with_ids(batches):
+    for batch in with_ids(batches):
         windows = Windows(batch.column("text"), size)
         key, has = windows.keys()
         ids = batch.column("doc_id").to_numpy()[windows.row]
-        rows = list(_pack(key[has], np.zeros(has.sum(), np.uint64), ids[has], parts, later=False))
-        yield _batch(rows)
+        yield pack(key[has], None, ids[has], parts, only_later=False)
 
 
 def _candidates(batches: Iterable[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
-    for batch in _with_ids(batches):
+    for batch in with_ids(batches):
         windows = Windows(batch.column("text"), size)
         key, has = windows.keys()
         # A window in which no symbol is fixed is compared in any case.
-        chosen = windows.full & (~has | _listed(batch, windows.row, key))
+        chosen = windows.full & (~has | listed(batch.column("found"), windows.row, key))
         ids = batch.column("doc_id").to_numpy()[windows.row]
-        yield _batch(list(_pack(windows.hashes()[chosen], windows.checks()[chosen], ids[chosen], parts, later=True)))
-
-
-def _batch(rows: list[dict]) -> pa.RecordBatch:
-    kinds = [("part", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("checks", pa.binary()),
-             ("which", pa.binary()), ("ids", pa.binary())]
-    return pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+        yield pack(windows.hashes()[chosen], windows.checks()[chosen], ids[chosen], parts, only_later=True)
 
 
 def _cut(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         windows = Windows(batch.column("text"), size)
         words, n = windows.words, len(windows.row)
-        repeated = windows.full & _listed(batch, windows.row, windows.hashes())
+        repeated = windows.full & listed(batch.column("found"), windows.row, windows.hashes())
         change = np.zeros(n + size + 1, np.int64)
         change[:n] += repeated
         change[size:size + n] -= repeated
@@ -249,19 +174,10 @@ def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     docs = docs.drop("n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
     # Both joins below deal the same two columns by doc_id, so Spark shuffles the texts once.
     texts = docs.select("doc_id", "text")
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shuffled = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(shuffled, total // PART_BYTES + 1)
-
-    def meet(packed: DataFrame, later: bool) -> DataFrame:
-        def resolve(entries: pa.Table) -> pa.Table:
-            return _resolve(entries, later)
-        return (packed.groupBy("part").applyInArrow(resolve, _FOUND)
-                .groupBy("doc_id").agg(F.collect_list("keys").alias("found")))
-
-    shared = meet(texts.mapInArrow(partial(_symbols, size=size, parts=parts), _PACKED), later=False)
+    parts = part_count(texts)
+    shared = meet(texts.mapInArrow(partial(_symbols, size=size, parts=parts), PACKED), only_later=False).select("doc_id", "found")
     repeated = meet(texts.join(shared, "doc_id", "left").mapInArrow(
-        partial(_candidates, size=size, parts=parts), _PACKED), later=True)
+        partial(_candidates, size=size, parts=parts), PACKED), only_later=True).select("doc_id", "found")
     rest = [f for f in docs.schema.fields if f.name != "text"]
     schema = "text string, n_words long, n_removed long, " + ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
