@@ -71,8 +71,8 @@ def pack(keys: np.ndarray, checks: np.ndarray | None, ids: np.ndarray, parts: in
         [("part", pa.int32()), ("settled", pa.bool_()), *[(c, pa.binary()) for c in ("keys", "checks", "which", "ids", "later")]]))
 
 
-def _resolve(entries: pa.Table, only_later: bool) -> pa.Table:
-    """The ids whose keys in this part are held by others too, each with these keys."""
+def _resolve(entries: pa.Table, only_later: bool, buckets: int) -> pa.Table:
+    """Ids and their keys in this part that other ids hold too, packed by buckets of ids."""
     open_entries, found = [], []
     for row in entries.to_pylist():
         keys, names = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["ids"], np.int64)
@@ -87,32 +87,49 @@ def _resolve(entries: pa.Table, only_later: bool) -> pa.Table:
         chosen = ids > least if only_later else least < most
         found.append((ids[chosen], keys[chosen], (ids > least)[chosen]))
     ids, keys, later = map(np.concatenate, zip(*found))
+    bucket = (mix(ids.view(np.uint64)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")
+    bucket, ids, keys, later = (x[order] for x in (bucket.astype(np.int64), ids, keys, later))
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    return pa.Table.from_pylist(
+        [{"bucket": int(bucket[a]), "ids": ids[a:b].tobytes(), "keys": keys[a:b].tobytes(), "later": later[a:b].tobytes()}
+         for a, b in zip(cuts, np.append(cuts[1:], len(keys)))],
+        pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in ("ids", "keys", "later")]]))
+
+
+def _by_document(found: pa.Table) -> pa.Table:
+    """One row for each id of a bucket, with its keys from all parts."""
+    ids, keys, later = (np.frombuffer(b"".join(found[c].to_pylist()), kind)
+                        for c, kind in (("ids", np.int64), ("keys", np.uint64), ("later", bool)))
     order = np.argsort(ids, kind="stable")
     ids, keys, later = ids[order], keys[order], later[order]
-    cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+    cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
     spans = list(zip(cuts, np.append(cuts[1:], len(keys))))
     return pa.table({
         "doc_id": pa.array(ids[cuts], pa.int64()),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-        "later": pa.array([b"" if only_later else keys[a:b][later[a:b]].tobytes() for a, b in spans], pa.binary())})
+        "found": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+        "later": pa.array([keys[a:b][later[a:b]].tobytes() for a, b in spans], pa.binary())})
 
 
-def meet(packed: DataFrame, only_later: bool) -> DataFrame:
+def meet(packed: DataFrame, parts: int, only_later: bool) -> DataFrame:
     """Per ``doc_id``: packed keys that another document holds (``found``).
 
-    With ``only_later`` these are the keys that a smaller id holds; otherwise
-    ``later`` has that subset.
+    ``later`` has those of them that a smaller id holds; with ``only_later``
+    there are no others.
     """
     def resolve(entries: pa.Table) -> pa.Table:
-        return _resolve(entries, only_later)
+        return _resolve(entries, only_later, parts)
 
-    return (packed.groupBy("part").applyInArrow(resolve, "doc_id long, keys binary, later binary")
-            .groupBy("doc_id").agg(F.collect_list("keys").alias("found"), F.collect_list("later").alias("later")))
+    def by_document(found: pa.Table) -> pa.Table:
+        return _by_document(found)
+
+    return (packed.groupBy("part").applyInArrow(resolve, "bucket int, ids binary, keys binary, later binary")
+            .groupBy("bucket").applyInArrow(by_document, "doc_id long, found binary, later binary"))
 
 
 def listed(lists: pa.Array, row: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key is among the packed keys in ``lists`` for its row."""
-    found = [np.frombuffer(b"".join(x or ()), np.uint64) for x in lists.to_pylist()]
+    found = [np.frombuffer(x or b"", np.uint64) for x in lists.to_pylist()]
     rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
     place = mix(np.arange(len(found) + 1, dtype=np.uint64))
     return np.isin(keys ^ place[row], np.concatenate([*found, np.zeros(0, np.uint64)]) ^ place[rows])

@@ -110,8 +110,8 @@ def shared_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     parts = part_count(texts)
     sorted_suffixes = texts.mapInArrow(partial(_sort_suffixes, size=size, parts=parts), PACKED)
-    matches = texts.join(meet(sorted_suffixes, only_later=False), "doc_id").select("doc_id", "text", "found")
-    passages = meet(matches.mapInArrow(partial(_extend, size=size, parts=parts), PACKED), only_later=False)
+    matches = texts.join(meet(sorted_suffixes, parts, only_later=False), "doc_id").select("doc_id", "text", "found")
+    passages = meet(matches.mapInArrow(partial(_extend, size=size, parts=parts), PACKED), parts, only_later=False)
     return texts.join(passages, "doc_id").select("doc_id", "text", "found", "later").mapInArrow(
         partial(_spans, size=size), "doc_id long, start_word long, n_words long, n_later_words long")
 

@@ -175,9 +175,9 @@ def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     # Both joins below deal the same two columns by doc_id, so Spark shuffles the texts once.
     texts = docs.select("doc_id", "text")
     parts = part_count(texts)
-    shared = meet(texts.mapInArrow(partial(_symbols, size=size, parts=parts), PACKED), only_later=False).select("doc_id", "found")
+    shared = meet(texts.mapInArrow(partial(_symbols, size=size, parts=parts), PACKED), parts, only_later=False).select("doc_id", "found")
     repeated = meet(texts.join(shared, "doc_id", "left").mapInArrow(
-        partial(_candidates, size=size, parts=parts), PACKED), only_later=True).select("doc_id", "found")
+        partial(_candidates, size=size, parts=parts), PACKED), parts, only_later=True).select("doc_id", "found")
     rest = [f for f in docs.schema.fields if f.name != "text"]
     schema = "text string, n_words long, n_removed long, " + ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
