@@ -31,7 +31,7 @@ def part_count(docs: DataFrame) -> int:
 
 def with_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of the rows that have a ``doc_id``."""
-    return text_slices(b.filter(b.column("doc_id").is_valid()) for b in batches)
+    return text_slices((b.filter(b.column("doc_id").is_valid()) for b in batches), max_bytes=2 << 20)
 
 
 def _groups(keys: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:

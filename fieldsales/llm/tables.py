@@ -28,7 +28,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds about ``max_bytes`` of text.
 
     A longer text makes a piece of its own, so no text is ever cut.
@@ -44,3 +44,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 start, held = i, 0
             held += int(n)
         yield batch.slice(start)
+    # Python workers stay alive between tasks; what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()

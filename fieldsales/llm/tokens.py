@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fieldsales.llm.words import Words
 
-MOST_WORDS = 4_000_000   # the table starts anew beyond this size
+MOST_WORDS = 2_000_000   # the table starts anew beyond this size
 
 
 class WordEncoder:
@@ -40,7 +40,9 @@ class WordEncoder:
 
     @staticmethod
     def _encode(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # An encoding is far larger than its ids, so only some exist at a time.
+        return [x.ids for k in range(0, len(words), 2048)
+                for x in tokenizer.encode_batch_fast(words[k:k + 2048], add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         stems, rest = {}, {}
