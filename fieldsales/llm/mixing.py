@@ -38,11 +38,10 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None,
             if weights else F.create_map().cast("map<string,double>")
         weight = F.coalesce(F.when(F.col("source").isNotNull(), known[F.col("source")]), F.lit(0.0))
     weighted = sizes.withColumn("weight", weight)
-    total = weighted.agg(F.sum("size").alias("all"), F.sum("weight").alias("weights"))
-    # One row of totals meets the sources, which are few.
-    return weighted.join(F.broadcast(total)).select("source", F.when(
-        F.col("weights") > 0, F.col("weight") / F.col("weights") * F.col("all") * epochs / F.col("size"))
-        .otherwise(0.0).alias("rate"))
+    total, weights_sum = weighted.agg(F.sum("size"), F.sum("weight")).first()
+    if not weights_sum:
+        return weighted.select("source", F.lit(0.0).alias("rate"))
+    return weighted.select("source", (F.col("weight") * (total * epochs / weights_sum) / F.col("size")).alias("rate"))
 
 
 def _distribution(mean: Column) -> Column:
