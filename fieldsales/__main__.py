@@ -32,6 +32,8 @@ def _jobs() -> dict:
 
 
 def _value(text: str):
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     return int(text) if text.lstrip("-").isdigit() else text
 
 
@@ -42,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out", help="write the full result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 

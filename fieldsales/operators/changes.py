@@ -173,7 +173,7 @@ def offboard_reps(rep_transfers: DataFrame, shops: DataFrame, accounts: DataFram
     return Offboarding(outcomes, new_shops, as_table(new_accounts, "accounts"))
 
 
-def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def transfer_chains(rep_transfers: DataFrame, shops: DataFrame) -> DataFrame:
     """Replay every transfer, offboarding or not, unvalidated, in seq order.
 
     All shops of one rep travel together, so the replay follows reps, not
@@ -188,8 +188,6 @@ def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int
     state = shops.select(F.col("rep_id").alias("start")).where(F.col("start").isNotNull()).distinct() \
         .select("start", F.col("start").alias("cur"), F.lit(None).cast("long").alias("at"),
                 F.lit(0).alias("hops"))
-    limit = max_rounds if max_rounds is not None else None
-    rounds = 0
     while True:
         step = state.join(moves, (moves["old_rep_id"] == state["cur"]) &
                           (state["at"].isNull() | (moves["seq"] > state["at"]))) \
@@ -204,9 +202,6 @@ def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int
             F.coalesce("_m.seq", "at").alias("at"),
             (F.col("hops") + F.when(F.col("_m").isNotNull(), 1).otherwise(0)).alias("hops"))
         state = state.checkpoint(eager=True)
-        rounds += 1
-        if limit is not None and rounds >= limit:
-            break
     moved = state.where(F.col("hops") > 0)
     return shops.select("client_id", "rep_id").join(
         moved, shops["rep_id"] == moved["start"]).select(
@@ -219,8 +214,7 @@ def transfer_chains(rep_transfers: DataFrame, shops: DataFrame, max_rounds: int
 VALID_ROLES = ("Admin", "Rep")
 
 
-def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=None,
-                    known_rows: int | None = None) -> Change:
+def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=None) -> Change:
     """Create accounts: policy, role and unique-username checks, digests, fresh ids.
 
     New ids continue after the greatest current user_id, or after ``id_floor``
@@ -243,8 +237,7 @@ def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=N
     base = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
     if id_floor is not None:
         base = F.greatest(base, id_floor if isinstance(id_floor, F.Column) else F.lit(id_floor))
-    accepted = dense_ids(reqs.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k",
-                         known_rows=known_rows) \
+    accepted = dense_ids(reqs.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k") \
         .withColumn("user_id", (base + F.col("_k")).cast("long"))
     rejected = reqs.where(F.col("reject_reason").isNotNull()).withColumn(
         "user_id", F.lit(None).cast("long"))
@@ -332,16 +325,10 @@ class InvoiceBatch(NamedTuple):
 
 
 def price_invoice_requests(requests: DataFrame, shops: DataFrame, base_id,
-                           label: str = UNLISTED_PRODUCT_LABEL,
-                           known_rows: int | None = None) -> InvoiceBatch:
-    """Validate and price requests; accepted ones get ids ``base_id + rank by seq``.
-
-    ``known_rows`` is an upper bound on the number of requests, when the caller
-    has one (e.g. the size of a micro-batch).
-    """
+                           label: str = UNLISTED_PRODUCT_LABEL) -> InvoiceBatch:
+    """Validate and price requests; accepted ones get ids ``base_id + rank by seq``."""
     r = invoice_request_reasons(requests, shops, label)
-    accepted = dense_ids(r.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k",
-                         known_rows=known_rows) \
+    accepted = dense_ids(r.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k") \
         .withColumns({"invoice_id": (F.lit(base_id) if isinstance(base_id, int) else base_id)
                       + F.col("_k"),
                       "amount": F.col("quantity") * F.col("unit_price")})

@@ -47,12 +47,12 @@ def _at(kind: str) -> Column:
 
 
 def _earliest() -> Column:
-    return F.struct(F.lit(_EARLIEST).cast("timestamp_ntz").alias("t"), F.lit(-1).alias("k"),
+    return F.struct(F.lit(str(_EARLIEST)).cast("timestamp_ntz").alias("t"), F.lit(-1).alias("k"),
                     F.lit(_MIN_SEQ).alias("s"))
 
 
 def _at_literal(t: dt.datetime, kind: str, seq: int) -> Column:
-    return F.struct(F.lit(t).cast("timestamp_ntz").alias("t"), F.lit(KIND_RANK[kind]).alias("k"),
+    return F.struct(F.lit(str(t)).cast("timestamp_ntz").alias("t"), F.lit(KIND_RANK[kind]).alias("k"),
                     F.lit(seq).cast("long").alias("s"))
 
 
@@ -257,7 +257,7 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
         if "create" in by_action:
             seqs = by_action["create"]
             ch = changes.create_accounts(account_requests.where(F.col("seq").isin(seqs)), state,
-                                         id_floor=high_water, known_rows=len(seqs))
+                                         id_floor=high_water)
             account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
             born = ch.outcomes.where("ok").join(
                 account_requests.select("seq", _at("account").alias("_born")), "seq").select("user_id", "_born")
@@ -289,8 +289,9 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
 
 
 def state_rows(result: Replay) -> DataFrame:
-    """The three final tables stacked as (table, key, row as JSON)."""
+    """The three final tables stacked as (table, key, row as JSON); password digests stay out."""
     def one(df: DataFrame, name: str, key: str) -> DataFrame:
+        df = df.drop("password_hash")
         return df.select(F.lit(name).alias("table"), F.col(key).alias("key"),
                          F.to_json(F.struct(*df.columns)).alias("row"))
     return (one(result.accounts, "accounts", "user_id")

@@ -20,12 +20,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "fieldsales",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "fieldsales",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Without ``master`` and ``shuffle_partitions`` those of ``spark-submit`` and
+    the cluster's configuration hold.
+    """
+    builder = SparkSession.builder.appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -65,8 +72,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/fieldsales-{name}-{uuid.uuid4().hex}"
-
-
-def bucket_count(spark: SparkSession) -> int:
-    """Number of ordered buckets used by prefix scans (see operators.ordering)."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

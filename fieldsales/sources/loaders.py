@@ -29,8 +29,8 @@ def merge_invoices(current: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def load_invoices(spark: SparkSession, current_path: str, legacy_path: str) -> DataFrame:
-    """Read both exports with their declared schemas and merge them."""
-    current = spark.read.schema(schemas.INVOICES).parquet(current_path)
+    """Read both exports and merge them; an older current export gets the defaults of the columns it lacks."""
+    current = spark.read.parquet(current_path)
     legacy = spark.read.schema(schemas.INVOICES_LEGACY).parquet(legacy_path)
     return merge_invoices(current, legacy)
 

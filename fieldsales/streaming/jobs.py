@@ -26,10 +26,6 @@ from fieldsales.session import scratch_path
 from fieldsales.sources import schemas
 from fieldsales.sources.tables import Tables, table_path
 
-# Invoices may be back-dated up to 120 days; one more day of margin.
-DAILY_SALES_LATENESS = "121 days"
-# Login attempts arrive in time order; allow a day of disorder before a window is closed.
-LOGIN_LATENESS = "1 day"
 ALERT_WINDOW = "10 minutes"
 ALERT_FAILURES = 5
 
@@ -90,20 +86,22 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
                            "seq long, ok boolean, reject_reason string, invoice_id long, amount double")
     # Only earlier outcomes inside this batch's seq range can repeat it; the
     # literal bounds reach the Parquet scan, so old batches are skipped by statistics.
-    lo, hi, size = requests.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+    lo, hi = requests.agg(F.min("seq"), F.max("seq")).first()
     if lo is not None:
         done = done.where(F.col("seq").between(lo, hi))
     fresh = requests.join(done.select("seq"), "seq", "left_anti")
-    progress = _batches_before(spark, f"{root}/progress", batch_id, "accepted_total long")
-    before = progress.agg(F.coalesce(F.max("accepted_total"), F.lit(0))).scalar()
-    start = start_invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0))).scalar()
-    batch = changes.price_invoice_requests(fresh, shops, start + before, label, known_rows=size)
+    progress = _batches_before(spark, f"{root}/progress", batch_id, "last_id long")
+    # The invoice table may hold earlier batches' rows by now; ids go on from the greater of the two.
+    issued = progress.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
+    stored = start_invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0))).first()[0]
+    last = max(issued, stored)
+    batch = changes.price_invoice_requests(fresh, shops, last, label)
     _write_batch(batch.outcomes, f"{root}/outcomes", batch_id)
     _write_batch(batch.new_invoices, f"{root}/invoices", batch_id)
     _write_batch(batch.rejected, f"{root}/quarantine", batch_id)
     outcomes = spark.read.parquet(f"{root}/outcomes/batch_id={batch_id}")
-    total = outcomes.agg((before + F.count_if("ok")).cast("long").alias("accepted_total"))
-    _write_batch(total, f"{root}/progress", batch_id)
+    progress = outcomes.agg((last + F.count_if("ok")).cast("long").alias("last_id"))
+    _write_batch(progress, f"{root}/progress", batch_id)
 
 
 def next_batch_id(spark: SparkSession, out_root: str) -> int:
@@ -193,26 +191,33 @@ def stream_soft_deletes(spark: SparkSession, root: str, out_root: str | None = N
 
 # ------------------------------------------------------------ running aggregates
 
-def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep each key's row from the highest batch id (update-mode snapshots)."""
-    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max(F.struct("batch_id", *cols)).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+# Every micro-batch writes its own partial sums, which are added up on reading.
+# No state is kept, so a row counts however late it arrives, and a batch that is
+# replayed after a failure replaces its own folder.
 
+def _add_up(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals of each key over the partial sums of all batches."""
+    parts = [c for c in df.columns if c not in keys and c != "batch_id"]
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts])
 
-def run_shop_totals(spark: SparkSession, invoices_path: str, out_root: str, checkpoint: str,
-                    max_files: int | None = None) -> None:
-    """Running per-shop totals of live invoices, kept in the stream's state store."""
-    stream = read_stream(spark, invoices_path, "invoices", max_files)
-    totals = stream.where(is_live("is_deleted")).groupBy("client_id").agg(
-        F.sum("amount").alias("total_sales"), F.sum("quantity").alias("total_qty"),
-        F.count(F.lit(1)).alias("invoice_count"))
-    path = f"{out_root.rstrip('/')}/shop_totals"
 
+def _write_sums(stream: DataFrame, partial_sums, path: str, checkpoint: str) -> None:
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
+        _write_batch(partial_sums(batch), path, batch_id)
+
+    _run(stream.writeStream.foreachBatch(each), checkpoint)
+
+
+def run_shop_totals(spark: SparkSession, invoices_path: str, out_root: str, checkpoint: str,
+                    max_files: int | None = None) -> None:
+    """Per-shop sums of live invoices in each batch."""
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.where(is_live("is_deleted")).groupBy("client_id").agg(
+            F.sum("amount").alias("total_sales"), F.sum("quantity").alias("total_qty"),
+            F.count(F.lit(1)).alias("invoice_count"))
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+    _write_sums(read_stream(spark, invoices_path, "invoices", max_files), sums,
+                f"{out_root.rstrip('/')}/shop_totals", checkpoint)
 
 
 def stream_rep_performance(spark: SparkSession, root: str, out_root: str | None = None,
@@ -221,7 +226,7 @@ def stream_rep_performance(spark: SparkSession, root: str, out_root: str | None
     t = Tables(spark, root)
     out_root = out_root or scratch_path(spark, "stream-leaderboard")
     run_shop_totals(spark, table_path(root, "invoices"), out_root, checkpoint or f"{out_root}/_checkpoint")
-    per_shop = _latest_per_key(spark.read.parquet(f"{out_root}/shop_totals"), ["client_id"])
+    per_shop = _add_up(spark.read.parquet(f"{out_root}/shop_totals"), ["client_id"])
     per_rep = per_shop.join(t.shops.select("client_id", "rep_id"), "client_id").groupBy("rep_id").agg(
         F.sum("total_sales").alias("total_sales"), F.sum("total_qty").alias("total_qty"),
         F.sum("invoice_count").alias("invoice_count"))
@@ -229,29 +234,19 @@ def stream_rep_performance(spark: SparkSession, root: str, out_root: str | None
 
 
 def run_daily_sales(spark: SparkSession, invoices_path: str, shops: DataFrame, accounts: DataFrame,
-                    out_root: str, checkpoint: str, lateness: str = DAILY_SALES_LATENESS,
-                    max_files: int | None = None) -> None:
-    """Per (rep, day) running sales; late rows update their own day.
-
-    The watermark only bounds state: a day is forgotten once the stream's
-    newest time is more than ``lateness`` past it.
-    """
-    stream = read_stream(spark, invoices_path, "invoices", max_files)
-    sr = facts.shop_reps(shops.select("client_id", "rep_id"), accounts).select("client_id", "rep_id")
-    rows = (stream.where(is_live("is_deleted") & F.col("created_at").isNotNull())
-            .withColumn("_ev", event_time("created_at"))
-            .withWatermark("_ev", lateness)
-            .join(sr, "client_id"))
-    # The event-time day window lets the state store drop days behind the watermark.
-    daily = rows.groupBy(F.col("rep_id").alias("user_id"), F.window("_ev", "1 day").alias("_w"),
-                         F.to_date("created_at").alias("day")).agg(
-        F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("invoice_count")).drop("_w")
-    path = f"{out_root.rstrip('/')}/daily"
+                    out_root: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Sales per (rep, day) in each batch; late rows count for their own day."""
+    reps = facts.shop_reps(shops.select("client_id", "rep_id"), accounts).select("client_id", "rep_id")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
+    def sums(batch: DataFrame) -> DataFrame:
+        per_shop = batch.where(is_live("is_deleted") & F.col("created_at").isNotNull()).groupBy(
+            "client_id", F.to_date("created_at").alias("day")).agg(
+            F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("invoice_count"))
+        return per_shop.join(reps, "client_id").groupBy(F.col("rep_id").alias("user_id"), "day").agg(
+            F.sum("total_sales").alias("total_sales"), F.sum("invoice_count").alias("invoice_count"))
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+    _write_sums(read_stream(spark, invoices_path, "invoices", max_files), sums,
+                f"{out_root.rstrip('/')}/daily", checkpoint)
 
 
 def stream_daily_sales(spark: SparkSession, root: str, out_root: str | None = None,
@@ -260,7 +255,7 @@ def stream_daily_sales(spark: SparkSession, root: str, out_root: str | None = No
     out_root = out_root or scratch_path(spark, "stream-daily")
     run_daily_sales(spark, table_path(root, "invoices"), t.shops, t.accounts, out_root,
                     checkpoint or f"{out_root}/_checkpoint")
-    return _latest_per_key(spark.read.parquet(f"{out_root}/daily"), ["user_id", "day"])
+    return _add_up(spark.read.parquet(f"{out_root}/daily"), ["user_id", "day"])
 
 
 # ------------------------------------------------------------ cumulative sheet
@@ -292,21 +287,17 @@ def stream_publish_append(spark: SparkSession, root: str, out_root: str | None =
 # ------------------------------------------------------------ login alerts
 
 def run_login_alerts(spark: SparkSession, attempts_path: str, accounts: DataFrame, out_root: str,
-                     checkpoint: str, lateness: str = LOGIN_LATENESS, max_files: int | None = None) -> None:
-    """Failed attempts per typed name in fixed ten-minute windows (running counts)."""
-    stream = read_stream(spark, attempts_path, "login_attempts", max_files)
-    timed = stream.withColumn("_ev", event_time("attempted_at")).withWatermark("_ev", lateness)
-    checked = directory.login_outcomes(timed, accounts)
-    counts = (checked.where(~F.col("ok"))
-              .groupBy("username", F.window("_ev", ALERT_WINDOW).alias("_w"))
-              .agg(F.count(F.lit(1)).alias("failures"))
-              .select("username", wall_clock_of("_w.start").alias("window_start"), "failures"))
-    path = f"{out_root.rstrip('/')}/failures"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
+                     checkpoint: str, max_files: int | None = None) -> None:
+    """Failed attempts per typed name and fixed ten-minute window in each batch."""
+    def sums(batch: DataFrame) -> DataFrame:
+        timed = batch.withColumn("_ev", event_time("attempted_at"))
+        return (directory.login_outcomes(timed, accounts).where(~F.col("ok"))
+                .groupBy("username", F.window("_ev", ALERT_WINDOW).alias("_w"))
+                .agg(F.count(F.lit(1)).alias("failures"))
+                .select("username", wall_clock_of("_w.start").alias("window_start"), "failures"))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+    _write_sums(read_stream(spark, attempts_path, "login_attempts", max_files), sums,
+                f"{out_root.rstrip('/')}/failures", checkpoint)
 
 
 def stream_login_alerts(spark: SparkSession, root: str, out_root: str | None = None,
@@ -315,7 +306,7 @@ def stream_login_alerts(spark: SparkSession, root: str, out_root: str | None = N
     out_root = out_root or scratch_path(spark, "stream-alerts")
     run_login_alerts(spark, table_path(root, "login_attempts"), t.accounts, out_root,
                      checkpoint or f"{out_root}/_checkpoint")
-    latest = _latest_per_key(spark.read.parquet(f"{out_root}/failures"), ["username", "window_start"])
+    latest = _add_up(spark.read.parquet(f"{out_root}/failures"), ["username", "window_start"])
     return latest.where(F.col("failures") >= ALERT_FAILURES)
 
 

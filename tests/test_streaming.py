@@ -86,7 +86,7 @@ def test_stream_leaderboard_and_sheet_are_exactly_once(spark, scratch):
         streaming.run_publish_append(spark, path, t0.shops, t0.accounts, sheet, ck2, max_files=1)
 
     t = _run_in_two_goes(spark, scratch, "invoices", "invoice_id", run)
-    per_shop = streaming._latest_per_key(spark.read.parquet(os.path.join(out, "shop_totals")), ["client_id"])
+    per_shop = streaming._add_up(spark.read.parquet(os.path.join(out, "shop_totals")), ["client_id"])
     want = performance.per_shop_totals(t.invoices)
     assert same_rows([tuple(r) for r in per_shop.select(*want.columns).collect()],
                      [tuple(r) for r in want.collect()]) is None
@@ -104,7 +104,7 @@ def test_stream_daily_sales_counts_late_rows(spark, scratch):
         streaming.run_daily_sales(spark, path, t0.shops, t0.accounts, out, ck, max_files=1)
 
     t = _run_in_two_goes(spark, scratch, "invoices", "invoice_id", run)
-    got = streaming._latest_per_key(spark.read.parquet(os.path.join(out, "daily")), ["user_id", "day"])
+    got = streaming._add_up(spark.read.parquet(os.path.join(out, "daily")), ["user_id", "day"])
     from fieldsales.operators.facts import joined_live
     want = (joined_live(t.invoices.where("created_at is not null"), t.shops, t.accounts)
             .groupBy(F.col("rep_id").alias("user_id"), F.to_date("created_at").alias("day"))
@@ -133,7 +133,26 @@ def test_stream_login_alerts_count_across_batches(spark, scratch):
     streaming.run_login_alerts(spark, live + "/*/", accounts, out, ck, max_files=1)
     spark.createDataFrame(second, schemas.LOGIN_ATTEMPTS).coalesce(1).write.parquet(os.path.join(live, "b"))
     streaming.run_login_alerts(spark, live + "/*/", accounts, out, ck, max_files=1)
-    got = streaming._latest_per_key(spark.read.parquet(os.path.join(out, "failures")), ["username", "window_start"])
+    got = streaming._add_up(spark.read.parquet(os.path.join(out, "failures")), ["username", "window_start"])
     alerts = [tuple(r) for r in got.where(F.col("failures") >= streaming.ALERT_FAILURES)
               .select("username", "window_start", "failures").collect()]
     assert alerts == [("admin", t0, 6)]
+
+
+def test_rows_that_arrive_very_late_still_count(spark, scratch):
+    import datetime as dt
+
+    from fieldsales.sources import schemas
+    out, ck, live = (os.path.join(scratch, n) for n in ("out", "ck", "in"))
+    day = dt.datetime(2024, 9, 1, 12)
+    # Made-up invoices: the second arrival is 200 days older than the first.
+    accounts = spark.createDataFrame([(2, "sami", "ab" * 32, "Rep", True)], schemas.ACCOUNTS)
+    shops = spark.createDataFrame([(1, "Shop", None, " ", 2, "C001", None)], schemas.SHOPS)
+    for k, when in enumerate((day, day - dt.timedelta(days=200))):
+        values = {"invoice_id": k, "client_id": 1, "amount": 5.0, "quantity": 1, "created_at": when,
+                  "notes": "", "product_name": "", "is_deleted": False}
+        rows = [tuple(values[f.name] for f in schemas.INVOICES.fields)]
+        spark.createDataFrame(rows, schemas.INVOICES).coalesce(1).write.parquet(os.path.join(live, str(k)))
+        streaming.run_daily_sales(spark, live + "/*/", shops, accounts, out, ck, max_files=1)
+    got = streaming._add_up(spark.read.parquet(os.path.join(out, "daily")), ["user_id", "day"])
+    assert sorted(r.day for r in got.collect()) == [(day - dt.timedelta(days=200)).date(), day.date()]
