@@ -140,7 +140,7 @@ def _cut(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
     for batch in text_slices(batches):
         windows = Windows(batch.column("text"), size)
         words, n = windows.words, len(windows.row)
-        repeated = windows.full & listed(batch.column("found"), windows.row, windows.hashes())
+        repeated = windows.full & listed(batch.column("_repeated_keys"), windows.row, windows.hashes())
         change = np.zeros(n + size + 1, np.int64)
         change[:n] += repeated
         change[size:size + n] -= repeated
@@ -157,8 +157,8 @@ def _cut(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
                                   for x, y in zip(runs[:-1], runs[1:]) if not gone[x]).decode()
         yield pa.RecordBatch.from_arrays(
             [pa.array(texts, pa.string()), pa.array(np.diff(words.first)), pa.array(removed), *[
-                batch.column(c) for c in batch.schema.names if c not in ("text", "found")]],
-            ["text", "n_words", "n_removed", *[c for c in batch.schema.names if c not in ("text", "found")]])
+                batch.column(c) for c in batch.schema.names if c not in ("text", "_repeated_keys")]],
+            ["text", "n_words", "n_removed", *[c for c in batch.schema.names if c not in ("text", "_repeated_keys")]])
 
 
 def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
@@ -177,7 +177,8 @@ def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     parts = part_count(texts)
     shared = meet(texts.mapInArrow(partial(_symbols, size=size, parts=parts), PACKED), parts, only_later=False).select("doc_id", "found")
     repeated = meet(texts.join(shared, "doc_id", "left").mapInArrow(
-        partial(_candidates, size=size, parts=parts), PACKED), parts, only_later=True).select("doc_id", "found")
+        partial(_candidates, size=size, parts=parts), PACKED), parts, only_later=True).select(
+        "doc_id", F.col("found").alias("_repeated_keys"))
     rest = [f for f in docs.schema.fields if f.name != "text"]
     schema = "text string, n_words long, n_removed long, " + ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in rest)

@@ -57,7 +57,7 @@ def test_repeated_passages_are_cut(docs):
         w = words(text)
         gone = {x for k in range(len(w) - 12 if i is not None else 0) if first[tuple(w[k:k + 13])] < i for x in range(k, k + 13)}
         expected[i] = (len(w), len(gone), [x for k, x in enumerate(w) if k not in gone], text if not gone else ...)
-    rows = repeats.without_repeats(docs).collect()
+    rows = repeats.without_repeats(docs.withColumn("found", docs.lang)).collect()
     assert len(rows) == len(documents())
     for r in rows:
         n, gone, left, untouched = expected[r.doc_id]
