@@ -122,7 +122,8 @@ def code_number(code: str | Column = "client_code") -> Column:
 
 def format_code(n: str | Column) -> Column:
     """``C`` followed by the number with at least three digits (7 -> C007, 1000 -> C1000)."""
-    return F.format_string("C%03d", col(n).cast("long"))
+    digits = col(n).cast("string")
+    return F.concat(F.lit("C"), F.lpad(digits, F.greatest(F.lit(3), F.length(digits)), F.lit("0")))
 
 
 def sha256_hex(c: str | Column) -> Column:

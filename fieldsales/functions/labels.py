@@ -19,6 +19,10 @@ CURRENCY = "ج.م"
 YES, NO = "نعم", "لا"
 # Shown for an invoice whose product is missing or empty ("not specified").
 UNSPECIFIED_PRODUCT = "غير محدد"
+# Shown for an invoice without notes ("none").
+NO_NOTES = "لا توجد"
+# Parts of an invoice's title: "invoice number", "client" and "date".
+TITLE_NUMBER, TITLE_CLIENT, TITLE_DATE = "فاتورة رقم ", " - العميل: ", " - التاريخ: "
 
 # Published sheet headers, in sheet column order: invoice number, date, client,
 # product, quantity, total, rep, upload date.
@@ -46,7 +50,14 @@ def format_money(amount: str | Column, grouped: bool = True) -> Column:
 
 def account_label(username: str | Column = "username", user_id: str | Column = "user_id") -> Column:
     """``name (ID: n)``, as account pickers show it."""
-    return F.format_string("%s (ID: %d)", col(username), col(user_id))
+    return F.concat(col(username), F.lit(" (ID: "), col(user_id).cast("string"), F.lit(")"))
+
+
+def invoice_title(invoice_id: str | Column, client: str | Column, created_at: str | Column) -> Column:
+    """Number, client and day of an invoice in one line; an unknown day is left out."""
+    day = F.coalesce(F.to_date(col(created_at)).cast("string"), F.lit(""))
+    return F.concat(F.lit(TITLE_NUMBER), col(invoice_id).cast("string"), F.lit(TITLE_CLIENT), col(client),
+                    F.lit(TITLE_DATE), day)
 
 
 def active_label(flag: str | Column = "is_active") -> Column:

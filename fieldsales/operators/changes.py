@@ -56,7 +56,7 @@ def add_shops(shop_requests: DataFrame, shops: DataFrame) -> Change:
     reqs = reqs.withColumn("reject_reason", first_failure(
         (blank("name") | blank("address") | F.col("rep_id").isNull(), "missing_field")))
     base_id = shops.agg(F.coalesce(F.max("client_id"), F.lit(0))).scalar()
-    base_code = shops.agg(F.coalesce(F.max(code_number("client_code")), F.lit(0)).cast("long")).scalar()
+    base_code = shops.agg(F.coalesce(F.max(code_number("client_code")), F.lit(0))).scalar()
     accepted = dense_ids(reqs.where(F.col("reject_reason").isNull()), [F.col("seq").asc()], 0, "_k")
     accepted = accepted.withColumns({
         "client_id": (base_id + F.col("_k")).cast("long"),
@@ -214,12 +214,18 @@ def transfer_chains(rep_transfers: DataFrame, shops: DataFrame) -> DataFrame:
 VALID_ROLES = ("Admin", "Rep")
 
 
+def last_account_id(accounts: DataFrame, id_marks: DataFrame) -> DataFrame:
+    """One row: the greatest account id issued so far, deleted accounts included (0 when none)."""
+    ids = accounts.select("user_id").union(id_marks.select("last_user_id"))
+    return ids.agg(F.coalesce(F.max("user_id"), F.lit(0)).cast("long").alias("last_user_id"))
+
+
 def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=None) -> Change:
     """Create accounts: policy, role and unique-username checks, digests, fresh ids.
 
     New ids continue after the greatest current user_id, or after ``id_floor``
-    (the greatest id ever issued, kept beside the table) when that is larger,
-    so ids of deleted accounts are never reused.
+    (the greatest id ever issued, see :func:`last_account_id`) when that is
+    larger, so ids of deleted accounts are never reused.
     """
     reqs = account_requests.where(F.col("action") == "create")
     reqs = reqs.withColumn("_pre", first_failure(

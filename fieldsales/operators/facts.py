@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsales.functions.columns import is_live
+from fieldsales.functions import labels
+from fieldsales.functions.columns import is_live, on_days
 from fieldsales.operators.ordering import with_row_number
 
 
@@ -78,7 +79,6 @@ def period_report(invoices: DataFrame, shops: DataFrame, accounts: DataFrame,
     (no role or active filter).  The day filter is applied to the invoice scan
     before any join.
     """
-    from fieldsales.functions.columns import on_days
     inv = invoices.where(on_days("created_at", start_date, end_date))
     rows = joined_live(inv, shops, accounts)
     if rep_id is not None:
@@ -90,6 +90,36 @@ def period_report(invoices: DataFrame, shops: DataFrame, accounts: DataFrame,
     return ranked.withColumn("row_rank", F.col("row_rank").cast("int"))
 
 
+def preset_reports(invoices: DataFrame, shops: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
+    """The daily, weekly and monthly reports of every rep and of all reps together.
+
+    One row per sheet and invoice: the report columns and ``sheet_name``.  The
+    invoices of the longest period are read and joined once; each then goes to
+    the sheets that it belongs to.  Reps of one name share a sheet, and a rep
+    named ``all`` shares that of all reps; an invoice enters a sheet once.
+    """
+    periods = [labels.period_bounds(p, as_of) for p in labels.PERIOD_PRESETS]
+    inv = invoices.where(on_days("created_at", min(start for start, _ in periods), max(end for _, end in periods)))
+    roles = accounts.select(F.col("user_id").alias("rep_id"), "role")
+    rows = joined_live(inv, shops, accounts).join(roles, "rep_id")
+    named = F.array_distinct(F.array_compact(F.array(
+        F.lit("all"), F.when(F.col("role") == "Rep", F.col("rep_name")))))
+    spans = F.array_compact(F.array(*[
+        F.when(on_days("created_at", start, end), F.lit(f"_{start}_to_{end}")) for start, end in periods]))
+    return (rows.withColumn("_span", F.explode(spans)).withColumn("_name", F.explode(named))
+            .select(F.concat(F.lit("report_"), "_name", "_span").alias("sheet_name"), *REPORT_COLUMNS))
+
+
+def printed_invoices(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Live joined invoices as the screens show them: title, money text, labels and stand-ins."""
+    return joined_live(invoices, shops, accounts).select(
+        "invoice_id", labels.account_label("rep_name", "rep_id").alias("rep_label"),
+        labels.invoice_title("invoice_id", "client_name", "created_at").alias("title"),
+        labels.or_default_text("product_name", labels.UNSPECIFIED_PRODUCT).alias("product_text"), "quantity",
+        labels.format_money("amount").alias("amount_text"),
+        labels.or_default_text("notes", labels.NO_NOTES).alias("notes_text"))
+
+
 def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame) -> DataFrame:
     """Row-level view: (viewer, invoice) pairs an active account may see.
 

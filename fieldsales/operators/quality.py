@@ -24,7 +24,10 @@ def orphan_rows(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> D
 
 
 def malformed_client_codes(shops: DataFrame) -> DataFrame:
-    """Codes that are not ``C`` + digits, and well-formed codes sharing a number."""
+    """Codes that are not ``C`` + digits, and well-formed codes sharing a number.
+
+    ``number`` is NULL for a shared number too long for a BIGINT.
+    """
     s = shops.select("client_id", "client_code",
                      F.col("client_code").rlike(CLIENT_CODE_PATTERN).alias("_ok"),
                      code_number("client_code").alias("_num"))
@@ -34,7 +37,7 @@ def malformed_client_codes(shops: DataFrame) -> DataFrame:
     shared = s.where("_ok").groupBy("_num").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     dup = s.where("_ok").join(shared, "_num", "left_semi").select(
         "client_id", "client_code", F.lit("duplicate_number").alias("problem"),
-        F.col("_num").cast("long").alias("number"))
+        F.col("_num").try_cast("long").alias("number"))
     return bad.unionByName(dup)
 
 

@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.operators import changes, directory, facts, performance, quality, sketches, trends
+from fieldsales.functions.labels import period_bounds, with_sheet_headers
+from fieldsales.operators import (changes, directory, duplicates, facts, ownership, performance, quality,
+                                  sketches, suggestions, trends)
 from fieldsales.session import scratch_path
 from fieldsales.sources import loaders, reports
 from fieldsales.sources.tables import Tables, table_path
@@ -23,6 +25,7 @@ PERIOD_START = dt.date(2024, 3, 1)
 PERIOD_END = dt.date(2024, 3, 31)
 AS_OF = dt.date(2024, 6, 30)
 DORMANT_DAYS = 60
+NIGHT = dt.datetime(2026, 6, 30, 18)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -180,6 +183,20 @@ def shop_cohorts(spark, root) -> DataFrame:
     return trends.shop_cohorts(t.invoices, t.shops)
 
 
+def shop_product_suggestions(spark, root, k: int = 3, min_shops: int = 5) -> DataFrame:
+    t = _t(spark, root)
+    return suggestions.shop_product_suggestions(t.invoices, t.shops, k, min_shops)
+
+
+def sales_by_owner_at_sale(spark, root, out_root: str | None = None) -> DataFrame:
+    """Monthly sales per owner at the time of sale; with ``out_root`` also writes the ownership history."""
+    t = _t(spark, root)
+    history = ownership.ownership_history(t.shops, t.rep_transfers, t.shop_requests)
+    if out_root:
+        _write(history, table_path(out_root, "ownership_history"))
+    return ownership.sales_by_owner_at_sale(t.invoices, history)
+
+
 def shop_churn_risk(spark, root, as_of=AS_OF) -> DataFrame:
     t = _t(spark, root)
     return trends.shop_churn_risk(t.invoices, t.shops, as_of)
@@ -192,6 +209,11 @@ def invoice_facts(spark, root) -> DataFrame:
     return facts.invoice_facts(t.invoices, t.shops, t.accounts)
 
 
+def printed_invoices(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return facts.printed_invoices(t.invoices, t.shops, t.accounts)
+
+
 def invoice_ledger(spark, root) -> DataFrame:
     t = _t(spark, root)
     return facts.invoice_ledger(t.invoices, t.shops, t.accounts)
@@ -271,8 +293,30 @@ def publish_report_append(spark, root, start_date=PERIOD_START, end_date=PERIOD_
     return reports.publish_append(old, rep)
 
 
-def read_published_report(spark, root, sheet_name: str = reports.CUMULATIVE_SHEET) -> DataFrame:
-    return reports.read_sheet(_t(spark, root).report_sheet, sheet_name)
+def nightly_reports(spark, root, as_of=NIGHT.date(), now: dt.datetime | str = NIGHT,
+                    store_path: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly reports of every rep and of all reps, stamped ``now``.
+
+    With ``store_path`` each published sheet is replaced whole in that store;
+    a sheet whose report is empty keeps its old rows, as do all other sheets.
+    """
+    t = _t(spark, root)
+    start, end = period_bounds("monthly", as_of)
+    rows = facts.preset_reports(t.invoices_between(start, end), t.shops, t.accounts, as_of)
+    stamp = reports.stamp_text(now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(now))
+    sheets = rows.select("sheet_name", "invoice_id", "created_at", "client_name", "product_name", "quantity",
+                         "amount", "rep_name", F.lit(stamp).alias("uploaded_at"))
+    if store_path:
+        reports.write_sheets(sheets, store_path)
+    return sheets
+
+
+def read_published_report(spark, root, sheet_name: str = reports.CUMULATIVE_SHEET,
+                          store_path: str | None = None, arabic_headers: bool = False) -> DataFrame:
+    """One published sheet, of the store at ``store_path`` if given, under Arabic headers on request."""
+    store = reports.read_store(spark, store_path) if store_path else _t(spark, root).report_sheet
+    sheet = reports.read_sheet(store, sheet_name)
+    return with_sheet_headers(sheet) if arabic_headers else sheet
 
 
 # ------------------------------------------------------------ directory and logins
@@ -348,6 +392,10 @@ def malformed_client_codes(spark, root) -> DataFrame:
     return quality.malformed_client_codes(_t(spark, root).shops)
 
 
+def duplicate_shops(spark, root) -> DataFrame:
+    return duplicates.duplicate_shops(_t(spark, root).shops)
+
+
 def duplicate_submissions(spark, root) -> DataFrame:
     return quality.duplicate_submissions(_t(spark, root).invoices)
 
@@ -413,15 +461,29 @@ def offboard_reps(spark, root, out_root: str | None = None) -> DataFrame:
     ob = changes.offboard_reps(t.rep_transfers, t.shops, t.accounts)
     if out_root:
         _write(ob.shops, table_path(out_root, "shops"))
-        _write(ob.accounts, table_path(out_root, "accounts"))
+        _write_accounts(ob.accounts, t, out_root)
     return ob.outcomes
 
 
+def _write_accounts(accounts: DataFrame, before: Tables, out_root: str) -> None:
+    """Write the accounts, and beside them the id marks with one more: the greatest id issued so far.
+
+    The mark also covers accounts that this run deletes, so their ids never return.
+    """
+    _write(accounts, table_path(out_root, "accounts"))
+    issued = changes.last_account_id(before.accounts.select("user_id").union(accounts.select("user_id")),
+                                     before.account_id_marks)
+    mark = issued.select("last_user_id", F.localtimestamp().alias("saved_at"))
+    _write(before.account_id_marks.unionByName(mark), table_path(out_root, "account_id_marks"))
+
+
 def create_accounts(spark, root, out_root: str | None = None) -> DataFrame:
+    """Outcomes; with ``out_root`` writes the accounts and the greatest id issued."""
     t = _t(spark, root)
-    ch = changes.create_accounts(t.account_requests, t.accounts)
+    floor = changes.last_account_id(t.accounts, t.account_id_marks).scalar()
+    ch = changes.create_accounts(t.account_requests, t.accounts, id_floor=floor)
     if out_root:
-        _write(ch.table, table_path(out_root, "accounts"))
+        _write_accounts(ch.table, t, out_root)
     return ch.outcomes
 
 
@@ -446,7 +508,7 @@ def delete_accounts(spark, root, out_root: str | None = None) -> DataFrame:
     t = _t(spark, root)
     ch = changes.delete_accounts(t.account_requests, t.accounts, t.shops)
     if out_root:
-        _write(ch.table, table_path(out_root, "accounts"))
+        _write_accounts(ch.table, t, out_root)
     return ch.outcomes
 
 

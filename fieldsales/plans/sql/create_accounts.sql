@@ -19,5 +19,6 @@ d AS (
   FROM p),
 k AS (SELECT seq, row_number() OVER (ORDER BY seq) AS k FROM d WHERE reject_reason IS NULL)
 SELECT d.seq, d.reject_reason IS NULL AS ok, d.reject_reason,
-       CAST((SELECT coalesce(max(user_id), 0) FROM accounts) + k.k AS BIGINT) AS user_id
+       CAST(greatest((SELECT coalesce(max(user_id), 0) FROM accounts),
+                     (SELECT coalesce(max(last_user_id), 0) FROM account_id_marks)) + k.k AS BIGINT) AS user_id
 FROM d LEFT JOIN k ON k.seq = d.seq

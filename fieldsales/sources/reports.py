@@ -146,5 +146,18 @@ def write_sheet(rows: DataFrame, store_path: str, sheet_name: str, mode: str) ->
     return True
 
 
+def write_sheets(rows: DataFrame, store_path: str) -> bool:
+    """Replace every sheet named in ``rows`` whole; all other sheets stay as they are.
+
+    False, with nothing written, when there are no rows.
+    """
+    if rows.isEmpty():
+        return False
+    out = conform(rows.withColumn("created_at", sheet_time_text("created_at")), schemas.REPORT_SHEET)
+    (out.repartitionByRange("sheet_name", "invoice_id").write.partitionBy("sheet_name")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(store_path))
+    return True
+
+
 def read_store(spark, store_path: str) -> DataFrame:
     return conform(spark.read.parquet(store_path), schemas.REPORT_SHEET)

@@ -14,6 +14,9 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 ACCOUNTS = _schema(("user_id", L), ("username", S), ("password_hash", S), ("role", S),
                    ("is_active", B))
 
+# The greatest account id issued up to each save, deleted accounts included.
+ACCOUNT_ID_MARKS = _schema(("last_user_id", L), ("saved_at", TS))
+
 SHOPS = _schema(("client_id", L), ("name", S), ("phone", S), ("address", S), ("rep_id", L),
                 ("client_code", S), ("location", S))
 
@@ -51,6 +54,7 @@ LOGIN_ATTEMPTS = _schema(("attempt_id", L), ("username", S), ("password_hash", S
 
 TABLES: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
+    "account_id_marks": ACCOUNT_ID_MARKS,
     "shops": SHOPS,
     "invoices": INVOICES,
     "invoices_legacy": INVOICES_LEGACY,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("accounts", "shops", "invoices", "invoices_legacy", "report_sheet", "invoice_requests",
+TABLES = ("accounts", "account_id_marks", "shops", "invoices", "invoices_legacy", "report_sheet", "invoice_requests",
           "shop_requests", "account_requests", "rep_transfers", "invoice_deletes", "login_attempts")
 
 
