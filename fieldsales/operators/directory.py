@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import code_number, format_code
 from fieldsales.operators.facts import live_invoices
+from fieldsales.session import checkpoint_root
 
 SHOP_COLUMNS = ["client_id", "name", "phone", "address", "client_code", "location"]
 
@@ -146,26 +147,24 @@ def rep_home(accounts: DataFrame, shops: DataFrame, invoices: DataFrame) -> Data
     """Each active rep's shops with their latest live invoice and the rep's totals.
 
     One aggregate of live invoices per shop yields both the latest invoice and
-    the shop's totals; the rep's totals are a window sum over its shop rows
-    (one row per shop, never per invoice), so invoices are read and shuffled
-    once.
+    the shop's totals; it is computed once.  The few totals per rep are joined
+    back, so the shops of a rep need not meet in one task.
     """
     reps = accounts.where((F.col("role") == "Rep") & (F.col("is_active") == F.lit(True))) \
         .select(F.col("user_id").alias("rep_id"))
     per_shop = live_invoices(invoices).groupBy("client_id").agg(
         _latest_struct(), F.sum("amount").alias("_s"), F.sum("quantity").alias("_q"),
         F.count(F.lit(1)).alias("_n"))
-    rows = _shop_view(shops).join(per_shop, "client_id", "left")
-    of_rep = Window.partitionBy("rep_id")
-    rows = rows.select(
+    checkpoint_root(invoices.sparkSession)
+    rows = _shop_view(shops).join(reps, "rep_id", "left_semi").join(per_shop, "client_id", "left") \
+        .checkpoint(eager=True)
+    totals = rows.groupBy("rep_id").agg(F.sum("_s").alias("s"), F.sum("_q").alias("q"), F.sum("_n").alias("n"))
+    return rows.join(totals, "rep_id").select(
         "rep_id", "client_id", "client_code", "name", "location",
         F.col("b.invoice_id").alias("last_invoice_id"), F.col("b.created_at").alias("last_created_at"),
-        F.coalesce(F.sum("_s").over(of_rep), F.lit(0.0)).cast("double").alias("rep_sales"),
-        F.coalesce(F.sum("_q").over(of_rep), F.lit(0)).cast("long").alias("rep_qty"),
-        F.coalesce(F.sum("_n").over(of_rep), F.lit(0)).cast("long").alias("rep_invoices"))
-    return rows.join(reps, "rep_id", "left_semi").select(
-        "rep_id", "client_id", "client_code", "name", "location", "last_invoice_id", "last_created_at",
-        "rep_sales", "rep_qty", "rep_invoices")
+        F.coalesce("s", F.lit(0.0)).cast("double").alias("rep_sales"),
+        F.coalesce("q", F.lit(0)).cast("long").alias("rep_qty"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("rep_invoices"))
 
 
 def max_code_number(shops: DataFrame) -> DataFrame:

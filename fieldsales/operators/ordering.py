@@ -56,9 +56,11 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_rank",
     numbered = (tagged.join(F.broadcast(offsets), _PART)
                 .withColumn("_g", F.col("_offset") + F.col(_LOCAL) + F.lit(1)))
     if partition_by:
-        first = numbered.groupBy(*partition_by).agg(F.min("_g").alias("_first"))
-        numbered = (numbered.join(first, [numbered[c].eqNullSafe(first[c]) for c in partition_by])
-                    .drop(*[first[c] for c in partition_by])
+        # One row per slice and group, joined on both: a group of many slices is joined by many tasks.
+        first = numbered.groupBy(_PART, *partition_by).agg(F.min("_g").alias("_first")).withColumn(
+            "_first", F.min("_first").over(Window.partitionBy(*partition_by)))
+        numbered = (numbered.join(first, [numbered[c].eqNullSafe(first[c]) for c in (_PART, *partition_by)])
+                    .drop(*[first[c] for c in (_PART, *partition_by)])
                     .withColumn("_g", F.col("_g") - F.col("_first") + F.lit(1)))
     return numbered.withColumn(name, F.col("_g")).drop(_PART, _MID, _LOCAL, "_offset", "_g", "_first")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import month_key, on_days
 from fieldsales.operators.facts import live_invoices
+from fieldsales.session import checkpoint_root
 
 
 def _totals(amount: str = "amount", qty: str = "quantity") -> list[Column]:
@@ -282,12 +283,17 @@ def admin_dashboard(invoices: DataFrame, shops: DataFrame, accounts: DataFrame,
         F.when(gid == 3, F.col("rep_name")).when(gid == 5, F.col("month")).otherwise(F.col("product"))
         .alias("label"),
         F.when(gid == 6, F.col("q").cast("double")).otherwise(F.col("s")).alias("value"))
-    # Months rank by label; the other figures by value, then label.  The window
-    # runs over the aggregated labels of each figure, never over invoices.
+    # Product labels may be many, so their best are taken by a distributed top-k
+    # before the ranking; reps and months are few.
+    checkpoint_root(invoices.sparkSession)
+    stacked = stacked.checkpoint(eager=True)
+    products = F.col("figure") == "top_products"
+    best = stacked.where(products).orderBy(F.col("value").desc(), F.col("label").asc()).limit(k)
+    stacked = stacked.where(~products).unionByName(best)
+    # Months rank by label; the other figures by value, then label.
     by_value = F.when(F.col("figure") != "by_month", -F.col("value"))
     w = Window.partitionBy("figure").orderBy(by_value.asc_nulls_first(), F.col("label").asc())
-    ranked = stacked.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked.where((F.col("figure") != "top_products") | (F.col("position") <= k))
+    return stacked.withColumn("position", F.row_number().over(w).cast("int"))
 
 
 def rep_product_mix(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -57,8 +57,10 @@ def duplicate_submissions(invoices: DataFrame, window_seconds: int = DUPLICATE_W
     lookup finds the match.
     """
     width = window_seconds * 1_000_000
+    # Digests stand for the texts, so long notes are not shuffled.
     live = live_invoices(invoices).where(F.col("created_at").isNotNull()).select(
-        "invoice_id", "created_at", *_CONTENT)
+        "invoice_id", "created_at", "client_id", "quantity", "amount",
+        F.sha2("product_name", 256).alias("product_name"), F.sha2("notes", 256).alias("notes"))
     t = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "created_at")
     live = live.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
     # Each row once in its own bucket (as a target) and once in the next (as a
@@ -105,6 +107,8 @@ def late_invoices(invoices: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFra
 
 
 MEDIAN_ACCURACY = 100_000
+# A hot group's rows are spread over this many join keys.
+SALTS = 16
 
 
 def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
@@ -116,12 +120,22 @@ def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
     sketch first brackets the middle ranks of each group (one pass); one more
     pass counts the values below the bracket and each distinct value inside it
     (a few per group), which locates the two middle values.  The per-group
-    results are small and checkpointed.  A group whose bracket misses the
-    middle ranks, which the sketch's error bound rules out, falls back to
-    Spark's ``median`` for that group only.
+    results are small and checkpointed.  Groups whose bracket misses the middle
+    ranks are counted again with a wider one; the widest holds every value.
     """
     checkpoint_root(df.sparkSession)
-    margin = 3.0 / accuracy
+    margin, found = 3.0 / accuracy, None
+    while True:
+        medians, missed = _bracketed_median(df, key, value, name, accuracy, margin)
+        found = medians if found is None else found.unionByName(medians)
+        if missed.isEmpty():
+            return found
+        df, margin = df.join(missed, key, "left_semi"), margin * 10
+
+
+def _bracketed_median(df: DataFrame, key: str, value: str, name: str, accuracy: int,
+                      margin: float) -> tuple[DataFrame, DataFrame]:
+    """Medians of the groups whose middle ranks lie within ``margin`` of the sketch's, and the other keys."""
     stats = df.groupBy(key).agg(
         F.count(F.col(value)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
@@ -131,7 +145,9 @@ def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
                          F.ceil((F.col("_n") + 1) / 2).alias("_r2")).checkpoint(eager=True)
     v = F.col(value)
     place = F.when(v < F.col("_lo"), F.lit(-1)).when(v > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
-    counts = (df.select(key, value).where(v.isNotNull()).join(stats.select(key, "_lo", "_hi"), key)
+    salted = stats.select(key, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    counts = (df.select(key, value, F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int").alias("_salt"))
+              .where(v.isNotNull()).join(salted, [key, "_salt"])
               .groupBy(key, place.alias("_place"), F.when(place == 0, v).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c"))
               .where(F.col("_place") <= 0)).checkpoint(eager=True)
@@ -151,10 +167,7 @@ def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
     found = picked.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).select(
         key, ((F.col("_v1") + F.col("_v2")) / 2).alias(name))
     missed = stats.where(F.col("_n") > 0).join(found, key, "left_anti").select(key)
-    if missed.isEmpty():
-        return found
-    fallback = df.join(missed, key, "left_semi").groupBy(key).agg(F.median(value).alias(name))
-    return found.unionByName(fallback)
+    return found, missed
 
 
 def price_outliers(invoices: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:

@@ -24,19 +24,21 @@ QUANTILE_ACCURACY = 10_000
 def buyer_sketches(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
     """One HLL sketch of buying shops per (rep, month), as binary ``sketch``.
 
-    Live invoices are first reduced to distinct (shop, month) pairs, so the
-    join to shops and reps sees at most one row per shop and month.  The
-    sketches are mergeable: distinct buyers over a quarter, a year or several
-    reps come from ``hll_union_agg`` over the stored monthly sketches, without
-    reading invoices again (see :func:`merged_buyers`).
+    The sketches are mergeable: distinct buyers over a quarter, a year or
+    several reps come from ``hll_union_agg`` over the stored monthly sketches,
+    without reading invoices again (see :func:`merged_buyers`).
     """
+    return _monthly_buyers(invoices, shops, accounts).groupBy("user_id", "month").agg(
+        F.hll_sketch_agg("client_id", HLL_LG_K).alias("sketch"))
+
+
+def _monthly_buyers(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each (rep, month, shop) with a live invoice, once; reduced to shop and month before the joins."""
     pairs = (live_invoices(invoices).where(F.col("created_at").isNotNull())
              .select("client_id", month_key("created_at").alias("month")).distinct())
     sr = shops.select("client_id", "rep_id").join(
         accounts.select(F.col("user_id").alias("rep_id")), "rep_id")
-    j = pairs.join(sr, "client_id")
-    return j.groupBy(F.col("rep_id").alias("user_id"), "month").agg(
-        F.hll_sketch_agg("client_id", HLL_LG_K).alias("sketch"))
+    return pairs.join(sr, "client_id").select(F.col("rep_id").alias("user_id"), "month", "client_id")
 
 
 def merged_buyers(sketches: DataFrame, keys: list) -> DataFrame:
@@ -46,9 +48,13 @@ def merged_buyers(sketches: DataFrame, keys: list) -> DataFrame:
 
 
 def approx_distinct_buyers(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Estimated distinct buying shops per (rep, month) from HLL sketches."""
-    return buyer_sketches(invoices, shops, accounts).select(
-        "user_id", "month", F.hll_sketch_estimate("sketch").cast("double").alias("buyers"))
+    """Distinct buying shops per (rep, month).
+
+    Each shop has one row per month by then, so counting is exact and cheaper
+    than a sketch; sketches serve to merge periods.
+    """
+    return _monthly_buyers(invoices, shops, accounts).groupBy("user_id", "month").agg(
+        F.count(F.lit(1)).cast("double").alias("buyers"))
 
 
 def approx_amount_quantiles(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:

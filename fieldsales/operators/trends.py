@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldsales.functions.columns import col
 from fieldsales.operators.facts import live_invoices
 from fieldsales.session import checkpoint_root
 from fieldsales.operators.performance import _rep_month_sales
 
 
-def _month_index(month: str = "month") -> Column:
-    d = F.to_date(F.concat(F.col(month), F.lit("-01")))
+def _month_index(month: str | Column = "month") -> Column:
+    d = F.to_date(F.concat(col(month), F.lit("-01")))
     return (F.year(d) * 12 + F.month(d) - 1).cast("long")
 
 
@@ -66,14 +67,23 @@ FORECAST_MONTHS = 3
 
 
 def monthly_sales_forecast(invoices: DataFrame, shops: DataFrame, accounts: DataFrame,
-                           horizon: int = FORECAST_MONTHS) -> DataFrame:
-    """Next ``horizon`` months of sales per rep from its linear trend.
+                           as_of=None, horizon: int = FORECAST_MONTHS) -> DataFrame:
+    """Sales per rep in the ``horizon`` months after the month of ``as_of``, from its linear trend.
 
-    Reps with two or more months extend their least-squares line (never below
-    zero); a rep with a single month repeats it.  ``step`` is 1 for the month
-    after the rep's last month with sales.
+    All reps get the same months; without ``as_of`` they follow the last month
+    in which any rep sold.  Reps whose series has two or more months extend
+    their least-squares line (never below zero), where months without sales up
+    to ``as_of`` count as 0; a rep with a single month repeats it.
     """
-    fit = _fit(_rep_series(invoices, shops, accounts))
+    checkpoint_root(invoices.sparkSession)
+    if as_of is not None:
+        invoices = invoices.where(F.col("created_at") < F.add_months(F.trunc(F.lit(str(as_of)).cast("date"), "month"), 1)
+                                  .cast("timestamp_ntz"))
+    series = _rep_series(invoices, shops, accounts).checkpoint(eager=True)
+    last = (series.agg(F.max("_m1")).scalar() if as_of is None
+            else _month_index(F.lit(str(as_of)[:7])))
+    series = series.withColumn("_m1", last).withColumn("_n", (F.col("_m1") - F.col("_m0") + 1).cast("double"))
+    fit = _fit(series)
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     x = (F.col("_m1") - F.col("_m0") + F.col("step")).cast("double")
     fitted = F.when(F.col("slope").isNotNull(),
@@ -152,10 +162,10 @@ def shop_cohorts(invoices: DataFrame, shops: DataFrame) -> DataFrame:
     Two aggregates keyed by shop (first month; per-month activity) and one by
     (cohort, month); nothing is collected per shop.
     """
-    live = (live_invoices(invoices).where(F.col("created_at").isNotNull())
-            .join(shops.select("client_id").distinct(), "client_id", "left_semi"))
-    activity = live.groupBy("client_id", F.date_format("created_at", "yyyy-MM").alias("month")).agg(
-        F.sum("amount").alias("_s"))
+    activity = (live_invoices(invoices).where(F.col("created_at").isNotNull())
+                .groupBy("client_id", F.date_format("created_at", "yyyy-MM").alias("month"))
+                .agg(F.sum("amount").alias("_s"))
+                .join(shops.select("client_id").distinct(), "client_id", "left_semi"))
     # A shop's rows are its months with sales: a short window per shop.
     j = activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("client_id")))
     g = j.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_shops"),

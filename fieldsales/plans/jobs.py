@@ -28,6 +28,11 @@ DORMANT_DAYS = 60
 NIGHT = dt.datetime(2026, 6, 30, 18)
 
 
+def _days(start_date, end_date, preset: str | None, as_of) -> tuple:
+    """The given days, or those of a report preset (daily, weekly or monthly) ending on ``as_of``."""
+    return period_bounds(preset, as_of) if preset else (start_date, end_date)
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -168,9 +173,9 @@ def sales_trend_per_rep(spark, root) -> DataFrame:
     return trends.sales_trend_per_rep(t.invoices, t.shops, t.accounts)
 
 
-def monthly_sales_forecast(spark, root) -> DataFrame:
+def monthly_sales_forecast(spark, root, as_of=None) -> DataFrame:
     t = _t(spark, root)
-    return trends.monthly_sales_forecast(t.invoices, t.shops, t.accounts)
+    return trends.monthly_sales_forecast(t.invoices, t.shops, t.accounts, as_of)
 
 
 def shop_reorder_interval(spark, root) -> DataFrame:
@@ -229,26 +234,31 @@ def visible_invoices(spark, root) -> DataFrame:
     return facts.visible_invoices(t.accounts, t.shops, t.invoices)
 
 
-def period_report(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None) -> DataFrame:
+def period_report(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None,
+                  preset: str | None = None, as_of=AS_OF) -> DataFrame:
     t = _t(spark, root)
+    start_date, end_date = _days(start_date, end_date, preset, as_of)
     return facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts,
                                start_date, end_date, rep_id)
 
 
 def export_report_csv(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, preset: str | None = None, as_of=AS_OF) -> DataFrame:
     """Write the period report as CSV; returns the rows written (empty when none)."""
     t = _t(spark, root)
-    rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, rep_id)
+    start_date, end_date = _days(start_date, end_date, preset, as_of)
+    rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, rep_id,
+                              numbered=False)
     out_dir = out_dir or scratch_path(spark, "exports")
     written = reports.export_csv(rep, out_dir, reports.report_name(start_date, end_date, rep_id))
     return written if written is not None else rep.select(*facts.REPORT_COLUMNS)
 
 
 def export_report_parquet(spark, root, start_date=PERIOD_START, end_date=PERIOD_END,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, preset: str | None = None, as_of=AS_OF) -> DataFrame:
     """Write every rep's extract (one folder per rep name); returns the rows written."""
     t = _t(spark, root)
+    start_date, end_date = _days(start_date, end_date, preset, as_of)
     rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, None,
                               numbered=False)
     out_dir = out_dir or scratch_path(spark, "extracts")
@@ -263,13 +273,14 @@ def _default_stamp(end_date) -> dt.datetime:
 
 def publish_report_replace(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None,
                            sheet_name: str | None = None, now: dt.datetime | None = None,
-                           store_path: str | None = None) -> DataFrame:
+                           store_path: str | None = None, preset: str | None = None, as_of=AS_OF) -> DataFrame:
     """The sheet's new content; written to ``store_path`` when given.
 
     ``now`` defaults to midnight after the period, the time a nightly publish
     run stamps.
     """
     t = _t(spark, root)
+    start_date, end_date = _days(start_date, end_date, preset, as_of)
     rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, rep_id,
                               numbered=False)
     rows = reports.publish_replace(rep, sheet_name or reports.report_name(start_date, end_date, rep_id),
@@ -281,16 +292,23 @@ def publish_report_replace(spark, root, start_date=PERIOD_START, end_date=PERIOD
 
 
 def publish_report_append(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None,
-                          store_path: str | None = None) -> DataFrame:
-    """The cumulative sheet after appending the period report; appended when a store is given."""
+                          store_path: str | None = None, preset: str | None = None, as_of=AS_OF) -> DataFrame:
+    """The cumulative sheet after appending the period report.
+
+    With ``store_path`` the report is appended to the sheet in that store, and
+    the store's content is returned; an empty report raises ``EmptyReport`` and
+    writes nothing.
+    """
     t = _t(spark, root)
+    start_date, end_date = _days(start_date, end_date, preset, as_of)
     rep = facts.period_report(t.invoices_between(start_date, end_date), t.shops, t.accounts, start_date, end_date, rep_id,
                               numbered=False)
-    old = reports.read_sheet(t.report_sheet, reports.CUMULATIVE_SHEET)
-    if store_path:
-        reports.write_sheet(reports.sheet_rows(rep, time_as_text=True), store_path,
-                            reports.CUMULATIVE_SHEET, "append")
-    return reports.publish_append(old, rep)
+    if not store_path:
+        return reports.publish_append(reports.read_sheet(t.report_sheet, reports.CUMULATIVE_SHEET), rep)
+    new = reports.sheet_rows(rep, time_as_text=True)
+    if not reports.write_sheet(new, store_path, reports.CUMULATIVE_SHEET, "append"):
+        raise reports.EmptyReport(f"no invoices from {start_date} to {end_date}: nothing was published")
+    return reports.drop_all_null_columns(reports.read_published(spark, store_path, reports.CUMULATIVE_SHEET))
 
 
 def nightly_reports(spark, root, as_of=NIGHT.date(), now: dt.datetime | str = NIGHT,
@@ -314,8 +332,8 @@ def nightly_reports(spark, root, as_of=NIGHT.date(), now: dt.datetime | str = NI
 def read_published_report(spark, root, sheet_name: str = reports.CUMULATIVE_SHEET,
                           store_path: str | None = None, arabic_headers: bool = False) -> DataFrame:
     """One published sheet, of the store at ``store_path`` if given, under Arabic headers on request."""
-    store = reports.read_store(spark, store_path) if store_path else _t(spark, root).report_sheet
-    sheet = reports.read_sheet(store, sheet_name)
+    sheet = (reports.read_published(spark, store_path, sheet_name) if store_path
+             else reports.read_sheet(_t(spark, root).report_sheet, sheet_name))
     return with_sheet_headers(sheet) if arabic_headers else sheet
 
 

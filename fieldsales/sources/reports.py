@@ -8,7 +8,9 @@ report is empty, so an earlier report survives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import sheet_time_text
@@ -16,19 +18,21 @@ from fieldsales.operators.facts import REPORT_COLUMNS
 from fieldsales.sources import schemas
 from fieldsales.sources.tables import conform
 
-# CSV dialect: RFC 4180 quoting (quotes doubled), no trimming, microsecond times.
-CSV_OPTIONS = {
+CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Reading a report back: a quoted empty field is '' and an unquoted empty field is NULL
+# (the NUL character never occurs, so no other text reads as NULL).
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": CSV_TIME,
     "encoding": "UTF-8",
+    "multiLine": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
-# Reading back: a quoted empty field is '' and an unquoted empty field is NULL
-# (the NUL character never occurs, so no other text reads as NULL).
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
 
 SHEET_COLUMNS = [f.name for f in schemas.REPORT_SHEET.fields if f.name != "sheet_name"]
 CUMULATIVE_SHEET = "sales_sync"
@@ -39,24 +43,51 @@ def report_name(start_date, end_date, rep_id: int | None) -> str:
     return f"report_{rep}_{start_date}_to_{end_date}"
 
 
-def _sorted_report(report: DataFrame) -> DataFrame:
-    if "row_rank" in report.columns:
-        return report.orderBy("row_rank").select(*REPORT_COLUMNS)
-    return report.orderBy(F.col("created_at").desc(), F.col("invoice_id").desc()).select(*REPORT_COLUMNS)
+class EmptyReport(ValueError):
+    """A report that was to be published has no rows; nothing was written."""
+
+
+def _csv_field(name: str, kind: str) -> Column:
+    """One field as CSV text: quotes doubled, special characters and '' quoted, NULL left empty."""
+    text = F.date_format(name, CSV_TIME) if kind == "timestamp_ntz" else F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when((text == "") | text.rlike('[,"\\t\\r\\n]'), quoted).otherwise(text), F.lit(""))
 
 
 def export_csv(report: DataFrame, out_dir: str, name: str) -> DataFrame | None:
-    """Write the report as one CSV file with a header under ``out_dir/name``.
+    """Write the report, newest first, as the one CSV file ``out_dir/name.csv`` with a header.
 
-    Rows keep report order.  A period report is one reviewer's download, so
-    it is written by a single task after a distributed sort.  Returns the rows
-    written, or None (and writes nothing) when the report is empty.
+    One file is one reviewer's download, so one task sorts and writes it.  It
+    is written beside its place and then takes the place of an older file in
+    one step.  Returns the rows written, or None (and writes nothing, keeping
+    an older file) when the report is empty.
     """
-    rows = _sorted_report(report)
+    newest_first = [F.col("created_at").desc(), F.col("invoice_id").desc()]
+    rows = report.select(*REPORT_COLUMNS)
     if rows.isEmpty():
         return None
-    rows.coalesce(1).write.options(**CSV_OPTIONS).mode("overwrite").csv(f"{out_dir.rstrip('/')}/{name}")
-    return rows
+    line = F.concat_ws(",", *[_csv_field(c, kind) for c, kind in rows.dtypes])
+    header = F.lit(",".join(REPORT_COLUMNS) + "\n")
+    # Row ids count from 0 in the single partition, so the header leads the first line.
+    lines = rows.repartition(1).sortWithinPartitions(*newest_first).select(
+        F.when(F.monotonically_increasing_id() == 0, F.concat(header, line)).otherwise(line).alias("value"))
+    staging = f"{out_dir.rstrip('/')}/.{name}-{uuid.uuid4().hex}"
+    lines.write.text(staging)
+    _publish_single_file(rows.sparkSession, staging, f"{out_dir.rstrip('/')}/{name}.csv")
+    return rows.orderBy(*newest_first)
+
+
+def _publish_single_file(spark: SparkSession, staging: str, target: str) -> None:
+    """Move the only part file of ``staging``, a folder of this run, to ``target`` and remove the folder."""
+    jvm, hadoop_conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    fs_package = jvm.org.apache.hadoop.fs
+    folder = fs_package.Path(staging)
+    fs = folder.getFileSystem(hadoop_conf)
+    part = fs.globStatus(fs_package.Path(f"{staging}/part-*"))[0].getPath()
+    overwrite = spark.sparkContext._gateway.new_array(getattr(fs_package, "Options$Rename"), 1)
+    overwrite[0] = getattr(fs_package, "Options$Rename").OVERWRITE
+    fs_package.FileContext.getFileContext(fs.getUri(), hadoop_conf).rename(part, fs_package.Path(target), overwrite)
+    fs.delete(folder, True)
 
 
 def read_csv_report(spark, path: str) -> DataFrame:
@@ -161,3 +192,8 @@ def write_sheets(rows: DataFrame, store_path: str) -> bool:
 
 def read_store(spark, store_path: str) -> DataFrame:
     return conform(spark.read.parquet(store_path), schemas.REPORT_SHEET)
+
+
+def read_published(spark, store_path: str, sheet_name: str) -> DataFrame:
+    """One sheet of the store at ``store_path``."""
+    return read_sheet(read_store(spark, store_path), sheet_name)

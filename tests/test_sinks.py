@@ -3,9 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from fieldsales.operators import facts
+from fieldsales.plans import jobs
 from fieldsales.sources import loaders, reports, schemas
 from fieldsales.sources.tables import table_path, upgrade_schema
 from small_tables import frames, rows
@@ -31,9 +34,10 @@ def _awkward_report(spark):
 def test_csv_round_trip_keeps_every_value(spark, scratch):
     rep = _awkward_report(spark)
     written = reports.export_csv(rep, scratch, "report_all_2024-03-01_to_2024-03-31")
-    path = os.path.join(scratch, "report_all_2024-03-01_to_2024-03-31")
-    parts = [p for p in os.listdir(path) if p.endswith(".csv")]
-    assert len(parts) == 1
+    path = os.path.join(scratch, "report_all_2024-03-01_to_2024-03-31.csv")
+    assert [p for p in os.listdir(scratch) if not p.endswith(".crc")] == [os.path.basename(path)]
+    assert '"  padded\tname  "' in open(path, encoding="utf-8").read()
+    reports.export_csv(rep, scratch, "report_all_2024-03-01_to_2024-03-31")   # replaces the file
     back = reports.read_csv_report(spark, path)
     assert sorted(back.collect()) == sorted(written.collect()) == sorted(rep.collect())
 
@@ -91,6 +95,27 @@ def test_publish_append_duplicates_on_rerun_and_drops_empty_columns(spark, scrat
     assert "2024-03-31 23:59:59.999999" in texts and "2024-03-24 00:00:00" in texts
 
 
+def test_append_job_reports_an_empty_period_and_returns_the_store(spark, scratch):
+    store, root = os.path.join(scratch, "store"), data_dir("sf0.001")
+    once = jobs.publish_report_append(spark, root, store_path=store).count()
+    assert once == jobs.period_report(spark, root).count() > 0
+    with pytest.raises(reports.EmptyReport):
+        jobs.publish_report_append(spark, root, "2031-01-01", "2031-01-31", store_path=store)
+    assert jobs.publish_report_append(spark, root, store_path=store).count() == 2 * once
+
+
+def test_nightly_reports_replace_their_sheets_only(spark, scratch):
+    store, root = os.path.join(scratch, "store"), data_dir("sf0.001")
+    other = spark.createDataFrame([("other", 1, "2024-01-01 00:00:00", "a", "b", 1, 1.0, "amal", None)],
+                                  schemas.REPORT_SHEET)
+    other.write.partitionBy("sheet_name").parquet(store)
+    for _ in range(2):
+        sheets = jobs.nightly_reports(spark, root, store_path=store)
+    assert reports.read_store(spark, store).count() == sheets.count() + 1
+    week = jobs.read_published_report(spark, root, "report_all_2026-06-23_to_2026-06-30", store, arabic_headers=True)
+    assert week.count() > 0 and week.columns[0] == "رقم الفاتورة"
+
+
 def test_read_missing_sheet_is_empty(spark):
     store = spark.createDataFrame([], schemas.REPORT_SHEET)
     assert reports.read_sheet(store, "nope").count() == 0
