@@ -120,9 +120,12 @@ def printed_invoices(invoices: DataFrame, shops: DataFrame, accounts: DataFrame)
         labels.or_default_text("notes", labels.NO_NOTES).alias("notes_text"))
 
 
-def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame) -> DataFrame:
+def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
+                     viewer_id: int | None = None) -> DataFrame:
     """Row-level view: (viewer, invoice) pairs an active account may see.
 
+    With ``viewer_id`` only that account's view is built.
+
     Admins see every live invoice (orphans included); reps see the live
     invoices of shops they own.  Each live invoice is read once and fans out,
     with ``explode``, to the active admins (a handful of ids from one scalar
@@ -130,6 +133,8 @@ def visible_invoices(accounts: DataFrame, shops: DataFrame, invoices: DataFrame)
     """
     live = live_invoices(invoices).select("invoice_id", "client_id")
     active = accounts.where(F.col("is_active") == F.lit(True))
+    if viewer_id is not None:
+        active = active.where(F.col("user_id") == viewer_id)
     admin_ids = active.where(F.col("role") == "Admin").agg(
         F.coalesce(F.sort_array(F.collect_set("user_id")), F.array().cast("array<bigint>"))).scalar()
     reps = active.where(F.col("role") == "Rep").select(F.col("user_id").alias("rep_id"))

@@ -191,9 +191,12 @@ def _not_yet_created(reqs: DataFrame, born: DataFrame | None) -> tuple[DataFrame
 def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
                    account_requests: DataFrame, shop_requests: DataFrame,
                    invoice_requests: DataFrame, rep_transfers: DataFrame,
-                   invoice_deletes: DataFrame) -> Replay:
+                   invoice_deletes: DataFrame, id_marks: DataFrame | None = None) -> Replay:
     """Apply every request table to the three base tables in request-time order.
 
+    New accounts are numbered after the greatest id in ``id_marks``, if that is
+    above those on file.
+
     Returns the final accounts, shops and invoices, and one outcome row per
     request (``kind``, ``seq``, ``ok``, ``reject_reason``) across all five
     request tables.
@@ -218,7 +221,8 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
     events = sorted((r.asDict() for r in control.collect()),
                     key=lambda e: (e["requested_at"], KIND_RANK[e["kind"]], e["seq"]))
     state = changes.as_table(accounts, "accounts").checkpoint(eager=True)
-    high_water = state.agg(F.max("user_id")).first()[0] or 0
+    marks = id_marks if id_marks is not None else state.select(F.col("user_id").alias("last_user_id"))
+    high_water = changes.last_account_id(state, marks).first()[0]
     moves: list[tuple] = []
     control_outcomes: list[tuple] = []
     account_outcomes: list[DataFrame] = []

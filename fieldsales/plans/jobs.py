@@ -229,9 +229,9 @@ def invoices_by_rep(spark, root) -> DataFrame:
     return facts.invoices_by_rep(t.invoices, t.shops, t.accounts)
 
 
-def visible_invoices(spark, root) -> DataFrame:
+def visible_invoices(spark, root, viewer_id: int | None = None) -> DataFrame:
     t = _t(spark, root)
-    return facts.visible_invoices(t.accounts, t.shops, t.invoices)
+    return facts.visible_invoices(t.accounts, t.shops, t.invoices, viewer_id)
 
 
 def period_report(spark, root, start_date=PERIOD_START, end_date=PERIOD_END, rep_id=None,
@@ -560,9 +560,9 @@ def apply_change_log(spark, root, out_root: str | None = None) -> DataFrame:
     from fieldsales.operators import replay
     t = _t(spark, root)
     result = replay.replay_changes(t.accounts, t.shops, t.invoices, t.account_requests, t.shop_requests,
-                                   t.invoice_requests, t.rep_transfers, t.invoice_deletes)
+                                   t.invoice_requests, t.rep_transfers, t.invoice_deletes, t.account_id_marks)
     if out_root:
-        _write(result.accounts, table_path(out_root, "accounts"))
+        _write_accounts(result.accounts, t, out_root)
         _write(result.shops, table_path(out_root, "shops"))
         _write(result.invoices, table_path(out_root, "invoices"))
         _write(result.outcomes, table_path(out_root, "request_outcomes"))

@@ -6,11 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from fieldsales.operators import changes, duplicates, ownership, suggestions
+from fieldsales.operators import changes, duplicates, facts, ownership, quality, suggestions
 from fieldsales.plans import jobs
 from fieldsales.sources import schemas
 from fieldsales.sources.tables import table_path
-from small_tables import ts
+from small_tables import frames, ts
 
 
 def shop(client_id, rep_id=1, name="n", address="a", phone=None):
@@ -71,3 +71,20 @@ def test_suggestions_need_enough_shops_and_skip_what_was_bought(spark):
         spark.createDataFrame(rows, schemas.INVOICES),
         spark.createDataFrame([shop(c) for c in range(len(baskets))], schemas.SHOPS))
     assert sorted(map(tuple, found.collect())) == [(c, 1, "b", 0.5) for c in range(5, 10)]
+
+
+def test_a_viewer_sees_only_what_the_role_allows(spark):
+    invoices, shops, accounts = frames(spark)
+    live = {i for i in range(1, 14) if i not in (9, 10)}
+    seen = {who: {r.invoice_id for r in facts.visible_invoices(accounts, shops, invoices, who).collect()}
+            for who in (1, 2, 4)}
+    assert seen == {1: live, 2: {1, 2, 3, 7, 8}, 4: set()}   # the admin, a rep, an inactive rep
+
+
+def test_repeats_within_a_minute_and_late_entries(spark):
+    rows = [invoice(1, 1, ts("2024-03-05 10:00:59")), invoice(2, 1, ts("2024-03-05 10:01:59")),
+            invoice(3, 1, ts("2024-03-05 10:03:00")), invoice(4, 2, ts("2024-03-04 10:01:58"))]
+    table = spark.createDataFrame(rows, schemas.INVOICES)
+    assert [tuple(r) for r in quality.duplicate_submissions(table).collect()] == [(2, 1, 60_000_000)]
+    assert [(r.invoice_id, r.high_water) for r in quality.late_invoices(table).collect()] == [
+        (4, ts("2024-03-05 10:03:00"))]
