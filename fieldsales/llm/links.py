@@ -1,38 +1,13 @@
-"""Connected components of a table of links."""
+"""Connected components of a table of links, with each round's links in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fieldsales.operators import components as general
 from fieldsales.llm.tables import saved
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest id reachable from each linked id: columns ``id``, ``component``.
-
-    ``links`` holds ids in columns ``a`` and ``b``; direction and repeats do not
-    matter.  Each round hangs every id below the smallest of its neighbours,
-    first over its larger neighbours and then over its smaller ones, so long
-    chains halve and all groups shrink to stars.  No group is ever gathered:
-    minima are aggregated, then joined back.
-    """
-    stars = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .distinct(), "links")
-    state = _state(stars)
-    while True:
-        both = stars.union(stars.select("b", "a")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        small = large.groupBy("a").agg(F.min("b").alias("m"))
-        joined = large.join(small, "a")
-        below = joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = saved(small.select("a", F.col("m").alias("b")).union(below).distinct(), "links")
-        before, state = state, _state(stars)
-        if state == before:
-            roots = stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
-
-
-def _state(stars: DataFrame) -> tuple:
-    return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    """The smallest id reachable from each id in ``a`` or ``b``: columns ``id``, ``component``."""
+    return general.components(links, keep=lambda df: saved(df, "links"))
