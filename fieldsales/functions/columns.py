@@ -36,11 +36,6 @@ def is_live(c: str | Column = "is_deleted") -> Column:
     return col(c) == F.lit(False)
 
 
-def live_flag(c: str | Column = "is_deleted") -> Column:
-    """Like :func:`is_live` but never NULL, for use inside conditional sums."""
-    return F.coalesce(col(c) == F.lit(False), F.lit(False))
-
-
 def wall_clock(text: str) -> Column:
     """A zone-less timestamp literal from ISO text (no session-zone shift)."""
     return F.lit(text).cast("timestamp_ntz")
