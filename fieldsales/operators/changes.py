@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import (UNLISTED_PRODUCT_LABEL, blank, code_number,
@@ -220,6 +220,19 @@ def last_account_id(accounts: DataFrame, id_marks: DataFrame) -> DataFrame:
     return ids.agg(F.coalesce(F.max("user_id"), F.lit(0)).cast("long").alias("last_user_id"))
 
 
+def new_account_reason() -> Column:
+    """Why a ``create`` request fails whatever accounts exist; null if it does not."""
+    return F.coalesce(first_failure((blank("username") | blank("password"), "missing_field")),
+                      password_policy_reason("password"),
+                      F.when(~F.col("role").isin(*VALID_ROLES) | F.col("role").isNull(), F.lit("invalid_role")))
+
+
+def new_password_reason() -> Column:
+    """Why a ``password`` request fails whatever accounts exist; null if it does not."""
+    return F.coalesce(first_failure((F.col("user_id").isNull() | blank("password"), "missing_field")),
+                      password_policy_reason("password"))
+
+
 def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=None) -> Change:
     """Create accounts: policy, role and unique-username checks, digests, fresh ids.
 
@@ -228,11 +241,7 @@ def create_accounts(account_requests: DataFrame, accounts: DataFrame, id_floor=N
     larger, so ids of deleted accounts are never reused.
     """
     reqs = account_requests.where(F.col("action") == "create")
-    reqs = reqs.withColumn("_pre", first_failure(
-        (blank("username") | blank("password"), "missing_field"))) \
-        .withColumn("_pre", F.coalesce("_pre", password_policy_reason("password"))) \
-        .withColumn("_pre", F.coalesce("_pre", F.when(~F.col("role").isin(*VALID_ROLES) |
-                                                     F.col("role").isNull(), F.lit("invalid_role"))))
+    reqs = reqs.withColumn("_pre", new_account_reason())
     taken = _ids_of(accounts, "username", "_taken")
     valid = reqs.where(F.col("_pre").isNull())
     first = valid.groupBy("username").agg(F.min("seq").alias("_first"))
@@ -261,9 +270,7 @@ def update_passwords(account_requests: DataFrame, accounts: DataFrame) -> Change
     known = _ids_of(accounts, "user_id", "_known")
     reqs = reqs.join(known, "user_id", "left")
     reqs = reqs.withColumn("reject_reason", F.coalesce(
-        first_failure((F.col("user_id").isNull() | blank("password"), "missing_field")),
-        password_policy_reason("password"),
-        first_failure((F.col("_known").isNull(), "not_found"))))
+        new_password_reason(), first_failure((F.col("_known").isNull(), "not_found"))))
     outcomes = _outcome(reqs).select("seq", "ok", "reject_reason")
     last = reqs.where(F.col("reject_reason").isNull()).groupBy("user_id").agg(
         F.max(F.struct("seq", sha256_hex("password").alias("h"))).alias("_last"))

@@ -24,29 +24,56 @@ def _at(time: Column, kind: int, seq: Column) -> Column:
     return F.struct(time.alias("t"), F.lit(kind).alias("kind"), seq.cast("long").alias("seq"))
 
 
-def _transfer_paths(rep_transfers: DataFrame) -> DataFrame:
-    """For each transfer, itself and all later transfers that its shops then follow.
+def _transfer_paths(moves: DataFrame) -> DataFrame:
+    """For each move, itself and all later moves that its shops then follow.
 
-    Columns ``first`` (the seq of the transfer that starts the path), ``rep_id``
+    Columns ``first`` (``at`` of the move that starts the path), ``rep_id``
     (the owner from ``at`` on) and ``next_at`` (when the path goes on).  One
-    round per step of the longest path, over the small table of transfers.
+    round per step of the longest path, over the small table of moves.
     """
-    moves = rep_transfers.where("old_rep_id <> new_rep_id").select(
-        "seq", "old_rep_id", "new_rep_id", _at(F.col("requested_at"), 0, F.col("seq")).alias("at"))
     later = moves.select(F.col("old_rep_id").alias("new_rep_id"), F.col("at").alias("next_at"))
-    follow = moves.join(later, "new_rep_id").where("next_at > at").groupBy("seq").agg(F.min("next_at").alias("next_at"))
-    steps = checkpointed(moves.join(follow, "seq", "left").select("seq", F.col("new_rep_id").alias("rep_id"),
-                                                                  "at", "next_at"))
-    reached = steps.select(F.col("seq").alias("first"), "rep_id", "at", "next_at")
+    follow = moves.join(later, "new_rep_id").where("next_at > at").groupBy("at").agg(F.min("next_at").alias("next_at"))
+    steps = checkpointed(moves.join(follow, "at", "left").select(F.col("new_rep_id").alias("rep_id"), "at", "next_at"))
+    reached = steps.select(F.col("at").alias("first"), "rep_id", "at", "next_at")
     paths = reached
     while True:
         reached = checkpointed(reached.where("next_at IS NOT NULL")
-                               .select("first", F.col("next_at.seq").alias("seq")).join(steps, "seq").drop("seq"))
+                               .select("first", F.col("next_at").alias("at")).join(steps, "at")
+                               .select("first", "rep_id", "at", "next_at"))
         if reached.isEmpty():
             return paths
         paths = paths.unionByName(reached)
 
 
+def with_end(given: DataFrame) -> DataFrame:
+    """``given`` (``client_id``, ``rep_id``, ``at``) with ``until``, when the same shop is given away next.
+
+    Neighbours are found by row number, so a shop with very many updates stays spread.
+    """
+    given = with_row_number(given, [F.col("client_id").asc(), F.col("at").asc()], "n")
+    following = given.select((F.col("n") - 1).alias("n"), "client_id", F.col("at").alias("until"))
+    return given.join(following, ["n", "client_id"], "left").drop("n")
+
+
+def follow_moves(held: DataFrame, moves: DataFrame) -> DataFrame:
+    """Owners of what ``held`` lists, once every move has passed shops on.
+
+    A row of ``held`` says that ``rep_id`` was given something ``at`` a point
+    of the order, ``until`` another (null: for good); further columns tell
+    rows apart (equal rows count once).  A move (``old_rep_id``, ``new_rep_id``, ``at``) passes on all
+    that the old rep has at that point.  No two moves share a point.
+    """
+    moves = moves.where("old_rep_id <> new_rep_id")
+    keys = [c for c in held.columns if c not in ("rep_id", "at", "until")]
+    moved = moves.select("old_rep_id", F.col("at").alias("moved"))
+    passes_on = F.expr("rep_id = old_rep_id AND moved > at AND (until IS NULL OR moved < until)")
+    held = checkpointed(held.join(moved, passes_on, "left").groupBy(held.columns).agg(F.min("moved").alias("moved")))
+    carried = (held.where("moved IS NOT NULL").select(*keys, "until", F.col("moved").alias("first"))
+               .join(_transfer_paths(moves), "first").where("until IS NULL OR at < until"))
+    return (held.select(*keys, "rep_id", "at", F.least("moved", "until").alias("until"))
+            .unionByName(carried.select(*keys, "rep_id", "at", F.least("next_at", "until").alias("until"))))
+
+
 def ownership_history(shops: DataFrame, rep_transfers: DataFrame, shop_requests: DataFrame) -> DataFrame:
     """Every shop's owners: ``client_id``, ``rep_id``, ``from_time``, ``until_time``.
 
@@ -58,21 +85,8 @@ def ownership_history(shops: DataFrame, rep_transfers: DataFrame, shop_requests:
                                 "AND rep_id IS NOT NULL").join(shops.select("client_id"), "client_id", "left_semi")
     named = (shops.select("client_id", "rep_id", _at(wall_clock(BEGINNING), -1, F.lit(0)).alias("at"))
              .unionByName(given.select("client_id", "rep_id", _at(F.col("requested_at"), 1, F.col("seq")).alias("at"))))
-    # The next owner given to the same shop, by row number: a shop with very many updates stays spread.
-    named = with_row_number(named, [F.col("client_id").asc(), F.col("at").asc()], "n")
-    following = named.select((F.col("n") - 1).alias("n"), "client_id", F.col("at").alias("until"))
-    named = named.join(following, ["n", "client_id"], "left").drop("n")
-
-    moves = rep_transfers.where("old_rep_id <> new_rep_id").select(
-        F.col("old_rep_id").alias("rep_id"), _at(F.col("requested_at"), 0, F.col("seq")).alias("moved"))
-    first_move = (named.join(moves, "rep_id").where("moved > at AND (until IS NULL OR moved < until)")
-                  .groupBy("client_id", "at").agg(F.min("moved").alias("moved")))
-    named = checkpointed(named.join(first_move, ["client_id", "at"], "left"))
-    carried = (named.where("moved IS NOT NULL").select("client_id", "until", F.col("moved.seq").alias("first"))
-               .join(_transfer_paths(rep_transfers), "first").where("until IS NULL OR at < until"))
-    spans = (named.select("client_id", "rep_id", "at", F.least("moved", "until").alias("until"))
-             .unionByName(carried.select("client_id", "rep_id", "at", F.least("next_at", "until").alias("until"))))
-    return spans.where("until IS NULL OR at.t < until.t").select(
+    moves = rep_transfers.select("old_rep_id", "new_rep_id", _at(F.col("requested_at"), 0, F.col("seq")).alias("at"))
+    return follow_moves(with_end(named), moves).where("until IS NULL OR at.t < until.t").select(
         "client_id", "rep_id", F.when(F.col("at.kind") >= 0, F.col("at.t")).alias("from_time"),
         F.col("until.t").alias("until_time"))
 

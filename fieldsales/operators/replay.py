@@ -10,13 +10,13 @@ The replay has two planes:
   accounts.  They are resolved in bulk: each is checked against the shops or
   invoices that exist *before its own time* (a time-aware join on the event
   order), so a shop added later does not make an earlier invoice valid.
-* Account requests and rep transfers (small tables of administrative actions)
-  are stepped through in time order.  Deletes and transfers are single steps;
-  the creates, password changes and activations between them are applied as
-  one batch each (they do not change which accounts exist, except creates,
-  whose new accounts count only from their own time).  Account deletes and
-  offboarding look at shop ownership as of their own time: the latest rep set
-  on each shop before then, carried through the transfers applied before then.
+* Account requests and rep transfers depend on each other: a rep can only be
+  deleted once a transfer took the shops away, and a transfer may need an
+  account created before it.  All of them are judged at once, from a guess at
+  which are accepted, and judged again until no outcome changes.  An outcome
+  depends on earlier requests alone, so each round settles at least one more
+  link of every chain, and there are as many rounds as the longest chain of
+  requests that overturn each other, not as many as requests.
 
 Final shop owners are the latest rep set on each shop (initial, add or
 update) carried through every later transfer, so sales keep following shops.
@@ -24,20 +24,21 @@ update) carried through every later transfer, so sales keep following shops.
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldsales.functions.columns import first_failure, sha256_hex, wall_clock
 from fieldsales.operators import changes
-from fieldsales.operators.ordering import dense_ids
-from fieldsales.session import checkpoint_root
+from fieldsales.operators.components import checkpointed
+from fieldsales.operators.ordering import dense_ids, with_prior_max, with_row_number
+from fieldsales.operators.ownership import BEGINNING, follow_moves, with_end
 from fieldsales.sources import schemas
 
 KIND_RANK = {"account": 0, "transfer": 1, "shop": 2, "invoice": 3, "delete": 4}
-_EARLIEST = dt.datetime(1, 1, 1)
 _MIN_SEQ = -(2 ** 63)
+_FOR_GOOD = 2 ** 62   # a place after all others
 
 
 def _at(kind: str) -> Column:
@@ -47,15 +48,10 @@ def _at(kind: str) -> Column:
 
 
 def _earliest() -> Column:
-    return F.struct(F.lit(str(_EARLIEST)).cast("timestamp_ntz").alias("t"), F.lit(-1).alias("k"),
+    return F.struct(wall_clock(BEGINNING).alias("t"), F.lit(-1).alias("k"),
                     F.lit(_MIN_SEQ).alias("s"))
 
 
-def _at_literal(t: dt.datetime, kind: str, seq: int) -> Column:
-    return F.struct(F.lit(str(t)).cast("timestamp_ntz").alias("t"), F.lit(KIND_RANK[kind]).alias("k"),
-                    F.lit(seq).cast("long").alias("s"))
-
-
 class Replay(NamedTuple):
     accounts: DataFrame
     shops: DataFrame
@@ -132,60 +128,120 @@ def _invoice_plane(invoice_requests: DataFrame, invoice_deletes: DataFrame, invo
     return table, outcomes
 
 
-# ------------------------------------------------------------------ ownership in time
-
-def _carried(rep: Column, since: Column, moves: list[tuple], until: Column | None) -> Column:
-    """``rep`` set at ``since`` carried through each move after it (and before ``until``)."""
-    for m_at, old, new in moves:
-        m = _at_literal(*m_at)
-        applies = (since < m) & (rep == F.lit(old))
-        if until is not None:
-            applies = applies & (m < until)
-        rep = F.when(applies, F.lit(new)).otherwise(rep)
-    return rep
-
-
-def shops_at(set_events: DataFrame, moves: list[tuple], when: Column) -> DataFrame:
-    """(client_id, rep_id) of every shop existing just before ``when``."""
-    latest = (set_events.where(F.col("_at") < when)
-              .groupBy("client_id").agg(F.max(F.struct("_at", "rep_id")).alias("_l")))
-    return latest.select("client_id", _carried(F.col("_l.rep_id"), F.col("_l._at"), moves, when).alias("rep_id"))
-
+# ------------------------------------------------------------------ accounts and transfers
+#
+# Places order these requests: request n has place 2n, and a shop given to a rep
+# between requests n and n + 1 has place 2n + 1.  Rows on file have place 0 or 1.
 
-def final_owners(set_events: DataFrame, moves: list[tuple]) -> DataFrame:
-    latest = set_events.groupBy("client_id").agg(F.max(F.struct("_at", "rep_id")).alias("_l"))
-    return latest.select("client_id", _carried(F.col("_l.rep_id"), F.col("_l._at"), moves, None).alias("_rep"))
+def _administrative(account_requests: DataFrame, rep_transfers: DataFrame) -> DataFrame:
+    """Account requests and transfers in one table with their ``place``.
 
-
-# ------------------------------------------------------------------ control plane
-
-def _windows(events: list) -> list[list]:
-    """Split control events into steps.
-
-    Deletes and transfers are single steps.  Between them, creates, password
-    changes and activations form one window: passwords and activations never
-    change which accounts exist, so the window's creates, then its password
-    changes, then its activations can each be applied as one batch.
+    ``own_reason`` is why a request fails whatever came before it; ``ok`` is
+    the first guess at its outcome.
     """
-    steps: list[list] = []
-    for e in events:
-        single = e["kind"] == "transfer" or e["action"] == "delete"
-        if not single and steps and steps[-1][0]["_window"]:
-            steps[-1].append(e)
-        else:
-            steps.append([e])
-        e["_window"] = not single
-    return steps
-
-
-def _not_yet_created(reqs: DataFrame, born: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Split requests into those whose account exists by their time and those
-    naming an account created later in the same window (not found then)."""
-    if born is None:
-        return reqs, reqs.where(F.lit(False))
-    j = reqs.withColumn("_at", _at("account")).join(born, "user_id", "left")
-    early = F.col("_born").isNotNull() & (F.col("_born") > F.col("_at"))
-    return j.where(~early | F.col("_born").isNull()).drop("_at", "_born"), j.where(early).drop("_at", "_born")
+    transfers = rep_transfers.select(
+        "seq", "old_rep_id", "new_rep_id", "acting_user_id", F.lit("transfer").alias("kind"), _at("transfer").alias("at"),
+        F.when(F.col("offboard"), "offboard").otherwise("transfer").alias("action"))
+    both = account_requests.withColumns({"kind": F.lit("account"), "at": _at("account")}).drop("requested_at") \
+        .unionByName(transfers, allowMissingColumns=True)
+    action = F.col("action")
+    own_reason = (F.when(action == "create", changes.new_account_reason())
+                  .when(action == "password", changes.new_password_reason())
+                  .when(action == "delete", first_failure((F.col("acting_user_id") == F.col("user_id"), "self_delete")))
+                  .when(action == "offboard", first_failure(
+                      (F.col("acting_user_id") == F.col("old_rep_id"), "self_delete")))
+                  .when(~action.isin("activate", "transfer"), F.lit("unknown_action")))
+    return with_row_number(both.withColumn("own_reason", own_reason), [F.col("at").asc()], "n").withColumns(
+        {"place": F.col("n") * 2, "ok": F.col("own_reason").isNull()}).drop("n")
+
+
+def _placed_gifts(set_events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each time a shop was given to a rep (``client_id``, ``rep_id``), from place ``at`` ``until`` the next."""
+    rows = set_events.withColumnRenamed("_at", "at").unionByName(requests.select("at", "place"), allowMissingColumns=True)
+    placed = with_prior_max(rows, [F.col("at").asc()], "place", "before").where("place IS NULL")
+    order = F.struct((F.coalesce("before", F.lit(0)) + 1).alias("place"), "at", "rep_id")
+    ended = with_end(placed.select("client_id", "rep_id", order.alias("at")))
+    return ended.select("client_id", "rep_id", F.col("at.place").alias("at"), F.col("until.place").alias("until"))
+
+
+def _facts(accounts: DataFrame, requests: DataFrame, owned: DataFrame) -> DataFrame:
+    """What the accepted requests make true: for a ``topic`` and ``key``, a ``value`` from ``place`` on.
+
+    The fact with the greatest ``rank`` holds: the latest, or for the topic
+    ``shops`` the one that lasts longest.
+    """
+    def fact(rows: DataFrame, topic: str, key: str, value: Column) -> DataFrame:
+        return rows.select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key"), "place",
+                           F.col("place").alias("rank"), value.cast("string").alias("value"))
+
+    nothing = F.lit(None)
+    gone = requests.where("ok AND action IN ('delete', 'offboard')").select(
+        F.coalesce("user_id", "old_rep_id").alias("user_id"), "place")
+    freed = gone.join(accounts.select("user_id", "username"), "user_id")
+    switched = requests.where("ok AND action = 'activate'")
+    return (fact(accounts, "role", "user_id", F.coalesce("role", F.lit("")))
+            .union(fact(accounts, "name", "username", F.lit("taken")))
+            .union(fact(accounts, "active", "user_id", F.col("is_active")))
+            .union(fact(switched, "active", "user_id", F.col("is_active")))
+            .union(fact(gone, "role", "user_id", nothing))
+            .union(fact(freed, "name", "username", nothing))
+            .union(owned.select(F.lit("shops"), F.col("rep_id").cast("string"), "at",
+                                F.coalesce("until", F.lit(_FOR_GOOD)), nothing.cast("string"))))
+
+
+def _judged(requests: DataFrame, facts: DataFrame) -> DataFrame:
+    """``requests`` with the outcome that follows from ``facts``, and the last guess as ``guess``.
+
+    One sorted pass looks up the latest fact before each question of a request.
+    """
+    def question(name: str, topic: str, key: str) -> Column:
+        return F.struct(F.lit(name).alias("question"), F.lit(topic).alias("topic"),
+                        F.col(key).cast("string").alias("key"))
+
+    account = question("account", "role", "user_id")
+    questions = (F.when(F.col("action") == "create", F.array(question("name", "name", "username")))
+                 .when(F.col("action").isin("password", "activate"), F.array(account))
+                 .when(F.col("action") == "delete", F.array(account, question("shops", "shops", "user_id")))
+                 .when(F.col("action") == "offboard", F.array(
+                     question("account", "role", "old_rep_id"), question("target", "role", "new_rep_id"),
+                     question("active", "active", "new_rep_id"))))
+    asked = requests.select("place", F.inline(questions))
+    rows = asked.unionByName(facts.withColumn("fact", F.struct("topic", "key", "rank", "value")), allowMissingColumns=True)
+    # At one place the question comes first: a request does not see its own effect.
+    order = [F.col("topic").asc(), F.col("key").asc(), F.col("place").asc(), F.col("question").asc_nulls_last()]
+    seen = with_prior_max(rows, order, "fact", "seen").where("question IS NOT NULL")
+    known = (F.col("seen.topic") == F.col("topic")) & (F.col("seen.key") == F.col("key"))
+
+    def answer(name: str, value: str) -> Column:
+        return F.max(F.when(known & (F.col("question") == name), F.col(value))).alias(f"_{name}")
+
+    answers = seen.groupBy("place").agg(answer("name", "seen.value"), answer("account", "seen.value"),
+                                        answer("target", "seen.value"), answer("active", "seen.value"),
+                                        answer("shops", "seen.rank"))
+    on = {a: F.col("action") == a for a in ("create", "password", "activate", "delete", "offboard")}
+    missing = F.col("_account").isNull()
+    reason = F.coalesce("own_reason", first_failure(
+        (on["create"] & F.col("_name").isNotNull(), "duplicate_username"),
+        (on["delete"] & (F.col("_shops") > F.col("place")), "has_clients"),
+        ((on["password"] | on["activate"] | on["delete"]) & missing, "not_found"),
+        (on["activate"] & F.col("is_active").isNull(), "missing_field"),
+        (on["offboard"] & (missing | (F.col("_account") != "Rep")), "not_a_rep"),
+        (on["offboard"] & ~((F.col("new_rep_id") != F.col("old_rep_id")) & F.col("_target").eqNullSafe("Rep")
+                            & F.col("_active").eqNullSafe("true")), "invalid_target")))
+    return (requests.drop("guess", "reject_reason").withColumnRenamed("ok", "guess").join(answers, "place", "left")
+            .withColumn("reject_reason", reason).withColumn("ok", F.col("reject_reason").isNull())
+            .drop("_name", "_account", "_target", "_active", "_shops"))
+
+
+def _with_created(accounts: DataFrame, requests: DataFrame, last_id: int) -> DataFrame:
+    """Accounts on file and those that accepted requests create, each from its ``place`` on."""
+    created = dense_ids(requests.where("ok AND action = 'create'").drop("user_id"), [F.col("place").asc()], last_id, "user_id")
+    return accounts.withColumn("place", F.lit(0).cast("long")).unionByName(created.select(
+        "user_id", "username", sha256_hex("password").alias("password_hash"), "role", F.lit(True).alias("is_active"), "place"))
+
+
+def _moves(requests: DataFrame) -> DataFrame:
+    return requests.where("ok AND kind = 'transfer'").select("old_rep_id", "new_rep_id", F.col("place").alias("at"))
 
 
 def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
@@ -201,95 +257,35 @@ def replay_changes(accounts: DataFrame, shops: DataFrame, invoices: DataFrame,
     request (``kind``, ``seq``, ``ok``, ``reject_reason``) across all five
     request tables.
     """
-    spark = accounts.sparkSession
-    checkpoint_root(spark)
     shop_table, known_shops, set_events, shop_outcomes = _shop_plane(shop_requests, shops)
-    set_events = set_events.checkpoint(eager=True)
     invoice_table, invoice_outcomes = _invoice_plane(invoice_requests, invoice_deletes, invoices,
                                                      shop_table, known_shops)
-
-    # The administrative requests are two small tables, read once; their order drives the loop.
-    account_requests = account_requests.checkpoint(eager=True)
-    rep_transfers = rep_transfers.checkpoint(eager=True)
-    control = (account_requests.select(F.lit("account").alias("kind"), "seq", "action", "requested_at",
-                                       F.lit(None).cast("long").alias("old_rep_id"),
-                                       F.lit(None).cast("long").alias("new_rep_id"))
-               .unionByName(rep_transfers.select(F.lit("transfer").alias("kind"), "seq",
-                                                 F.when(F.col("offboard"), F.lit("offboard"))
-                                                 .otherwise(F.lit("transfer")).alias("action"),
-                                                 "requested_at", "old_rep_id", "new_rep_id")))
-    events = sorted((r.asDict() for r in control.collect()),
-                    key=lambda e: (e["requested_at"], KIND_RANK[e["kind"]], e["seq"]))
-    state = changes.as_table(accounts, "accounts").checkpoint(eager=True)
-    marks = id_marks if id_marks is not None else state.select(F.col("user_id").alias("last_user_id"))
-    high_water = changes.last_account_id(state, marks).first()[0]
-    moves: list[tuple] = []
-    control_outcomes: list[tuple] = []
-    account_outcomes: list[DataFrame] = []
-    for step in _windows(events):
-        head = step[0]
-        when = _at_literal(head["requested_at"], head["kind"], head["seq"])
-        if head["kind"] == "transfer":
-            old_rep, new_rep = head["old_rep_id"], head["new_rep_id"]
-            if head["action"] == "transfer":
-                if old_rep != new_rep:
-                    moves.append(((head["requested_at"], "transfer", head["seq"]), old_rep, new_rep))
-                control_outcomes.append(("transfer", head["seq"], True, None))
-                continue
-            one = rep_transfers.where(F.col("seq") == F.lit(head["seq"]))
-            ob = changes.offboard_reps(one, shops_at(set_events, moves, when)
-                                       .select("client_id", "rep_id"), state)
-            o = ob.outcomes.first()
-            control_outcomes.append(("transfer", o.seq, o.ok, o.reject_reason))
-            if o.ok:
-                moves.append(((head["requested_at"], "transfer", head["seq"]), old_rep, new_rep))
-                state = ob.accounts.checkpoint(eager=True)
-            continue
-        if head["action"] == "delete":
-            sub = account_requests.where(F.col("seq") == F.lit(head["seq"]))
-            ch = changes.delete_accounts(sub, state, shops_at(set_events, moves, when))
-            account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
-            state = ch.table.checkpoint(eager=True)
-            continue
-        by_action: dict[str, list[int]] = {}
-        for e in step:
-            by_action.setdefault(e["action"], []).append(e["seq"])
-        unknown = set(by_action) - {"create", "password", "activate"}
-        for a in unknown:
-            control_outcomes += [("account", q, False, "unknown_action") for q in by_action[a]]
-        born = None
-        if "create" in by_action:
-            seqs = by_action["create"]
-            ch = changes.create_accounts(account_requests.where(F.col("seq").isin(seqs)), state,
-                                         id_floor=high_water)
-            account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
-            born = ch.outcomes.where("ok").join(
-                account_requests.select("seq", _at("account").alias("_born")), "seq").select("user_id", "_born")
-            state = ch.table
-        for action, job in (("password", changes.update_passwords), ("activate", changes.set_activation)):
-            if action not in by_action:
-                continue
-            reqs = account_requests.where(F.col("seq").isin(by_action[action]))
-            ready, early = _not_yet_created(reqs, born)
-            ch = job(ready, state)
-            account_outcomes.append(ch.outcomes.select(F.lit("account").alias("kind"), "seq", "ok", "reject_reason"))
-            account_outcomes.append(early.select(F.lit("account").alias("kind"), "seq", F.lit(False).alias("ok"),
-                                                 F.lit("not_found").alias("reject_reason")))
-            state = ch.table
-        state = state.checkpoint(eager=True)
-        if "create" in by_action:
-            high_water = max(high_water, state.agg(F.max("user_id")).first()[0] or 0)
-
-    owners = final_owners(set_events, moves)
+    accounts = changes.as_table(accounts, "accounts")
+    marks = id_marks if id_marks is not None else accounts.select(F.col("user_id").alias("last_user_id"))
+    last_id = changes.last_account_id(accounts, marks).first()[0]
+
+    requests = checkpointed(_administrative(account_requests, rep_transfers))
+    gifts = checkpointed(_placed_gifts(set_events, requests))
+    # Shops given to one rep over the same stretch are one row for the checks.
+    held = checkpointed(gifts.where("until IS NULL OR at < until").select("rep_id", "at", "until").distinct())
+    while True:
+        everyone = _with_created(accounts, requests, last_id)
+        requests = checkpointed(_judged(requests, _facts(everyone, requests, follow_moves(held, _moves(requests)))))
+        if requests.where("ok <> guess").isEmpty():
+            break
+
+    accepted = requests.where("ok").withColumn("seq", F.col("place"))
+    table = changes.update_passwords(accepted, everyone).table
+    table = changes.set_activation(accepted, table).table
+    gone = accepted.where("action IN ('delete', 'offboard')").select(F.coalesce("user_id", "old_rep_id").alias("user_id"))
+    owners = follow_moves(gifts.where("until IS NULL"), _moves(requests)).where("until IS NULL").select(
+        "client_id", F.col("rep_id").alias("_rep"))
     final_shops = shop_table.join(owners, "client_id", "left").withColumn(
         "rep_id", F.coalesce("_rep", "rep_id")).select(*[f.name for f in schemas.SHOPS.fields])
-    control_df = spark.createDataFrame(control_outcomes, "kind string, seq long, ok boolean, reject_reason string")
-    outcomes = (shop_outcomes.select("kind", "seq", "ok", "reject_reason")
-                .unionByName(invoice_outcomes.select("kind", "seq", "ok", "reject_reason"))
-                .unionByName(control_df))
-    for part in account_outcomes:
-        outcomes = outcomes.unionByName(part)
-    return Replay(state, final_shops, invoice_table, outcomes)
+    columns = ["kind", "seq", "ok", "reject_reason"]
+    outcomes = shop_outcomes.select(columns).unionByName(invoice_outcomes.select(columns)).unionByName(
+        requests.select(columns))
+    return Replay(table.join(gone, "user_id", "left_anti"), final_shops, invoice_table, outcomes)
 
 
 def state_rows(result: Replay) -> DataFrame:

@@ -1,6 +1,7 @@
 """Replaying all request tables in time order on the small business."""
 
 import datetime as dt
+import random
 
 from fieldsales.operators import replay
 from fieldsales.sources import schemas
@@ -67,3 +68,73 @@ def test_replay_without_requests_keeps_the_tables(spark):
     assert sorted(r.accounts.collect()) == sorted(acc.collect())
     assert sorted(r.shops.collect()) == sorted(shops.collect())
     assert sorted(r.invoices.collect()) == sorted(inv.collect())
+
+
+def one_by_one(accounts, owners, requests):
+    """The same rules for account requests and transfers, applied in a loop."""
+    accounts = {a[0]: list(a) for a in accounts}
+    last, outcomes = max(accounts), {}
+    for _, rank, seq, action, r in sorted(requests, key=lambda x: x[:3]):
+        reason = None
+        if action == "create":
+            if any(a[1] == r["username"] for a in accounts.values()):
+                reason = "duplicate_username"
+            else:
+                last += 1
+                accounts[last] = [last, r["username"], "", r["role"], True]
+        elif action == "activate":
+            if r["user_id"] not in accounts:
+                reason = "not_found"
+            else:
+                accounts[r["user_id"]][4] = r["is_active"]
+        elif action == "delete":
+            if r["user_id"] in owners.values():
+                reason = "has_clients"
+            elif accounts.pop(r["user_id"], None) is None:
+                reason = "not_found"
+        else:
+            old, new = r["old"], r["new"]
+            if action == "offboard":
+                if old not in accounts or accounts[old][3] != "Rep":
+                    reason = "not_a_rep"
+                elif new == old or new not in accounts or accounts[new][3] != "Rep" or not accounts[new][4]:
+                    reason = "invalid_target"
+                else:
+                    del accounts[old]
+            if reason is None:
+                owners = {shop: new if rep == old else rep for shop, rep in owners.items()}
+        outcomes["transfer" if rank else "account", seq] = reason
+    return {(a[0], a[1], a[4]) for a in accounts.values()}, owners, outcomes
+
+
+def test_requests_that_depend_on_each_other_match_a_loop(spark):
+    # Requests drawn at random for the test; few ids and names, so that most depend on earlier ones.
+    draw = random.Random(5)
+    inv, shops, acc = frames(spark)
+    requests, account_rows, transfer_rows = [], [], []
+    for seq in range(1, 61):
+        at = ts(1 + seq // 6)
+        if draw.random() < 0.65:
+            action = draw.choice(["create", "create", "activate", "delete"])
+            r = {"user_id": draw.randint(2, 14), "username": f"rep{draw.randint(1, 6)}", "role": "Rep",
+                 "is_active": draw.random() < 0.7}
+            creates = action == "create"
+            account_rows.append((seq, action, None if creates else r["user_id"], r["username"] if creates else None,
+                                 "Passw0rd!" if creates else None, "Rep" if creates else None,
+                                 r["is_active"] if action == "activate" else None, 1, at))
+            requests.append((at, 0, seq, action, r))
+        else:
+            offboard, old, new = draw.random() < 0.6, draw.randint(2, 14), draw.randint(2, 14)
+            transfer_rows.append((seq, old, new, 1, offboard, at))
+            requests.append((at, 1, seq, "offboard" if offboard else "transfer", {"old": old, "new": new}))
+    r = replay.replay_changes(
+        acc, shops, inv, spark.createDataFrame(account_rows, schemas.ACCOUNT_REQUESTS),
+        *[spark.createDataFrame([], schemas.TABLES[t]) for t in ("shop_requests", "invoice_requests")],
+        spark.createDataFrame(transfer_rows, schemas.REP_TRANSFERS),
+        spark.createDataFrame([], schemas.INVOICE_DELETES))
+    accounts, owners, outcomes = one_by_one(
+        [tuple(a) for a in acc.collect()], dict(rows(shops, "client_id", "rep_id")), requests)
+    assert {(o.kind, o.seq): o.reject_reason for o in r.outcomes.collect()} == outcomes
+    assert len(set(outcomes.values())) == 6
+    assert set(rows(r.accounts, "user_id", "username", "is_active")) == accounts
+    assert dict(rows(r.shops, "client_id", "rep_id")) == owners
