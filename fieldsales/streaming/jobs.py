@@ -2,8 +2,8 @@
 
 Restart safety comes from two Spark mechanisms:
 
-* stateful aggregations keep their state in the query's checkpoint folder, so
-  a restarted query resumes its running totals;
+* the query's checkpoint folder records which input each batch read, so a
+  restarted query goes on where it stopped;
 * sinks are idempotent per micro-batch: ``foreachBatch`` writes each output
   into a folder named by the batch id (a replayed batch overwrites its own
   folder), and progress rows are written last, as the batch's commit mark.
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from fieldsales.functions.columns import (UNLISTED_PRODUCT_LABEL, event_time, is_live, sheet_time_text,
                                           wall_clock_of)
 from fieldsales.operators import changes, directory, facts, performance
+from fieldsales.operators.components import checkpointed
 from fieldsales.session import scratch_path
 from fieldsales.sources import schemas
 from fieldsales.sources.tables import Tables, table_path
 
 ALERT_WINDOW = "10 minutes"
 ALERT_FAILURES = 5
+TOTALS_EVERY = 100   # batches between two stored totals of all earlier ones
 
 
 def source_glob(path: str) -> str:
@@ -57,6 +59,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers N of all folders ``name=N`` in ``path``, in order."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not _exists(spark, path):
+        return []
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in files]
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{name}="))
+
+
 def _batches_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows committed by earlier batches under ``path`` (partitioned by batch_id)."""
     if not _exists(spark, path):
@@ -90,9 +102,9 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
     if lo is not None:
         done = done.where(F.col("seq").between(lo, hi))
     fresh = requests.join(done.select("seq"), "seq", "left_anti")
-    progress = _batches_before(spark, f"{root}/progress", batch_id, "last_id long")
     # The invoice table may hold earlier batches' rows by now; ids go on from the greater of the two.
-    issued = progress.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
+    earlier = [b for b in _numbers(spark, f"{root}/progress", "batch_id") if b < batch_id]
+    issued = spark.read.parquet(f"{root}/progress/batch_id={earlier[-1]}").first()[0] if earlier else 0
     stored = start_invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0))).first()[0]
     last = max(issued, stored)
     batch = changes.price_invoice_requests(fresh, shops, last, label)
@@ -119,9 +131,11 @@ def run_create_invoices(spark: SparkSession, requests_path: str, shops: DataFram
     """Stream requests into ``out_root``; batch ids come from ``checkpoint``, so the
     two folders belong together (the default checkpoint lives inside ``out_root``)."""
     stream = read_stream(spark, requests_path, "invoice_requests", max_files)
+    # Batches only need the greatest id on file, so the invoices are read once.
+    greatest = checkpointed(start_invoices.agg(F.max("invoice_id").alias("invoice_id")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_invoice_requests(spark, batch, shops, start_invoices, out_root, batch_id)
+        apply_invoice_requests(spark, batch, shops, greatest, out_root, batch_id)
 
     _run(stream.writeStream.foreachBatch(each), checkpoint)
 
@@ -151,6 +165,10 @@ def apply_delete_requests(spark: SparkSession, deletes: DataFrame, start_invoice
     """
     root = out_root.rstrip("/")
     seen = _batches_before(spark, f"{root}/applied", batch_id, "invoice_id long")
+    # The bounds reach the Parquet scans, which skip invoices and earlier deletes outside them.
+    lo, hi = deletes.agg(F.min("invoice_id"), F.max("invoice_id")).first()
+    if lo is not None:
+        seen, start_invoices = (df.where(F.col("invoice_id").between(lo, hi)) for df in (seen, start_invoices))
     base = changes.soft_delete_outcomes(deletes, start_invoices)
     ids = deletes.select("seq", "invoice_id")
     seen_flag = seen.distinct().withColumn("_seen", F.lit(True))
@@ -201,8 +219,27 @@ def _add_up(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts])
 
 
-def _write_sums(stream: DataFrame, partial_sums, path: str, checkpoint: str) -> None:
+def read_sums(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Totals of each key over all batches in ``path``, or over those ``before`` one.
+
+    Only the last stored totals and the batches since then are read.
+    """
+    batches = [b for b in _numbers(spark, path, "batch_id") if before is None or b < before]
+    # Totals are stored ahead of the batch they are named for, so they are whole once it exists.
+    stored = [t for t in _numbers(spark, f"{path}_so_far", "before") if t in batches]
+    since = stored[-1] if stored else 0
+    sums = spark.read.parquet(*[f"{path}/batch_id={b}" for b in batches if b >= since])
+    if stored:
+        sums = sums.unionByName(spark.read.parquet(f"{path}_so_far/before={since}"))
+    return _add_up(sums, keys)
+
+
+def _write_sums(stream: DataFrame, keys: list[str], partial_sums, path: str, checkpoint: str) -> None:
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id and batch_id % TOTALS_EVERY == 0 and not _exists(spark, f"{path}/batch_id={batch_id}"):
+            read_sums(spark, path, keys, before=batch_id).write.mode("overwrite").parquet(
+                f"{path}_so_far/before={batch_id}")
         _write_batch(partial_sums(batch), path, batch_id)
 
     _run(stream.writeStream.foreachBatch(each), checkpoint)
@@ -216,7 +253,7 @@ def run_shop_totals(spark: SparkSession, invoices_path: str, out_root: str, chec
             F.sum("amount").alias("total_sales"), F.sum("quantity").alias("total_qty"),
             F.count(F.lit(1)).alias("invoice_count"))
 
-    _write_sums(read_stream(spark, invoices_path, "invoices", max_files), sums,
+    _write_sums(read_stream(spark, invoices_path, "invoices", max_files), ["client_id"], sums,
                 f"{out_root.rstrip('/')}/shop_totals", checkpoint)
 
 
@@ -226,7 +263,7 @@ def stream_rep_performance(spark: SparkSession, root: str, out_root: str | None
     t = Tables(spark, root)
     out_root = out_root or scratch_path(spark, "stream-leaderboard")
     run_shop_totals(spark, table_path(root, "invoices"), out_root, checkpoint or f"{out_root}/_checkpoint")
-    per_shop = _add_up(spark.read.parquet(f"{out_root}/shop_totals"), ["client_id"])
+    per_shop = read_sums(spark, f"{out_root}/shop_totals", ["client_id"])
     per_rep = per_shop.join(t.shops.select("client_id", "rep_id"), "client_id").groupBy("rep_id").agg(
         F.sum("total_sales").alias("total_sales"), F.sum("total_qty").alias("total_qty"),
         F.sum("invoice_count").alias("invoice_count"))
@@ -245,7 +282,7 @@ def run_daily_sales(spark: SparkSession, invoices_path: str, shops: DataFrame, a
         return per_shop.join(reps, "client_id").groupBy(F.col("rep_id").alias("user_id"), "day").agg(
             F.sum("total_sales").alias("total_sales"), F.sum("invoice_count").alias("invoice_count"))
 
-    _write_sums(read_stream(spark, invoices_path, "invoices", max_files), sums,
+    _write_sums(read_stream(spark, invoices_path, "invoices", max_files), ["user_id", "day"], sums,
                 f"{out_root.rstrip('/')}/daily", checkpoint)
 
 
@@ -255,7 +292,7 @@ def stream_daily_sales(spark: SparkSession, root: str, out_root: str | None = No
     out_root = out_root or scratch_path(spark, "stream-daily")
     run_daily_sales(spark, table_path(root, "invoices"), t.shops, t.accounts, out_root,
                     checkpoint or f"{out_root}/_checkpoint")
-    return _add_up(spark.read.parquet(f"{out_root}/daily"), ["user_id", "day"])
+    return read_sums(spark, f"{out_root}/daily", ["user_id", "day"])
 
 
 # ------------------------------------------------------------ cumulative sheet
@@ -296,7 +333,7 @@ def run_login_alerts(spark: SparkSession, attempts_path: str, accounts: DataFram
                 .agg(F.count(F.lit(1)).alias("failures"))
                 .select("username", wall_clock_of("_w.start").alias("window_start"), "failures"))
 
-    _write_sums(read_stream(spark, attempts_path, "login_attempts", max_files), sums,
+    _write_sums(read_stream(spark, attempts_path, "login_attempts", max_files), ["username", "window_start"], sums,
                 f"{out_root.rstrip('/')}/failures", checkpoint)
 
 
@@ -306,7 +343,7 @@ def stream_login_alerts(spark: SparkSession, root: str, out_root: str | None = N
     out_root = out_root or scratch_path(spark, "stream-alerts")
     run_login_alerts(spark, table_path(root, "login_attempts"), t.accounts, out_root,
                      checkpoint or f"{out_root}/_checkpoint")
-    latest = _add_up(spark.read.parquet(f"{out_root}/failures"), ["username", "window_start"])
+    latest = read_sums(spark, f"{out_root}/failures", ["username", "window_start"])
     return latest.where(F.col("failures") >= ALERT_FAILURES)
 
 

@@ -76,7 +76,8 @@ def test_stream_soft_deletes_match_batch(spark, scratch):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
-def test_stream_leaderboard_and_sheet_are_exactly_once(spark, scratch):
+def test_stream_leaderboard_and_sheet_are_exactly_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming, "TOTALS_EVERY", 2)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     sheet, ck2 = os.path.join(scratch, "sheet"), os.path.join(scratch, "ck2")
     t0 = Tables(spark, data_dir("sf0.001"))
@@ -86,7 +87,8 @@ def test_stream_leaderboard_and_sheet_are_exactly_once(spark, scratch):
         streaming.run_publish_append(spark, path, t0.shops, t0.accounts, sheet, ck2, max_files=1)
 
     t = _run_in_two_goes(spark, scratch, "invoices", "invoice_id", run)
-    per_shop = streaming._add_up(spark.read.parquet(os.path.join(out, "shop_totals")), ["client_id"])
+    per_shop = streaming.read_sums(spark, os.path.join(out, "shop_totals"), ["client_id"])
+    assert os.listdir(os.path.join(out, "shop_totals_so_far")) == ["before=2"]
     want = performance.per_shop_totals(t.invoices)
     assert same_rows([tuple(r) for r in per_shop.select(*want.columns).collect()],
                      [tuple(r) for r in want.collect()]) is None
@@ -104,7 +106,7 @@ def test_stream_daily_sales_counts_late_rows(spark, scratch):
         streaming.run_daily_sales(spark, path, t0.shops, t0.accounts, out, ck, max_files=1)
 
     t = _run_in_two_goes(spark, scratch, "invoices", "invoice_id", run)
-    got = streaming._add_up(spark.read.parquet(os.path.join(out, "daily")), ["user_id", "day"])
+    got = streaming.read_sums(spark, os.path.join(out, "daily"), ["user_id", "day"])
     from fieldsales.operators.facts import joined_live
     want = (joined_live(t.invoices.where("created_at is not null"), t.shops, t.accounts)
             .groupBy(F.col("rep_id").alias("user_id"), F.to_date("created_at").alias("day"))
@@ -133,7 +135,7 @@ def test_stream_login_alerts_count_across_batches(spark, scratch):
     streaming.run_login_alerts(spark, live + "/*/", accounts, out, ck, max_files=1)
     spark.createDataFrame(second, schemas.LOGIN_ATTEMPTS).coalesce(1).write.parquet(os.path.join(live, "b"))
     streaming.run_login_alerts(spark, live + "/*/", accounts, out, ck, max_files=1)
-    got = streaming._add_up(spark.read.parquet(os.path.join(out, "failures")), ["username", "window_start"])
+    got = streaming.read_sums(spark, os.path.join(out, "failures"), ["username", "window_start"])
     alerts = [tuple(r) for r in got.where(F.col("failures") >= streaming.ALERT_FAILURES)
               .select("username", "window_start", "failures").collect()]
     assert alerts == [("admin", t0, 6)]
@@ -154,5 +156,5 @@ def test_rows_that_arrive_very_late_still_count(spark, scratch):
         rows = [tuple(values[f.name] for f in schemas.INVOICES.fields)]
         spark.createDataFrame(rows, schemas.INVOICES).coalesce(1).write.parquet(os.path.join(live, str(k)))
         streaming.run_daily_sales(spark, live + "/*/", shops, accounts, out, ck, max_files=1)
-    got = streaming._add_up(spark.read.parquet(os.path.join(out, "daily")), ["user_id", "day"])
+    got = streaming.read_sums(spark, os.path.join(out, "daily"), ["user_id", "day"])
     assert sorted(r.day for r in got.collect()) == [(day - dt.timedelta(days=200)).date(), day.date()]
