@@ -13,4 +13,7 @@ conversations, and a query that applies it to a whole folder of tables:
 * ``urls``        - allow and block rules with a learned fallback
 * ``sketches``    - document fingerprints that follow edit distance
 * ``passages``    - long repeated passages by sparse suffix sorting
+* ``divergence``  - how far each source's wording departs from the others'
+* ``infill``      - fill-in-the-middle training text
+* ``toxicity``    - toxic text by two language models
 """

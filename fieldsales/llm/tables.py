@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldsales.session import scratch_path
 
+_GAP = re.compile(rb"[ \t-\r]")
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -46,3 +48,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         yield batch.slice(start)
     # Python workers stay alive between tasks; what they no longer use goes back to the machine.
     pa.default_memory_pool().release_unused()
+
+
+def text_pieces(text: bytes, size: int = 1 << 22) -> Iterator[bytes]:
+    """Parts of a text of about ``size`` bytes, cut after a space, tab or line end.
+
+    Without one in reach, a part goes on to the next, so no word is ever cut.
+    """
+    start = 0
+    while len(text) - start > size:
+        gap = _GAP.search(text, start + size)
+        if not gap:
+            break
+        yield text[start:gap.end()]
+        start = gap.end()
+    yield text[start:]

@@ -41,6 +41,15 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return run(base), run(pow(base, -1, 1 << 64))
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a word begins at each byte of one text; its first byte always counts."""
+    inside = ~_SEPARATOR[data]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    starts[:1] = True
+    return starts
+
+
 class Words:
     """The words of an Arrow string column.
 
