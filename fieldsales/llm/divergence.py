@@ -1,20 +1,22 @@
 """How far the wording of each source departs from that of the other sources.
 
-Reading every word of a corpus with a tokenizer is slow, yet most pieces of text
+Splitting every word of a corpus into terms is slow, yet most pieces of text
 between white space occur again and again.  So documents are first counted in
-such chunks.  Each chunk that occurs anywhere is then split into its terms once,
-and the terms are joined back to the documents' chunk counts.  A document is
-always counted as a whole, so a term that reaches it through several chunks
-(``word``, ``Word,``) still counts as one document.
-
-Documents travel in blocks, with their chunks as numbers; a chunk's text is sent
-once a block.  All shares and sums are whole numbers, so the result is exact.
+such chunks.  All counts of a chunk meet in one part of the key range, where it is
+split into terms once; its counts then move on to the parts of its terms.
+
+A term can reach a document through several chunks (``word``, ``Word,``) and
+still counts as one document.  Counts therefore name their documents while a
+group has fewer than the wanted number of them, and from there on only say that
+there are enough.  A chunk that a third of all documents hold thus costs one
+count for each group and slice of text.  Counts travel as packed arrays.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,86 +25,146 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsales.llm.tables import read, saved, text_pieces, text_slices
+from fieldsales.llm.words import Words
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BLOCK_BYTES = 16 << 20   # text counted together
+TERM = re.compile(rb"[a-z\x80-\xFF]+")   # letters and all that is not ASCII, in UTF-8
+SLICE_BYTES = 4 << 20
+PART_BYTES = 16 << 20                     # text whose chunks meet in one part
+DOCUMENT_BITS = 48                        # an owner is a group's number, then a document's, or 0 for enough documents
+DOCUMENT = (1 << DOCUMENT_BITS) - 1
+PACKED = "part int, names binary, sizes binary, owners binary, which binary, n binary"
 
 # A count's share of its group in parts of a billion, with one more occurrence for each kept term; and the distance
 # of two shares.  Decimals keep the product exact for any count.
 SHARE = "1 + cast(1000000000 as decimal(10, 0)) * ({} + 1) div ({} + n_terms)"
 GAP = "(p - q) * (p - q) div q"
 
-# ``places`` and ``counts`` hold the chunk numbers and counts of all documents of the block in a row,
-# ``sizes`` how many of them each document has, ``members`` the number of its group.
-BLOCKS = ("block long, chunks array<string>, groups array<struct<lang: string, source: string>>, "
-          "members binary, sizes binary, places binary, counts binary")
-
-
-def _count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
-    for number, batch in enumerate(text_slices(batches, max_bytes=BLOCK_BYTES)):
-        chunks: dict[bytes, int] = {}
-        groups: dict[tuple, int] = {}
-        members, sizes, places, counts = [], [], [], []
-        for text, *group in zip(*(batch.column(c) for c in ("text", "lang", "source"))):
-            found: Counter = Counter()
-            for piece in text_pieces(text.as_buffer().to_pybytes()):
-                found.update(piece.split())
-            members.append(groups.setdefault(tuple(x.as_py() for x in group), len(groups)))
-            sizes.append(len(found))
-            places.append(np.fromiter((chunks.setdefault(c, len(chunks)) for c in found), np.uint32, len(found)))
-            counts.append(np.fromiter(found.values(), np.uint32, len(found)))
-        yield pa.RecordBatch.from_pylist([{
-            "block": task << 32 | number, "chunks": list(chunks), "groups": [dict(zip(("lang", "source"), g)) for g in groups],
-            "members": np.array(members, np.uint32).tobytes(), "sizes": np.array(sizes, np.uint32).tobytes(),
-            "places": np.concatenate(places).tobytes(), "counts": np.concatenate(counts).tobytes()}],
-            pa.schema([("block", pa.int64()), ("chunks", pa.list_(pa.string())),
-                       ("groups", pa.list_(pa.struct([("lang", pa.string()), ("source", pa.string())]))),
-                       *[(c, pa.binary()) for c in ("members", "sizes", "places", "counts")]]))
-
-
-def _count_terms(block: pa.Table, terms: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term in the groups of one block."""
-    row = {c: block.column(c)[0] for c in block.column_names}
-    members, sizes, places, counts = (np.frombuffer(row[c].as_py(), np.uint32) for c in ("members", "sizes", "places", "counts"))
-    lists = terms.column("terms").combine_chunks()
-    encoded = lists.flatten().dictionary_encode()
-    names, ids = encoded.dictionary, encoded.indices.to_numpy()
-    length = np.zeros(int(places.max(initial=0)) + 1, np.int64)
-    start = np.zeros_like(length)
-    held = lists.value_lengths().to_numpy()
-    place = terms.column("place").to_numpy()
-    length[place], start[place] = held, np.cumsum(held) - held
-    # One entry for each document and term, through whichever chunks the term came.
-    n = length[places]
-    at = np.repeat(start[places] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    document = np.repeat(np.repeat(np.arange(len(sizes)), sizes), n)
-    key, which = np.unique(document * len(names) + ids[at], return_inverse=True)
-    occurrences = np.bincount(which, np.repeat(counts, n), len(key))
-    key, which = np.unique(members[key // max(len(names), 1)].astype(np.int64) * len(names) + key % max(len(names), 1),
-                           return_inverse=True)
-    group = row["groups"].values.take(pa.array(key // max(len(names), 1)))
-    return pa.table({"lang": group.field("lang"), "source": group.field("source"),
-                     "term": names.take(pa.array(key % max(len(names), 1))),
-                     "docs": pa.array(np.bincount(which, minlength=len(key)).astype(np.int64)),
-                     "n": pa.array(np.bincount(which, occurrences, len(key)).astype(np.int64))})
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Documents (``docs``) and occurrences (``n``) of each term by ``lang`` and ``source``."""
-    blocks = saved(docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(_count_chunks, BLOCKS), "chunk-counts")
-    used = blocks.select("block", F.posexplode("chunks").alias("place", "chunk"))
-    terms = used.select("chunk").distinct().select(
-        "chunk", F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0)).alias("terms"))
-    split = used.join(terms.where(F.size("terms") > 0), "chunk").select(F.col("block").alias("in_block"), "place", "terms")
-
-    def count(block: pa.Table, terms: pa.Table) -> pa.Table:
-        return _count_terms(block, terms)
-
-    parts = blocks.drop("chunks").groupBy("block").cogroup(split.groupBy("in_block")).applyInArrow(
-        count, "lang string, source string, term string, docs long, n long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+
+def _sums(keys: np.ndarray, owners: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct pairs of key and owner with their sums, from sorted ones."""
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+    starts = np.flatnonzero(new)
+    return keys[starts], owners[starts], np.add.reduceat(n, starts) if len(n) else n
+
+
+def _merged(keys: np.ndarray, owners: np.ndarray, n: np.ndarray, enough: int) -> tuple[np.ndarray, ...]:
+    """Counts by key and owner; groups that have ``enough`` documents of a key no longer name them."""
+    order = np.lexsort((owners, keys))
+    keys, owners, n = _sums(keys[order], owners[order], n[order])
+    group = owners >> DOCUMENT_BITS
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])
+    cell, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+    many = (np.bincount(cell, minlength=len(starts)) >= enough) | (owners[starts] & DOCUMENT == 0)
+    return _sums(keys, np.where(many[cell], group << DOCUMENT_BITS, owners), n)
+
+
+def _packed(names: list[bytes], hashes: np.ndarray, counts: tuple[np.ndarray, ...], parts: int) -> pa.RecordBatch:
+    """Counts by part of the key range; ``names`` has the text of each of the sorted ``hashes``."""
+    keys, owners, n = counts
+    bounds = np.array([-(-(k << 32) // parts) for k in range(parts + 1)], np.uint64)
+    edges = np.searchsorted(hashes >> np.uint64(32), bounds)
+    sizes = np.diff(np.append(np.searchsorted(keys, hashes), len(keys)))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    rows = []
+    for part in np.flatnonzero(np.diff(edges)):
+        a, b = edges[part], edges[part + 1]
+        inside = slice(ends[a], ends[b])
+        distinct, which = np.unique(owners[inside], return_inverse=True)
+        rows.append({"part": int(part), "names": b"\n".join(names[a:b]), "sizes": sizes[a:b].astype(np.uint32).tobytes(),
+                     "owners": distinct.tobytes(), "which": which.astype(np.uint32).tobytes(), "n": n[inside].tobytes()})
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), *[
+        (c, pa.binary()) for c in ("names", "sizes", "owners", "which", "n")]]))
+
+
+def _unpacked(entries: pa.Table, enough: int) -> tuple[list[bytes], np.ndarray, tuple[np.ndarray, ...]]:
+    """The texts and hashes of a part, and the counts of all tasks merged."""
+    names, hashes, keys, owners, n = [], [], [], [], []
+    for row in entries.to_pylist():
+        own = Words(pa.array([row["names"]], pa.binary()).cast(pa.string())).hashes()
+        names += row["names"].split(b"\n")
+        hashes.append(own)
+        keys.append(np.repeat(own, np.frombuffer(row["sizes"], np.uint32)))
+        owners.append(np.frombuffer(row["owners"], np.int64)[np.frombuffer(row["which"], np.uint32)])
+        n.append(np.frombuffer(row["n"], np.int64))
+    distinct, example = np.unique(np.concatenate(hashes), return_index=True)
+    return [names[i] for i in example], distinct, _merged(*map(np.concatenate, (keys, owners, n)), enough)
+
+
+def _count_chunks(batches: Iterable[pa.RecordBatch], parts: int, enough: int) -> Iterator[pa.RecordBatch]:
+    document = (TaskContext.get().partitionId() << 26) + 1
+    for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+        owners = (batch.column("group").to_numpy() << DOCUMENT_BITS) + document + np.arange(len(batch))
+        document += len(batch)
+        texts = batch.column("text")
+        for part in [texts] if len(batch) > 1 else (pa.array([p], pa.binary()).cast(pa.string())
+                                                    for p in text_pieces(texts[0].as_buffer().to_pybytes(), SLICE_BYTES)):
+            words = Words(part)
+            keys = words.hashes()
+            hashes, example = np.unique(keys, return_index=True)
+            data = words.data.tobytes()
+            names = [data[a:b] for a, b in zip(words.start[example].tolist(), words.end[example].tolist())]
+            counts = _merged(keys, np.repeat(owners, np.diff(words.first)), np.ones(len(keys), np.int64), enough)
+            yield _packed(names, hashes, counts, parts)
+
+
+def _split_chunks(entries: pa.Table, parts: int, enough: int) -> pa.Table:
+    """Split each chunk of a part once and pass its counts on to its terms."""
+    chunks, hashes, (keys, owners, n) = _unpacked(entries, enough)
+    found = [TERM.findall(chunk.lower()) for chunk in chunks]
+    flat = [term for terms in found for term in terms]
+    if not flat:
+        return pa.Table.from_batches([_packed([], hashes[:0], (keys[:0], owners[:0], n[:0]), parts)])
+    terms = Words(pa.array([b"\n".join(flat)], pa.binary()).cast(pa.string())).hashes()
+    length = np.fromiter(map(len, found), np.int64, len(found))
+    start, chunk = np.cumsum(length) - length, np.searchsorted(hashes, keys)
+    copies = length[chunk]
+    at = np.repeat(start[chunk] - (np.cumsum(copies) - copies), copies) + np.arange(copies.sum())
+    distinct, example = np.unique(terms, return_index=True)
+    counts = _merged(terms[at], np.repeat(owners, copies), np.repeat(n, copies), enough)
+    return pa.Table.from_batches([_packed([flat[i] for i in example], distinct, counts, parts)])
+
+
+def _total_terms(entries: pa.Table, groups: list[tuple[str, str]], enough: int) -> pa.Table:
+    """One row for each term and language with ``enough`` documents: its occurrences by source."""
+    names, hashes, (keys, owners, n) = _unpacked(entries, enough)
+    group, named = owners >> DOCUMENT_BITS, owners & DOCUMENT > 0
+    langs, lang_of = np.unique([lang for lang, _ in groups], return_inverse=True)
+    row = np.searchsorted(hashes, keys) * len(langs) + lang_of[group]
+    rows, row = np.unique(row, return_inverse=True)
+    kept = np.bincount(row, np.where(named, 1, enough), len(rows)) >= enough
+    # Counts of single documents in a kept language still belong to one group.
+    keys, group, n = _sums(*(x[kept[row]] for x in (row, group, n)))
+    starts = np.searchsorted(keys, np.flatnonzero(kept))
+    return pa.table({
+        "lang": pa.array([str(langs[k]) for k in rows[kept] % len(langs)], pa.string()),
+        "term": pa.array([names[k] for k in rows[kept] // len(langs)], pa.binary()).cast(pa.string()),
+        "total": pa.array(np.add.reduceat(n, starts) if len(n) else n),
+        "n": pa.MapArray.from_arrays(pa.array(np.append(starts, len(n)), pa.int32()),
+                                     pa.array([groups[k][1] for k in group], pa.string()), pa.array(n))})
+
+
+def common_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """Terms in at least ``min_docs`` documents of a ``lang``: ``total`` occurrences, and ``n`` of them by ``source``."""
+    groups = sorted(map(tuple, docs.select("lang", "source").distinct().collect()))
+    if len(groups) >= 1 << (63 - DOCUMENT_BITS):
+        raise ValueError(f"{len(groups)} sources are too many to compare each with each")
+    numbered = docs.select("text", F.struct("lang", "source").alias("named")).join(F.broadcast(
+        docs.sparkSession.createDataFrame([(g, k) for k, g in enumerate(groups)], "named struct<lang: string, source: string>, group long")),
+        "named").select("group", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
+
+    def split(entries: pa.Table) -> pa.Table:
+        return _split_chunks(entries, parts, min_docs)
+
+    def total(entries: pa.Table) -> pa.Table:
+        return _total_terms(entries, groups, min_docs)
+
+    return (numbered.mapInArrow(partial(_count_chunks, parts=parts, enough=min_docs), PACKED)
+            .groupBy("part").applyInArrow(split, PACKED)
+            .groupBy("part").applyInArrow(total, "lang string, term string, total long, n map<string, long>"))
 
 
 def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
@@ -125,9 +187,7 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     """
     docs = docs.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(name)
                          for c, name in ((text, "text"), (lang, "lang"), (source, "source"))])
-    by_term = saved(term_counts(docs).groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("n")).where(F.col("docs") >= min_docs), "terms")
+    by_term = saved(common_terms(docs, min_docs), "terms")
     used = by_term.select("lang", F.explode("n").alias("source", "n")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").fillna(0, ["total"])
     kept = by_term.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("total").alias("lang_total"))

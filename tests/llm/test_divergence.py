@@ -53,4 +53,5 @@ def test_empty_table(spark):
 def test_long_text_is_counted_in_pieces(spark):
     text = "word " * 1_200_000
     docs = spark.createDataFrame([(1, text, "en", "a", 0, "")], SCHEMA)
-    assert [tuple(r) for r in divergence.term_counts(docs).collect()] == [("en", "a", "word", 1, 1_200_000)]
+    assert [tuple(r) for r in divergence.common_terms(docs, 1).collect()] == [("en", "word", 1_200_000, {"a": 1_200_000})]
+    assert divergence.common_terms(docs, 2).count() == 0
