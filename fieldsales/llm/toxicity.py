@@ -126,11 +126,13 @@ def evidence(spark: SparkSession, models: list[tuple]) -> Callable[[Column, Colu
     return weigh
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
+                   sample: int = 20_000) -> DataFrame:
     """``docs`` with ``toxicity``, the probability (0 to 1) that a text is toxic.
 
-    ``labels`` has ``key`` and ``toxic`` (0 or 1); every labelled text is
-    learned from.  Nothing but the text enters a score, so equal texts score
+    ``labels`` has ``key`` and ``toxic`` (0 or 1).  The language models learn
+    from every labelled text, the regression that follows them from at most
+    ``sample``, chosen by hash.  Nothing but the text enters a score, so equal texts score
     alike.  Texts without words, null included, get the score of a text without
     any toxic word.  Labels that are null or have no text are ignored; of
     repeated ones the greatest holds.  While one of the classes has no text,
@@ -138,10 +140,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     ``toxicity`` is replaced.
     """
     spark = docs.sparkSession
-    known = labels.select(F.col(f"`{key}`").alias("_key"), "toxic").where("_key is not null and toxic is not null").groupBy("_key").agg(
-        F.max(F.col("toxic").cast("int")).alias("toxic"))
-    learned = docs.select(F.col(f"`{key}`").alias("_key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).join(
-        known, "_key").select("text", "toxic", F.pmod(F.xxhash64("_key"), F.lit(2)).cast("int").alias("half"))
+    # Stored, so that Spark knows their size and leaves the texts where they are while the labels are few.
+    known = saved(labels.select(F.col(f"`{key}`").alias("_key"), F.col("toxic").cast("int")).dropna().groupBy("_key").agg(
+        F.max("toxic").alias("toxic")).withColumn("half", F.pmod(F.xxhash64("_key"), F.lit(2)).cast("int")), "toxic-labels")
+    texts = docs.select(F.col(f"`{key}`").alias("_key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    learned = texts.join(known, "_key")
     # Counts by class and half of the texts: the two lowest bits above a gram.
     kinds = learned.select("text", F.expr("toxic * 2 + half").alias("kind")).mapInArrow(_count, "key int, n long").groupBy(
         F.expr("key & 16777215").alias("gram")).agg(*[
@@ -159,7 +162,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
         n, positive = learned.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
         return docs.select(*kept, F.lit((positive + 1) / (n + 2)).alias("toxicity"))
     # Each half is weighed by the model of the other one, as new texts will be.
-    weighed = saved(learned.select(F.col("toxic").alias("label"), evidence(spark, [model([1]), model([0])])("text", "half").alias("e"))
+    chosen = texts.join(known.orderBy(F.xxhash64("_key", F.lit(1))).limit(sample), "_key")
+    weighed = saved(chosen.select(F.col("toxic").alias("label"), evidence(spark, [model([1]), model([0])])("text", "half").alias("e"))
                     .select("label", array_to_vector(F.array("e")).alias("features")), "weighed")
     fitted = LogisticRegression(lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])).fit(weighed)
     found = evidence(spark, [model([0, 1])])(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(0))
