@@ -132,11 +132,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1).  The language models learn
     from every labelled text, the regression that follows them from at most
-    ``sample``, chosen by hash.  Nothing but the text enters a score, so equal texts score
-    alike.  Texts without words, null included, get the score of a text without
-    any toxic word.  Labels that are null or have no text are ignored; of
-    repeated ones the greatest holds.  While one of the classes has no text,
-    every text gets the smoothed share of toxic labels.  A column named
+    ``sample``, chosen by hash.  Nothing but the text enters a score, so equal
+    texts score alike.  Texts without words, null included, get the score of a
+    text without any toxic word.  Labels that are null or have no text are
+    ignored; of repeated ones the greatest holds.  While one of the classes has
+    no text, every text gets the smoothed share of toxic labels.  A column named
     ``toxicity`` is replaced.
     """
     spark = docs.sparkSession
@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
         n, positive = learned.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
         return docs.select(*kept, F.lit((positive + 1) / (n + 2)).alias("toxicity"))
     # Each half is weighed by the model of the other one, as new texts will be.
-    chosen = texts.join(known.orderBy(F.xxhash64("_key", F.lit(1))).limit(sample), "_key")
+    chosen = texts.join(F.broadcast(known.orderBy(F.xxhash64("_key", F.lit(1))).limit(sample)), "_key")
     weighed = saved(chosen.select(F.col("toxic").alias("label"), evidence(spark, [model([1]), model([0])])("text", "half").alias("e"))
                     .select("label", array_to_vector(F.array("e")).alias("features")), "weighed")
     fitted = LogisticRegression(lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])).fit(weighed)
