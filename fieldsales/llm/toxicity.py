@@ -140,11 +140,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     ``toxicity`` is replaced.
     """
     spark = docs.sparkSession
-    # Stored, so that Spark knows their size and leaves the texts where they are while the labels are few.
-    known = saved(labels.select(F.col(f"`{key}`").alias("_key"), F.col("toxic").cast("int")).dropna().groupBy("_key").agg(
-        F.max("toxic").alias("toxic")).withColumn("half", F.pmod(F.xxhash64("_key"), F.lit(2)).cast("int")), "toxic-labels")
+    known = labels.select(F.col(f"`{key}`").alias("_key"), F.col("toxic").cast("int")).dropna().groupBy("_key").agg(
+        F.max("toxic").alias("toxic")).withColumn("half", F.pmod(F.xxhash64("_key"), F.lit(2)).cast("int"))
     texts = docs.select(F.col(f"`{key}`").alias("_key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    learned = texts.join(known, "_key")
+    # There can be as many labels as texts, so both are dealt by key, whatever their number.
+    learned = texts.join(known.hint("merge"), "_key")
     # Counts by class and half of the texts: the two lowest bits above a gram.
     kinds = learned.select("text", F.expr("toxic * 2 + half").alias("kind")).mapInArrow(_count, "key int, n long").groupBy(
         F.expr("key & 16777215").alias("gram")).agg(*[
