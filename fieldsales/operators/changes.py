@@ -19,7 +19,7 @@ from fieldsales.functions.columns import (UNLISTED_PRODUCT_LABEL, blank, code_nu
                                           first_failure, format_code, password_policy_reason,
                                           resolve_product, sha256_hex)
 from fieldsales.operators.ordering import dense_ids
-from fieldsales.session import checkpoint_root
+from fieldsales.operators.ownership import transfer_ends
 from fieldsales.sources import schemas
 
 
@@ -176,37 +176,16 @@ def offboard_reps(rep_transfers: DataFrame, shops: DataFrame, accounts: DataFram
 def transfer_chains(rep_transfers: DataFrame, shops: DataFrame) -> DataFrame:
     """Replay every transfer, offboarding or not, unvalidated, in seq order.
 
-    All shops of one rep travel together, so the replay follows reps, not
-    shops: the state is one row per distinct starting rep (current rep, seq of
-    its last move, hops).  Each round finds, for every state, the first later
-    request that moves its current rep; rounds end when nothing moves, after
-    at most one round per request.  The per-rep result is then joined to
-    the shops.
+    All shops of one rep travel together, so the replay follows transfers, not
+    shops: each leads to the next one that takes from its new rep.  The shops
+    then join the first transfer of their rep.
     """
     moves = rep_transfers.where(F.col("old_rep_id") != F.col("new_rep_id")).select(
-        "seq", "old_rep_id", "new_rep_id")
-    state = shops.select(F.col("rep_id").alias("start")).where(F.col("start").isNotNull()).distinct() \
-        .select("start", F.col("start").alias("cur"), F.lit(None).cast("long").alias("at"),
-                F.lit(0).alias("hops"))
-    while True:
-        step = state.join(moves, (moves["old_rep_id"] == state["cur"]) &
-                          (state["at"].isNull() | (moves["seq"] > state["at"]))) \
-            .groupBy("start").agg(F.min(F.struct("seq", "new_rep_id")).alias("_m"))
-        checkpoint_root(step.sparkSession)
-        step = step.checkpoint(eager=True)
-        if step.isEmpty():
-            break
-        state = state.join(step, "start", "left").select(
-            "start",
-            F.coalesce("_m.new_rep_id", "cur").alias("cur"),
-            F.coalesce("_m.seq", "at").alias("at"),
-            (F.col("hops") + F.when(F.col("_m").isNotNull(), 1).otherwise(0)).alias("hops"))
-        state = state.checkpoint(eager=True)
-    moved = state.where(F.col("hops") > 0)
-    return shops.select("client_id", "rep_id").join(
-        moved, shops["rep_id"] == moved["start"]).select(
-        "client_id", F.col("start").alias("start_rep_id"), F.col("cur").alias("final_rep_id"),
-        F.col("hops").cast("int").alias("hops"))
+        "old_rep_id", "new_rep_id", F.col("seq").alias("at"))
+    first = moves.groupBy(F.col("old_rep_id").alias("start_rep_id")).agg(F.min("at").alias("at"))
+    ends = first.join(transfer_ends(moves), "at").select("start_rep_id", F.col("rep_id").alias("final_rep_id"), "hops")
+    return shops.select("client_id", F.col("rep_id").alias("start_rep_id")).join(ends, "start_rep_id").select(
+        "client_id", "start_rep_id", "final_rep_id", "hops")
 
 
 # ---------------------------------------------------------------- accounts

@@ -7,13 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsales.session import checkpoint_root
+from fieldsales.session import scratch_path
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    It is written as a table and read back, so that Spark knows its true size.
+    The estimates of a plan checkpoint are those of the plan before it; in a
+    loop of joins they would grow beyond all bounds.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:

@@ -81,6 +81,20 @@ def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str) ->
             .drop(_PART, _MID, _LOCAL, "_before", "_within"))
 
 
+def with_prior_value(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` of all rows strictly before, in ``order``."""
+    tagged = _tag_sorted(df, list(order))
+    # Only the last value of each slice reaches this window: at most one row per slice.
+    per_slice = tagged.where(F.col(value).isNotNull()).groupBy(_PART).agg(F.max_by(value, _LOCAL).alias("_last"))
+    before = tagged.select(_PART).distinct().join(per_slice, _PART, "left").select(_PART, F.last("_last", True).over(
+        Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    inner = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.withColumn("_within", F.last(value, True).over(inner))
+            .join(F.broadcast(before), _PART)
+            .withColumn(name, F.coalesce("_within", "_before"))
+            .drop(_PART, _MID, _LOCAL, "_before", "_within"))
+
+
 def dense_ids(df: DataFrame, order: list[Column], base: Column | int, name: str) -> DataFrame:
     """Give each row ``base + k`` where k = 1, 2, ... is its rank in ``order``."""
     base_c = base if isinstance(base, Column) else F.lit(base)

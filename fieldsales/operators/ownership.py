@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldsales.functions.columns import month_key, wall_clock
 from fieldsales.operators.components import checkpointed
 from fieldsales.operators.facts import live_invoices
-from fieldsales.operators.ordering import with_prior_max, with_row_number
+from fieldsales.operators.ordering import with_prior_max, with_prior_value, with_row_number
 
 # Stands for "before any request" where times are compared.
 BEGINNING = "0001-01-01 00:00:00"
@@ -24,25 +24,54 @@ def _at(time: Column, kind: int, seq: Column) -> Column:
     return F.struct(time.alias("t"), F.lit(kind).alias("kind"), seq.cast("long").alias("seq"))
 
 
+def with_next_move(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """``rows`` with ``next_at``: when a move first takes from ``rep_id`` what it holds since ``at``.
+
+    One sorted pass finds it, however many moves a rep has.
+    """
+    taken = moves.select(F.col("old_rep_id").alias("rep_id"), "at", F.struct("old_rep_id", "at").alias("_move"))
+    placed = with_prior_value(rows.withColumn("_asks", F.lit(True)).unionByName(taken, allowMissingColumns=True),
+                              [F.col("rep_id").asc(), F.col("at").desc(), F.col("_asks").asc_nulls_last()], "_move", "_next")
+    return placed.where("_asks").select(
+        *rows.columns, F.when(F.col("_next.old_rep_id") == F.col("rep_id"), F.col("_next.at")).alias("next_at"))
+
+
+def _steps(moves: DataFrame) -> DataFrame:
+    """Where each move leads (``rep_id``) and when its shops move on (``next_at``)."""
+    return checkpointed(with_next_move(moves.select(F.col("new_rep_id").alias("rep_id"), "at"), moves))
+
+
 def _transfer_paths(moves: DataFrame) -> DataFrame:
     """For each move, itself and all later moves that its shops then follow.
 
     Columns ``first`` (``at`` of the move that starts the path), ``rep_id``
-    (the owner from ``at`` on) and ``next_at`` (when the path goes on).  One
-    round per step of the longest path, over the small table of moves.
+    (the owner from ``at`` on) and ``next_at`` (when the path goes on).  Each
+    round doubles the known length of all paths.
+    """
+    steps = _steps(moves)
+    paths = steps.select(F.col("at").alias("first"), "rep_id", "at", "next_at")
+    jumps = steps.where("next_at IS NOT NULL").select("at", F.col("next_at").alias("to"))
+    while not jumps.isEmpty():
+        further = jumps.select(F.col("at").alias("start"), "to").join(paths.withColumnRenamed("first", "to"), "to")
+        paths = checkpointed(paths.unionByName(further.drop("to").withColumnRenamed("start", "first")))
+        jumps = checkpointed(jumps.join(jumps.select(F.col("at").alias("to"), F.col("to").alias("beyond")), "to").select(
+            "at", F.col("beyond").alias("to")))
+    return paths
+
+
+def transfer_ends(moves: DataFrame) -> DataFrame:
+    """For each move, the last owner (``rep_id``) of the shops it moves, and how many moves took them there.
+
+    Each round doubles the number of moves that are followed.
     """
-    later = moves.select(F.col("old_rep_id").alias("new_rep_id"), F.col("at").alias("next_at"))
-    follow = moves.join(later, "new_rep_id").where("next_at > at").groupBy("at").agg(F.min("next_at").alias("next_at"))
-    steps = checkpointed(moves.join(follow, "at", "left").select(F.col("new_rep_id").alias("rep_id"), "at", "next_at"))
-    reached = steps.select(F.col("at").alias("first"), "rep_id", "at", "next_at")
-    paths = reached
-    while True:
-        reached = checkpointed(reached.where("next_at IS NOT NULL")
-                               .select("first", F.col("next_at").alias("at")).join(steps, "at")
-                               .select("first", "rep_id", "at", "next_at"))
-        if reached.isEmpty():
-            return paths
-        paths = paths.unionByName(reached)
+    ends = _steps(moves).withColumn("hops", F.lit(1))
+    while not ends.where("next_at IS NOT NULL").isEmpty():
+        rest = ends.select(F.col("at").alias("next_at"), F.col("rep_id").alias("_rep"), F.col("hops").alias("_hops"),
+                           F.col("next_at").alias("_next"))
+        ends = checkpointed(ends.join(rest, "next_at", "left").select(
+            F.coalesce("_rep", "rep_id").alias("rep_id"), "at", F.col("_next").alias("next_at"),
+            (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops")))
+    return ends.select("at", "rep_id", "hops")
 
 
 def with_end(given: DataFrame) -> DataFrame:
@@ -65,9 +94,8 @@ def follow_moves(held: DataFrame, moves: DataFrame) -> DataFrame:
     """
     moves = moves.where("old_rep_id <> new_rep_id")
     keys = [c for c in held.columns if c not in ("rep_id", "at", "until")]
-    moved = moves.select("old_rep_id", F.col("at").alias("moved"))
-    passes_on = F.expr("rep_id = old_rep_id AND moved > at AND (until IS NULL OR moved < until)")
-    held = checkpointed(held.join(moved, passes_on, "left").groupBy(held.columns).agg(F.min("moved").alias("moved")))
+    held = checkpointed(with_next_move(held.distinct(), moves).withColumn(
+        "moved", F.when(F.col("until").isNull() | (F.col("next_at") < F.col("until")), F.col("next_at"))).drop("next_at"))
     carried = (held.where("moved IS NOT NULL").select(*keys, "until", F.col("moved").alias("first"))
                .join(_transfer_paths(moves), "first").where("until IS NULL OR at < until"))
     return (held.select(*keys, "rep_id", "at", F.least("moved", "until").alias("until"))
