@@ -56,13 +56,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing root: {args.job}")
     params = dict(p.split("=", 1) for p in args.param)
 
-    from fieldsales.session import build_session
+    from fieldsales.session import build_session, clear_scratch
     spark = build_session(args.master)
     df = jobs[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
+    clear_scratch(spark)
     return 0
 
 

@@ -93,12 +93,16 @@ def wall_clock_of(event: str | Column) -> Column:
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def full_time_text(ts: str | Column) -> Column:
+    """Time as text with six fraction digits, the same in every session time zone."""
+    text = col(ts).cast("string")
+    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
+
+
 def sheet_time_text(ts: str | Column) -> Column:
     """Time as worksheet text: seconds, plus six fraction digits when not zero."""
-    t = col(ts)
-    return F.when(F.date_format(t, "SSSSSS") == "000000",
-                  F.date_format(t, "yyyy-MM-dd HH:mm:ss")) \
-        .otherwise(F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    text = col(ts).cast("string")
+    return F.when(F.length(text) == 19, text).otherwise(full_time_text(ts))
 
 
 def parse_legacy_time(text: str | Column) -> Column:

@@ -6,10 +6,9 @@ key, so even one hot key value is spread when the full key is unique), each
 task numbers its own slice, and the small table of per-slice counts (one row
 per slice, at most ``spark.sql.shuffle.partitions`` rows) supplies the offsets.
 
-The tagged rows are checkpointed to the shared checkpoint folder before the
-offsets are computed: range bounds come from sampling, so a second evaluation
-could cut the slices differently, and a checkpoint also survives lost
-executors.
+The tagged rows are stored in the shared checkpoint folder before the offsets
+are computed: range bounds come from sampling, so a second evaluation could cut
+the slices differently, and a stored table also survives lost executors.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsales.session import checkpoint_root
+from fieldsales.operators.components import checkpointed
 
 _PART, _MID, _LOCAL = "_slice", "_mid", "_local"
 _LOCAL_MASK = (1 << 33) - 1
@@ -25,11 +24,9 @@ _LOCAL_MASK = (1 << 33) - 1
 
 def _tag_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     """Sort globally and tag each row with its slice and position inside it."""
-    checkpoint_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = checkpointed(df.orderBy(*order)
+                          .withColumn(_PART, F.spark_partition_id())
+                          .withColumn(_MID, F.monotonically_increasing_id()))
     return tagged.withColumn(_LOCAL, F.col(_MID).bitwiseAND(F.lit(_LOCAL_MASK)))
 
 

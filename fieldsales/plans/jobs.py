@@ -530,19 +530,22 @@ def delete_accounts(spark, root, out_root: str | None = None) -> DataFrame:
     return ch.outcomes
 
 
-def create_invoices(spark, root, out_root: str | None = None) -> DataFrame:
-    """Outcomes; with ``out_root`` appends accepted invoices and quarantines rejects.
+def create_invoices(spark, root, out_root: str | None = None, apply: bool = False) -> DataFrame:
+    """Outcomes; with ``apply`` accepted invoices join the invoice table in ``root``.
 
-    A rerun against the same ``out_root`` skips requests whose seq already has
-    an outcome there, so nothing is appended twice.
+    ``out_root`` puts accepted invoices and quarantined requests elsewhere.
+    Either way a rerun skips requests whose seq already has an outcome there,
+    so nothing is added twice.
     """
+    from fieldsales.streaming import jobs as streaming
     t = _t(spark, root)
+    if apply:
+        return streaming.stream_create_invoices(spark, root, out_root, apply=True)
     if not out_root:
         return changes.create_invoices(t.invoice_requests, t.shops, t.invoices).outcomes
-    from fieldsales.streaming.jobs import apply_invoice_requests, next_batch_id, read_outcomes
-    apply_invoice_requests(spark, t.invoice_requests, t.shops, t.invoices, out_root,
-                           batch_id=next_batch_id(spark, out_root))
-    return read_outcomes(spark, out_root).select("seq", "ok", "reject_reason", "invoice_id", "amount")
+    streaming.apply_invoice_requests(spark, t.invoice_requests, t.shops, t.invoices, out_root,
+                                     batch_id=streaming.next_batch_id(spark, out_root))
+    return streaming.read_outcomes(spark, out_root).select("seq", "ok", "reject_reason", "invoice_id", "amount")
 
 
 def soft_delete_invoices(spark, root, out_root: str | None = None) -> DataFrame:

@@ -69,6 +69,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_given: list[str] = []   # every scratch folder that this process has named
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark).rstrip('/')}/fieldsales-{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/fieldsales-{name}-{uuid.uuid4().hex}"
+    _given.append(path)
+    return path
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables that jobs of this process have left in the checkpoint folder.
+
+    Results that were not written or collected yet read from them, so call this last.
+    """
+    for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, _given):
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _given.clear()

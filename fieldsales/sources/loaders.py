@@ -49,40 +49,40 @@ def write_invoices(merged: DataFrame, out_path: str, mode: str = "errorifexists"
 
 
 ADMIN_USERNAME = "admin"
-BASE_TABLES = ("accounts", "shops", "invoices")
+BASE_TABLES = ("accounts", "account_id_marks", "shops", "invoices")
 
 
-def ensure_admin(accounts: DataFrame, admin_hash: str) -> DataFrame:
-    """Accounts plus an active 'admin' when no account has exactly that name.
+def missing_admin(accounts: DataFrame, admin_hash: str) -> DataFrame:
+    """One active 'admin' account when no account has exactly that name, else no row.
 
-    The new row gets the next user_id (1 for an empty table).  Running it on
-    its own output changes nothing.
+    It gets the next user_id (1 for an empty table).
     """
     if not (isinstance(admin_hash, str) and len(admin_hash) == 64):
         raise ValueError("admin_hash must be a 64-character digest")
-    accounts = upgrade_schema(accounts, "accounts")
     has_admin = accounts.where(F.col("username") == ADMIN_USERNAME).exists()
     next_id = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0)) + 1).scalar()
-    seed = accounts.sparkSession.range(1).select(
+    return accounts.sparkSession.range(1).select(
         next_id.cast("long").alias("user_id"), F.lit(ADMIN_USERNAME).alias("username"),
         F.lit(admin_hash).alias("password_hash"), F.lit("Admin").alias("role"),
         F.lit(True).alias("is_active")).where(~has_admin)
-    return accounts.unionByName(seed)
+
+
+def ensure_admin(accounts: DataFrame, admin_hash: str) -> DataFrame:
+    """Accounts plus the missing admin; running it on its own output changes nothing."""
+    accounts = upgrade_schema(accounts, "accounts")
+    return accounts.unionByName(missing_admin(accounts, admin_hash))
 
 
 def init_tables(spark: SparkSession, root: str, admin_hash: str) -> DataFrame:
     """Create missing base tables empty, make sure an admin exists; return accounts.
 
-    Existing tables are never rewritten except accounts, and that only when
-    the admin row was added; the new accounts are checkpointed first so the
-    overwrite never reads the folder it replaces.
+    Rows on file are never rewritten: an admin that is missing is appended, so
+    a run that fails midway loses nothing.
     """
-    from fieldsales.session import checkpoint_root
-    checkpoint_root(spark)
     for name in BASE_TABLES:
         spark.createDataFrame([], schemas.TABLES[name]).write.mode("ignore").parquet(table_path(root, name))
-    accounts = spark.read.parquet(table_path(root, "accounts"))
-    after = ensure_admin(accounts, admin_hash).checkpoint(eager=True)
-    if after.count() != accounts.count():
-        after.write.mode("overwrite").parquet(table_path(root, "accounts"))
-    return after
+    path = table_path(root, "accounts")
+    admin = missing_admin(upgrade_schema(spark.read.parquet(path), "accounts"), admin_hash).collect()
+    if admin:
+        spark.createDataFrame(admin, schemas.ACCOUNTS).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(schemas.ACCOUNTS).parquet(path)

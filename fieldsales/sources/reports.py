@@ -13,12 +13,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.functions.columns import sheet_time_text
+from fieldsales.functions.columns import full_time_text, sheet_time_text
 from fieldsales.operators.facts import REPORT_COLUMNS
 from fieldsales.sources import schemas
 from fieldsales.sources.tables import conform
 
-CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Reading a report back: a quoted empty field is '' and an unquoted empty field is NULL
 # (the NUL character never occurs, so no other text reads as NULL).
 CSV_READ_OPTIONS = {
@@ -27,7 +26,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": CSV_TIME,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
     "multiLine": "true",
     "nullValue": "\u0000",
@@ -49,7 +48,7 @@ class EmptyReport(ValueError):
 
 def _csv_field(name: str, kind: str) -> Column:
     """One field as CSV text: quotes doubled, special characters and '' quoted, NULL left empty."""
-    text = F.date_format(name, CSV_TIME) if kind == "timestamp_ntz" else F.col(name).cast("string")
+    text = full_time_text(name) if kind == "timestamp_ntz" else F.col(name).cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when((text == "") | text.rlike('[,"\\t\\r\\n]'), quoted).otherwise(text), F.lit(""))
 

@@ -36,13 +36,61 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, object] | N
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` and conform it to its declared schema."""
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def folder_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers N of all folders ``name=N`` in ``path``, in order."""
+    if not exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in files]
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{name}="))
+
+
+def change_log(root: str, kind: str) -> str:
+    """Where jobs keep invoices ``created`` or ``deleted`` since the invoice table was written."""
+    return f"{root.rstrip('/')}/invoices_{kind}"
+
+
+def _finished(spark: SparkSession, log: str, mark: str, rows: str) -> list[str]:
+    """Folders with the ``rows`` of all batches whose last output, ``mark``, exists."""
+    return [f"{log}/{rows}/batch_id={b}" for b in folder_numbers(spark, f"{log}/{mark}", "batch_id")]
+
+
+def with_changes(spark: SparkSession, root: str, invoices: DataFrame, marks: bool = True) -> DataFrame:
+    """``invoices`` with those created since, and marked as deleted where a request asked for it.
+
+    Without such changes the table is returned as it is.  ``marks=False``
+    leaves the deletions out.
+    """
+    created = _finished(spark, change_log(root, "created"), "progress", "invoices")
+    deleted = _finished(spark, change_log(root, "deleted"), "applied", "applied") if marks else []
+    if created:
+        invoices = invoices.unionByName(conform(spark.read.parquet(*created), schemas.INVOICES))
+    if deleted:
+        gone = spark.read.parquet(*deleted).select("invoice_id").distinct().withColumn("_gone", F.lit(True))
+        invoices = invoices.join(gone, "invoice_id", "left").withColumn(
+            "is_deleted", F.coalesce("_gone", "is_deleted")).select(*schemas.INVOICES.fieldNames())
+    return invoices
+
+
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` under ``root`` as last written, conformed to its declared schema."""
     schema = schemas.TABLES[name]
     df = spark.read.parquet(table_path(root, name))
     return conform(df, schema, schemas.UPGRADE_DEFAULTS.get(name))
 
 
+def read_table(spark: SparkSession, root: str, name: str, marks: bool = True) -> DataFrame:
+    """Read table ``name`` under ``root``; invoices come with the changes made since they were written."""
+    stored = read_stored(spark, root, name)
+    return with_changes(spark, root, stored, marks) if name == "invoices" else stored
+
+
 def upgrade_schema(df: DataFrame, name: str) -> DataFrame:
     """Bring an older copy of base table ``name`` to the current columns."""
     return conform(df, schemas.TABLES[name], schemas.UPGRADE_DEFAULTS.get(name))
@@ -70,7 +118,7 @@ def read_invoices_between(spark: SparkSession, root: str, start_date, end_date)
                               for f in raw.schema.fields])
         raw = spark.read.schema(typed).parquet(path)
         raw = raw.where(F.col("month").between(_month(start_date), _month(end_date)))
-    return conform(raw, schemas.INVOICES, schemas.UPGRADE_DEFAULTS.get("invoices"))
+    return with_changes(spark, root, conform(raw, schemas.INVOICES, schemas.UPGRADE_DEFAULTS.get("invoices")))
 
 
 @dataclass

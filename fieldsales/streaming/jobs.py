@@ -25,7 +25,7 @@ from fieldsales.operators import changes, directory, facts, performance
 from fieldsales.operators.components import checkpointed
 from fieldsales.session import scratch_path
 from fieldsales.sources import schemas
-from fieldsales.sources.tables import Tables, table_path
+from fieldsales.sources.tables import Tables, change_log, exists, folder_numbers, read_stored, read_table, table_path
 
 ALERT_WINDOW = "10 minutes"
 ALERT_FAILURES = 5
@@ -53,25 +53,9 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The numbers N of all folders ``name=N`` in ``path``, in order."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not _exists(spark, path):
-        return []
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-    names = [f.getPath().getName() for f in files]
-    return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{name}="))
-
-
 def _batches_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows committed by earlier batches under ``path`` (partitioned by batch_id)."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
 
@@ -103,7 +87,7 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
         done = done.where(F.col("seq").between(lo, hi))
     fresh = requests.join(done.select("seq"), "seq", "left_anti")
     # The invoice table may hold earlier batches' rows by now; ids go on from the greater of the two.
-    earlier = [b for b in _numbers(spark, f"{root}/progress", "batch_id") if b < batch_id]
+    earlier = [b for b in folder_numbers(spark, f"{root}/progress", "batch_id") if b < batch_id]
     issued = spark.read.parquet(f"{root}/progress/batch_id={earlier[-1]}").first()[0] if earlier else 0
     stored = start_invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0))).first()[0]
     last = max(issued, stored)
@@ -119,7 +103,7 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
 def next_batch_id(spark: SparkSession, out_root: str) -> int:
     """The first unused batch id under ``out_root`` (0 for a fresh folder)."""
     path = f"{out_root.rstrip('/')}/progress"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return 0
     last = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
     return 0 if last is None else int(last) + 1
@@ -145,11 +129,15 @@ def read_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_create_invoices(spark: SparkSession, root: str, out_root: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
-    """Create invoices from the request stream; returns every request's outcome."""
+                           checkpoint: str | None = None, apply: bool = False) -> DataFrame:
+    """Create invoices from the request stream; returns every request's outcome.
+
+    With ``apply`` the new invoices join the invoice table in ``root``, and the
+    next run goes on with the requests that have arrived since.
+    """
     t = Tables(spark, root)
-    out_root = out_root or scratch_path(spark, "stream-invoices")
-    run_create_invoices(spark, table_path(root, "invoice_requests"), t.shops, t.invoices, out_root,
+    out_root = out_root or (change_log(root, "created") if apply else scratch_path(spark, "stream-invoices"))
+    run_create_invoices(spark, table_path(root, "invoice_requests"), t.shops, read_stored(spark, root, "invoices"), out_root,
                         checkpoint or f"{out_root}/_checkpoint")
     return read_outcomes(spark, out_root).select("seq", "ok", "reject_reason", "invoice_id", "amount")
 
@@ -190,20 +178,16 @@ def run_soft_deletes(spark: SparkSession, deletes_path: str, start_invoices: Dat
     _run(stream.writeStream.foreachBatch(each), checkpoint)
 
 
-def invoices_after_deletes(spark: SparkSession, start_invoices: DataFrame, out_root: str) -> DataFrame:
-    """The invoice table with is_deleted set for every applied id."""
-    applied = spark.read.parquet(f"{out_root.rstrip('/')}/applied").select("invoice_id").distinct()
-    return start_invoices.join(applied.withColumn("_hit", F.lit(True)), "invoice_id", "left") \
-        .withColumn("is_deleted", F.when(F.col("_hit"), F.lit(True)).otherwise(F.col("is_deleted"))) \
-        .drop("_hit")
-
-
 def stream_soft_deletes(spark: SparkSession, root: str, out_root: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    out_root = out_root or scratch_path(spark, "stream-deletes")
-    run_soft_deletes(spark, table_path(root, "invoice_deletes"), t.invoices, out_root,
-                     checkpoint or f"{out_root}/_checkpoint")
+                        checkpoint: str | None = None, apply: bool = False) -> DataFrame:
+    """Mark invoices as deleted as requests arrive; returns every request's outcome.
+
+    With ``apply`` the marks show in the invoice table in ``root`` from now on.
+    """
+    out_root = out_root or (change_log(root, "deleted") if apply else scratch_path(spark, "stream-deletes"))
+    # Marks of earlier batches are known from their own log, so a batch that runs again finds the same table.
+    start = read_table(spark, root, "invoices", marks=False)
+    run_soft_deletes(spark, table_path(root, "invoice_deletes"), start, out_root, checkpoint or f"{out_root}/_checkpoint")
     return read_outcomes(spark, out_root).select("seq", "ok", "reject_reason", "changed")
 
 
@@ -224,9 +208,9 @@ def read_sums(spark: SparkSession, path: str, keys: list[str], before: int | Non
 
     Only the last stored totals and the batches since then are read.
     """
-    batches = [b for b in _numbers(spark, path, "batch_id") if before is None or b < before]
+    batches = [b for b in folder_numbers(spark, path, "batch_id") if before is None or b < before]
     # Totals are stored ahead of the batch they are named for, so they are whole once it exists.
-    stored = [t for t in _numbers(spark, f"{path}_so_far", "before") if t in batches]
+    stored = [t for t in folder_numbers(spark, f"{path}_so_far", "before") if t in batches]
     since = stored[-1] if stored else 0
     sums = spark.read.parquet(*[f"{path}/batch_id={b}" for b in batches if b >= since])
     if stored:
@@ -237,7 +221,7 @@ def read_sums(spark: SparkSession, path: str, keys: list[str], before: int | Non
 def _write_sums(stream: DataFrame, keys: list[str], partial_sums, path: str, checkpoint: str) -> None:
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id and batch_id % TOTALS_EVERY == 0 and not _exists(spark, f"{path}/batch_id={batch_id}"):
+        if batch_id and batch_id % TOTALS_EVERY == 0 and not exists(spark, f"{path}/batch_id={batch_id}"):
             read_sums(spark, path, keys, before=batch_id).write.mode("overwrite").parquet(
                 f"{path}_so_far/before={batch_id}")
         _write_batch(partial_sums(batch), path, batch_id)
