@@ -19,9 +19,9 @@ import sys
 
 def _jobs() -> dict:
     from fieldsales.plans import jobs
-    from fieldsales.streaming import jobs as streaming
+    from fieldsales.streaming import jobs as streaming, lockouts
     found = {}
-    for module in (jobs, streaming):
+    for module in (jobs, streaming, lockouts):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

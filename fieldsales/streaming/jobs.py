@@ -48,7 +48,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     return reader.parquet(source_glob(path))
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -60,7 +60,7 @@ def _batches_before(spark: SparkSession, path: str, batch_id: int, schema: str)
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
@@ -92,12 +92,12 @@ def apply_invoice_requests(spark: SparkSession, requests: DataFrame, shops: Data
     stored = start_invoices.agg(F.coalesce(F.max("invoice_id"), F.lit(0))).first()[0]
     last = max(issued, stored)
     batch = changes.price_invoice_requests(fresh, shops, last, label)
-    _write_batch(batch.outcomes, f"{root}/outcomes", batch_id)
-    _write_batch(batch.new_invoices, f"{root}/invoices", batch_id)
-    _write_batch(batch.rejected, f"{root}/quarantine", batch_id)
+    write_batch(batch.outcomes, f"{root}/outcomes", batch_id)
+    write_batch(batch.new_invoices, f"{root}/invoices", batch_id)
+    write_batch(batch.rejected, f"{root}/quarantine", batch_id)
     outcomes = spark.read.parquet(f"{root}/outcomes/batch_id={batch_id}")
     progress = outcomes.agg((last + F.count_if("ok")).cast("long").alias("last_id"))
-    _write_batch(progress, f"{root}/progress", batch_id)
+    write_batch(progress, f"{root}/progress", batch_id)
 
 
 def next_batch_id(spark: SparkSession, out_root: str) -> int:
@@ -121,7 +121,7 @@ def run_create_invoices(spark: SparkSession, requests_path: str, shops: DataFram
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_invoice_requests(spark, batch, shops, greatest, out_root, batch_id)
 
-    _run(stream.writeStream.foreachBatch(each), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(each), checkpoint)
 
 
 def read_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
@@ -163,9 +163,9 @@ def apply_delete_requests(spark: SparkSession, deletes: DataFrame, start_invoice
     out = base.join(ids, "seq").join(seen_flag, "invoice_id", "left").select(
         "seq", "ok", "reject_reason",
         F.when(F.col("ok"), F.col("changed") & F.col("_seen").isNull()).alias("changed"))
-    _write_batch(out, f"{root}/outcomes", batch_id)
+    write_batch(out, f"{root}/outcomes", batch_id)
     applied = out.where("ok").join(ids, "seq").select("invoice_id").distinct()
-    _write_batch(applied, f"{root}/applied", batch_id)
+    write_batch(applied, f"{root}/applied", batch_id)
 
 
 def run_soft_deletes(spark: SparkSession, deletes_path: str, start_invoices: DataFrame,
@@ -175,7 +175,7 @@ def run_soft_deletes(spark: SparkSession, deletes_path: str, start_invoices: Dat
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_delete_requests(spark, batch, start_invoices, out_root, batch_id)
 
-    _run(stream.writeStream.foreachBatch(each), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(each), checkpoint)
 
 
 def stream_soft_deletes(spark: SparkSession, root: str, out_root: str | None = None,
@@ -224,9 +224,9 @@ def _write_sums(stream: DataFrame, keys: list[str], partial_sums, path: str, che
         if batch_id and batch_id % TOTALS_EVERY == 0 and not exists(spark, f"{path}/batch_id={batch_id}"):
             read_sums(spark, path, keys, before=batch_id).write.mode("overwrite").parquet(
                 f"{path}_so_far/before={batch_id}")
-        _write_batch(partial_sums(batch), path, batch_id)
+        write_batch(partial_sums(batch), path, batch_id)
 
-    _run(stream.writeStream.foreachBatch(each), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(each), checkpoint)
 
 
 def run_shop_totals(spark: SparkSession, invoices_path: str, out_root: str, checkpoint: str,
@@ -292,7 +292,7 @@ def run_publish_append(spark: SparkSession, invoices_path: str, shops: DataFrame
     rows = facts.joined_live(stream, shops, accounts).select(
         "invoice_id", sheet_time_text("created_at").alias("created_at"), "client_name",
         "product_name", "quantity", "amount", "rep_name")
-    _run(rows.writeStream.format("parquet").option("path", sheet_path).outputMode("append"), checkpoint)
+    run_to_end(rows.writeStream.format("parquet").option("path", sheet_path).outputMode("append"), checkpoint)
 
 
 def stream_publish_append(spark: SparkSession, root: str, out_root: str | None = None,
