@@ -78,6 +78,19 @@ def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str) ->
             .drop(_PART, _MID, _LOCAL, "_before", "_within"))
 
 
+def with_prior_sum(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows strictly before, in ``order`` (0 for the first)."""
+    tagged = _tag_sorted(df, list(order))
+    per_slice = tagged.groupBy(_PART).agg(F.sum(value).alias("_sum"))
+    before = per_slice.select(_PART, F.sum("_sum").over(
+        Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    inner = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.withColumn("_within", F.sum(value).over(inner))
+            .join(F.broadcast(before), _PART)
+            .withColumn(name, F.coalesce("_before", F.lit(0)) + F.coalesce("_within", F.lit(0)))
+            .drop(_PART, _MID, _LOCAL, "_before", "_within"))
+
+
 def with_prior_value(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: the last non-NULL ``value`` of all rows strictly before, in ``order``."""
     tagged = _tag_sorted(df, list(order))

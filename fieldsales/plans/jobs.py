@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsales.functions.labels import period_bounds, with_sheet_headers
-from fieldsales.operators import (changes, directory, duplicates, facts, ownership, performance, quality,
-                                  sketches, suggestions, trends)
+from fieldsales.operators import (changes, directory, duplicates, facts, levels, ownership, performance, quality,
+                                  sketches, suggestions, territories, trends)
 from fieldsales.session import scratch_path
 from fieldsales.sources import loaders, reports
 from fieldsales.sources.tables import Tables, table_path
@@ -399,6 +399,18 @@ def next_client_code(spark, root) -> DataFrame:
     return directory.next_client_code(_t(spark, root).shops)
 
 
+def rebalance_territories(spark, root) -> DataFrame:
+    """Shops to hand to other reps so that no rep sells far more than the rest."""
+    t = _t(spark, root)
+    return territories.rebalance_territories(t.invoices, t.shops, t.accounts)
+
+
+def sales_change_points(spark, root) -> DataFrame:
+    """Each rep's periods of steady weekly sales, to see when its sales shifted and by how much."""
+    t = _t(spark, root)
+    return levels.sales_change_points(t.invoices, t.shops, t.accounts)
+
+
 # ------------------------------------------------------------ data quality
 
 def orphan_rows(spark, root) -> DataFrame:
