@@ -19,7 +19,7 @@ def composed(text: pd.Series) -> pd.Series:
     return text.str.normalize("NFC")
 
 
-def _plain(text: str) -> Column:
+def plain_text(text: str) -> Column:
     """The text without differences of accent encoding, case and spacing."""
     return F.trim(F.regexp_replace(F.lower(composed(F.col(text))), r"[ \t\r\n]+", " "))
 
@@ -34,8 +34,8 @@ def duplicate_shops(shops: DataFrame) -> DataFrame:
     """
     digits = F.regexp_replace("phone", "[^0-9]", "")
     phone = F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS)))
-    texts = shops.select("client_id", phone.alias("phone"), _plain("name").alias("name"),
-                         _plain("address").alias("address"))
+    texts = shops.select("client_id", phone.alias("phone"), plain_text("name").alias("name"),
+                         plain_text("address").alias("address"))
     # Neither text holds a line break any more, so it separates them; a digest keeps the key short.
     place = F.when((F.col("name") != "") & (F.col("address") != ""),
                    F.sha2(F.concat_ws("\n", "name", "address"), 256))

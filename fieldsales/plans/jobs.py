@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldsales.functions.labels import period_bounds, with_sheet_headers
 from fieldsales.operators import (changes, directory, duplicates, facts, levels, ownership, performance, quality,
-                                  sketches, suggestions, territories, trends)
+                                  sketches, spelling, suggestions, territories, trends)
 from fieldsales.session import scratch_path
 from fieldsales.sources import loaders, reports
 from fieldsales.sources.tables import Tables, table_path
@@ -426,6 +426,10 @@ def duplicate_shops(spark, root) -> DataFrame:
     return duplicates.duplicate_shops(_t(spark, root).shops)
 
 
+def misspelt_duplicate_shops(spark, root) -> DataFrame:
+    return spelling.misspelt_duplicate_shops(_t(spark, root).shops)
+
+
 def duplicate_submissions(spark, root) -> DataFrame:
     return quality.duplicate_submissions(_t(spark, root).invoices)
 
