@@ -107,7 +107,7 @@ def late_invoices(invoices: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFra
 
 
 MEDIAN_ACCURACY = 100_000
-# A hot group's rows are spread over this many join keys.
+# A hot group's rows are spread over this many join keys, by all their columns: one value may be most of a group.
 SALTS = 16
 
 
@@ -146,7 +146,7 @@ def _bracketed_median(df: DataFrame, key: str, value: str, name: str, accuracy:
     v = F.col(value)
     place = F.when(v < F.col("_lo"), F.lit(-1)).when(v > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
     salted = stats.select(key, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    counts = (df.select(key, value, F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int").alias("_salt"))
+    counts = (df.select(key, value, F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int").alias("_salt"))
               .where(v.isNotNull()).join(salted, [key, "_salt"])
               .groupBy(key, place.alias("_place"), F.when(place == 0, v).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c"))

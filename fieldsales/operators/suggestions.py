@@ -10,6 +10,9 @@ from fieldsales.operators.components import checkpointed
 from fieldsales.operators.facts import live_invoices
 
 
+BASKET_SHARE = 1000   # products of a basket that one key pairs with all its others
+
+
 def shop_product_suggestions(invoices: DataFrame, shops: DataFrame, k: int = 3,
                              min_shops: int = 5) -> DataFrame:
     """Each shop's ``k`` best products that it never bought.
@@ -39,7 +42,11 @@ def shop_product_suggestions(invoices: DataFrame, shops: DataFrame, k: int = 3,
     items = checkpointed(bought.join(baskets, "client_id").select(*basket, "product", "shops"))
 
     other = items.select(*basket, F.col("product").alias("offer"))
-    together = (items.join(other, basket).where(F.col("product") < F.col("offer"))
+    # The pairs of a large basket are spread over several keys: each of its products meets all others at one of them.
+    shares = F.expr(f"items div {BASKET_SHARE} + 1")
+    spread = items.withColumn("share", F.pmod(F.xxhash64("product"), shares))
+    met = other.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    together = (spread.join(met, [*basket, "share"]).where(F.col("product") < F.col("offer"))
                 .groupBy("product", "offer").agg(F.sum("shops").alias("both")).where(F.col("both") >= min_shops))
     pairs = together.union(together.select("offer", "product", "both"))
     rules = pairs.join(buyers, "product").select("product", "offer", (F.col("both") / F.col("n")).alias("score"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fieldsales.functions.labels import period_bounds, with_sheet_headers
 from fieldsales.operators import (changes, directory, duplicates, facts, levels, ownership, performance, quality,
-                                  sketches, spelling, suggestions, territories, trends)
+                                  sketches, spelling, suggestions, territories, trends, upkeep)
+from fieldsales.operators.components import checkpointed
 from fieldsales.session import scratch_path
 from fieldsales.sources import loaders, reports
 from fieldsales.sources.tables import Tables, table_path
@@ -44,6 +45,23 @@ def rep_performance(spark, root) -> DataFrame:
     return performance.rep_performance(t.invoices, t.shops, t.accounts)
 
 
+def leaderboard_changes(spark, root, totals_path: str | None = None, out_path: str | None = None) -> DataFrame:
+    """The leaderboard as waiting invoice and delete requests will leave it, with each rep's former position.
+
+    ``totals_path`` names totals per shop that an earlier run wrote to
+    ``out_path``; the invoice table is then read for changed invoices only.
+    """
+    t = _t(spark, root)
+    totals = checkpointed(spark.read.parquet(totals_path) if totals_path else performance.per_shop_totals(t.invoices))
+    asked = t.invoice_deletes.select("invoice_id").distinct()
+    deleted = t.invoices.join(asked, "invoice_id", "left_semi")
+    created = changes.create_invoices(t.invoice_requests, t.shops, t.invoices).new_invoices
+    after = checkpointed(upkeep.updated_totals(totals, deleted, created))
+    if out_path:
+        after.write.mode("errorifexists").parquet(out_path)
+    return upkeep.leaderboard_changes(totals, after, t.shops, t.accounts)
+
+
 def overall_summary(spark, root) -> DataFrame:
     return performance.overall_summary(_t(spark, root).invoices)
 
