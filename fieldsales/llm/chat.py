@@ -53,10 +53,21 @@ class Layout:
         return frozenset(f for _, fields in self.turns for f in fields)
 
     def read(self, record: dict) -> list[tuple[str, str]]:
+        """The record's turns; a missing or null text is empty, any other that is no text is a ``ValueError``."""
         if self.messages:
-            return [(self.roles.get(m[self.role] or "", m[self.role] or ""), m[self.text] or "")
-                    for m in record[self.messages]]
-        return [(role, "\n\n".join(record[f] or "" for f in fields)) for role, fields in self.turns]
+            messages = record[self.messages]
+            if not isinstance(messages, list) or not all(isinstance(m, dict) for m in messages):
+                raise ValueError(f"{self.messages} is no list of messages")
+            roles = [_words(m, self.role) for m in messages]
+            return [(self.roles.get(role, role), _words(m, self.text)) for role, m in zip(roles, messages)]
+        return [(role, "\n\n".join(_words(record, f) for f in fields)) for role, fields in self.turns]
+
+
+def _words(record: dict, name: str) -> str:
+    value = record.get(name)
+    if value is not None and not isinstance(value, str):
+        raise ValueError(f"{name} is no text")
+    return value or ""
 
 
 LAYOUTS = (
@@ -111,20 +122,27 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unquote(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+def _turns(record: str | None, known: dict[str, Layout], fields: frozenset[str]) -> tuple[str | None, list[tuple[str, str]]]:
+    """Layout name and turns of a record; no name where none fits.  Fields of no layout do not count."""
+    try:
+        value = json.loads(record or "null")
+        layout = known[fingerprint(fields.intersection(field_paths(value)))]
+        return layout.name, layout.read(value)
+    except (ValueError, KeyError, RecursionError):
+        return None, []
+
+
 def _format(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
     # An empty list of messages has no inner paths.
     known |= {fingerprint([layout.messages]): layout for layout in LAYOUTS if layout.messages}
+    fields = frozenset().union(*(layout.paths() for layout in LAYOUTS))
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
         rows = []
         for record in batch.column("record").to_pylist():
-            try:
-                value = json.loads(record or "null")
-            except ValueError:
-                value = None
-            layout = known.get(fingerprint(field_paths(value)))
-            rows.append((layout.name, *write_turns(layout.read(value))) if layout else (None, None, None))
+            name, turns = _turns(record, known, fields)
+            rows.append((name, *write_turns(turns)) if name else (None, None, None))
         names, texts, losses = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [batch.column("conv_id"), pa.array(names, pa.string()), pa.array(texts, pa.string()), pa.array(losses, spans)],

@@ -48,6 +48,11 @@ def _groups(keys: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.n
     return keys, checks, ids, new, np.repeat(ids[starts], sizes), np.repeat(ids[starts + sizes - 1], sizes)
 
 
+def _share(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges each hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def pack(keys: np.ndarray, checks: np.ndarray | None, ids: np.ndarray, parts: int, only_later: bool) -> pa.RecordBatch:
     """One task's entries: those decided already, and one of each key for the rest.
 
@@ -58,7 +63,10 @@ def pack(keys: np.ndarray, checks: np.ndarray | None, ids: np.ndarray, parts: in
     rows = []
     for settled, chosen in ((True, ids > least if only_later else least < most), (False, new)):
         k, c, i, later = keys[chosen], checks[chosen], ids[chosen], (ids > least)[chosen]
-        part = ((k >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        # What is decided already goes by document, so that a frequent key's part has one entry of each task.
+        part = _share(mix(i.view(np.uint64)) if settled else k, parts) + parts * settled
+        order = np.argsort(part, kind="stable")
+        part, k, c, i, later = (x[order] for x in (part, k, c, i, later))
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         for a, b in zip(cuts, np.append(cuts[1:], len(k))):
             names, which = np.unique(i[a:b], return_inverse=True)
@@ -87,9 +95,9 @@ def _resolve(entries: pa.Table, only_later: bool, buckets: int) -> pa.Table:
         chosen = ids > least if only_later else least < most
         found.append((ids[chosen], keys[chosen], (ids > least)[chosen]))
     ids, keys, later = map(np.concatenate, zip(*found))
-    bucket = (mix(ids.view(np.uint64)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    bucket = _share(mix(ids.view(np.uint64)), buckets)
     order = np.argsort(bucket, kind="stable")
-    bucket, ids, keys, later = (x[order] for x in (bucket.astype(np.int64), ids, keys, later))
+    bucket, ids, keys, later = (x[order] for x in (bucket, ids, keys, later))
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
     return pa.Table.from_pylist(
         [{"bucket": int(bucket[a]), "ids": ids[a:b].tobytes(), "keys": keys[a:b].tobytes(), "later": later[a:b].tobytes()}

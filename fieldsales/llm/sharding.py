@@ -57,7 +57,9 @@ def propagate(linked: DataFrame, capacities: list[int], rounds: int) -> DataFram
         best = held.groupBy("link").agg(
             F.max(F.struct((free > 0).alias("open"), "here", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"),
             F.sum("here").alias("members"))
-        wanted = linked.join(best.select("link", "members", F.col("best.shard").alias("target")), "link")
+        # A very large group meets its target shard by shard, never all at one key.
+        targets = held.select("link", "shard").join(best.select("link", "members", F.col("best.shard").alias("target")), "link")
+        wanted = linked.join(targets, ["link", "shard"])
         moving = F.col("target") != F.col("shard")
         demand = dict(wanted.where(moving).groupBy("target").count().collect())
         if not demand:
@@ -85,17 +87,18 @@ def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 6) -> DataFra
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(F.col("text").cast("binary")).alias("link")), "nodes")
     total = nodes.count()
     capacities = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = nodes.where("link is not null").groupBy("link").count().where("count > 1").select("link")
+    started = nodes.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    groups = started.where("link is not null").groupBy("link", "shard").count().withColumn(
+        "members", F.sum("count").over(Window.partitionBy("link"))).where("members > 1").select("link", "shard")
     groups = saved(groups, "groups")
-    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    linked = saved(nodes.join(groups, "link", "left_semi").select(*nodes.columns, start.alias("shard")), "linked")
+    linked = saved(started.join(groups, ["link", "shard"], "left_semi").select(*nodes.columns, "shard"), "linked")
     linked = propagate(linked, capacities, rounds)
 
     seats = saved(_numbered(linked, "shard", F.xxhash64("doc_id")), "seats")
     full = F.get(_by_shard(capacities), F.col("shard"))
     stay = seats.where(F.col("number") < full).withColumnRenamed("number", "slot")
     rest = seats.where(F.col("number") >= full).drop("number", "shard").unionByName(
-        nodes.join(groups, "link", "left_anti"))
+        started.join(groups, ["link", "shard"], "left_anti").drop("shard"))
     # The remaining rows are numbered once and take the free places shard by shard.
     taken = [min(n, c) for n, c in zip(_loads(linked, shards), capacities)]
     ends = [sum(c - t for c, t in zip(capacities[:s + 1], taken[:s + 1])) for s in range(shards)]

@@ -102,7 +102,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     closing = placed.join(F.broadcast(before), (F.col("range") == F.col("own")) & (order == F.col("first"))).select(
         "doc_id", "text", F.col("before").alias("range"), F.lit(True).alias("closing"))
     both = placed.select("doc_id", "text", "range", F.lit(False).alias("closing")).union(closing)
-    return both.repartition("range").sortWithinPartitions("range", "closing", "doc_id", F.xxhash64("text"))
+    # A partition for each range, as hashing would put several into one.
+    return both.repartitionById(count, "range").sortWithinPartitions("range", "closing", "doc_id", F.xxhash64("text"))
 
 
 def _search(bounds: list, low: int, high: int) -> str:

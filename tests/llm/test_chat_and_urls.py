@@ -29,6 +29,19 @@ def test_layouts_give_the_same_turns(spark):
     assert found[4] is None and found[9] is None
 
 
+def test_odd_records_do_not_stop_the_others(spark):
+    # Made-up records with broken or missing parts, and with fields that no layout knows.
+    records = {1: {"messages": None}, 2: {"messages": [{"role": "user"}, {"role": "assistant", "content": "Hello"}]},
+               3: {"prompt": 5, "completion": "x"}, 4: {"messages": [{"role": "user", "content": ["a", "b"]}]},
+               5: {"messages": [{"role": None, "content": None}]}, 6: {"messages": "text"}, 7: {"messages": ["text"]}, 8: [], 9: 3,
+               10: {"id": "a1", "messages": [{"role": "user", "content": "Hi", "weight": 1}], "meta": {"source": "web"}}, 11: {"messages": []}}
+    rows = [(i, json.dumps(r)) for i, r in records.items()] + [(12, "{broken"), (13, "[" * 100_000), (14, "")]
+    found = {r.conv_id: r.text for r in chat.format_records(spark.createDataFrame(rows, "conv_id long, record string")).collect()}
+    assert len(found) == 14
+    assert {i: t for i, t in found.items() if t is not None} == {
+        2: "<turn user>\n</turn>\n<turn assistant>\nHello</turn>\n", 5: "<turn >\n</turn>\n", 10: "<turn user>\nHi</turn>\n", 11: ""}
+
+
 def test_longest_rule_decides(spark):
     rows = [("https://A.Example.com/en/1?x", "block"), ("http://m.www.example.com/en/", "allow"), ("http://b.com/x", "allow"),
             ("http://x.net/es/1", "block"), ("http://badcom/x", None), ("http://b.com", None), ("b.com/x", None), (None, None)]
