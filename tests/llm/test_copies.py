@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from fieldsales.llm import near_copies, passages, repeats
@@ -40,9 +42,9 @@ def test_one_document_of_each_group_stays(docs):
     assert len(ids) == len(set(ids)) and None in ids
 
 
-def _windows(size):
+def _windows(size, rows=None):
     first, last = {}, {}
-    for i, text, *_ in documents():
+    for i, text, *_ in rows or documents():
         w = words(text)
         for k in range(len(w) - size + 1 if i is not None else 0):
             key = tuple(w[k:k + size])
@@ -65,21 +67,35 @@ def test_repeated_passages_are_cut(docs):
         assert untouched is ... or r.text == untouched
 
 
-def test_shared_passages_are_found_whole(docs):
-    first, last = _windows(50)
+def _mosaics():
+    """Texts of overlapping cuts of few passages of few words, some under one id: matches end everywhere."""
+    rng = random.Random(3)
+    pool = [[f"w{rng.randrange(n)}" for _ in range(60)] for n in (2, 3, 3, 50, 50, 50)]
+    rows = []
+    for i in range(60):
+        cuts = [(rng.choice(pool), rng.randrange(40)) for _ in range(rng.randint(1, 4))]
+        rows.append((i if i % 7 else 3, " ".join(w for p, a in cuts for w in [*p[a:a + rng.randint(1, 40)], f"own{i}"][:rng.randint(5, 60)]),
+                     None, None, 0, None))
+    return rows
+
+
+@pytest.mark.parametrize("rows, size", [(documents(), 50), (_mosaics(), 12)])
+def test_shared_passages_are_found_whole(spark, rows, size):
+    first, last = _windows(size, rows)
     expected = set()
-    for i, text, *_ in documents():
+    for i, text, *_ in rows:
         w = words(text)
         if i is None:
             continue
-        keys = [tuple(w[k:k + 50]) for k in range(len(w) - 49)]
-        shared = {x for k, key in enumerate(keys) if first[key] < last[key] for x in range(k, k + 50)}
-        later = {x for k, key in enumerate(keys) if first[key] < i for x in range(k, k + 50)}
+        keys = [tuple(w[k:k + size]) for k in range(len(w) - size + 1)]
+        shared = {x for k, key in enumerate(keys) if first[key] < last[key] for x in range(k, k + size)}
+        later = {x for k, key in enumerate(keys) if first[key] < i for x in range(k, k + size)}
         for a in sorted(shared):
             if a - 1 not in shared:
                 b = next(x for x in range(a, len(w) + 1) if x not in shared)
                 expected.add((i, a, b - a, len(later & set(range(a, b)))))
-    assert {tuple(r) for r in passages.shared_passages(docs).collect()} == expected
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    assert {tuple(r) for r in passages.shared_passages(docs, size).collect()} == expected
     assert len(expected) > 10
 
 
