@@ -22,11 +22,10 @@ words, and a passage in a third of all documents costs one entry per task (see
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +38,17 @@ GRAM = 8    # words whose hash decides between places
 
 def _covered(low: np.ndarray, high: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` places lie in a span ``low:high``."""
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, low, 1)
-    np.add.at(change, high, -1)
-    return np.cumsum(change)[:n] > 0
+    return np.cumsum(np.bincount(low, minlength=n + 1) - np.bincount(high, minlength=n + 1))[:n] > 0
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """For each place, where the first least value of the next ``width`` stands; shorter by ``width - 1``."""
+    best, seen = np.arange(len(values)), 1
+    while seen < width:
+        step = min(seen, width - seen)
+        here, there = best[:-step], best[step:]
+        best, seen = np.where(values[there] < values[here], there, here), seen + step
+    return best
 
 
 class Suffixes:
@@ -63,8 +69,10 @@ class Suffixes:
         grams = np.zeros(len(self.hash) + self.reach, np.uint64)
         own = sequence_hashes(self.hash, GRAM)
         grams[:len(own)] = own
-        least = np.argmin(sliding_window_view(grams, self.reach + 1), axis=1) if len(self.full) else self.full
-        self.at, self.of = np.unique(self.full + least[self.full], return_inverse=True)
+        # The chosen place never moves back from one passage to the next, so equal choices stand together.
+        chosen = _least(grams, self.reach + 1)[self.full]
+        new = np.diff(chosen, prepend=-1) > 0
+        self.at, self.of = chosen[new], np.cumsum(new) - 1
 
     def hashes(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         return span_hashes(self.hash, low, high)
@@ -73,25 +81,32 @@ class Suffixes:
         """The word sequences ``low:high`` for comparison with other documents, by 128 bits."""
         return pack(self.hashes(low, high), span_hashes(self.words.hashes(1), low, high), ids, parts, only_later=False)
 
+    @cached_property
     def beginnings(self) -> np.ndarray:
         """Fingerprint of the words that every passage of a suffix has from its start on."""
         return self.hashes(self.at, self.at + self.size - self.reach)
 
+    @cached_property
     def matched(self) -> np.ndarray:
         """Whether another document has a suffix that begins alike."""
-        return listed(self.batch.column("begun"), self.row[self.at], self.beginnings())
+        return listed(self.batch.column("begun"), self.row[self.at], self.beginnings)
 
+    @cached_property
     def surroundings(self) -> tuple[np.ndarray, np.ndarray]:
         """All words that passages of a matched suffix can reach, where the text has them."""
-        at, first = self.at[self.matched()], self.words.first
+        at, first = self.at[self.matched], self.words.first
         low, high = at - self.reach, at + self.size
         inside = (low >= first[self.row[at]]) & (high <= first[self.row[at] + 1])
         return low[inside], high[inside]
 
+    @cached_property
+    def _surrounding_hashes(self) -> np.ndarray:
+        return self.hashes(*self.surroundings)
+
     def extended(self, column: str) -> tuple[np.ndarray, np.ndarray]:
         """The surroundings that ``column`` lists."""
-        low, high = self.surroundings()
-        known = listed(self.batch.column(column), self.row[low], self.hashes(low, high))
+        low, high = self.surroundings
+        known = listed(self.batch.column(column), self.row[low], self._surrounding_hashes)
         return low[known], high[known]
 
     def within(self, column: str) -> np.ndarray:
@@ -101,19 +116,19 @@ class Suffixes:
 
     def unsettled(self) -> np.ndarray:
         """Passages of matched suffixes that lie in no surroundings of an earlier document."""
-        return self.full[self.matched()[self.of] & ~self.within("all_later")[self.full]]
+        return self.full[self.matched[self.of] & ~self.within("all_later")[self.full]]
 
 
 def _sort_suffixes(batches: Iterable[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
     for batch in with_ids(batches):
         suffixes = Suffixes(batch, size)
-        yield pack(suffixes.beginnings(), None, suffixes.ids[suffixes.at], parts, only_later=False)
+        yield pack(suffixes.beginnings, None, suffixes.ids[suffixes.at], parts, only_later=False)
 
 
 def _extend_fully(batches: Iterable[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
     for batch in with_ids(batches):
         suffixes = Suffixes(batch, size)
-        low, high = suffixes.surroundings()
+        low, high = suffixes.surroundings
         yield suffixes.packed(low, high, suffixes.ids[low], parts)
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 
 # Odd multipliers of the polynomial word hashes; two give 128 bits together.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_KEPT = 1 << 21     # powers that stay in memory, enough for slices of 2 MB
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -31,8 +32,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of ``base`` and of its inverse.
+
+    Ordinary slices of texts share one table; that of a longer text is not kept.
+    """
+    return _kept_powers(base) if size <= _KEPT else _count_powers(base, size)
+
+
+def _count_powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     def run(b: int) -> np.ndarray:
         steps = np.full(size, b, np.uint64)
         steps[0] = 1
@@ -41,6 +49,11 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return run(base), run(pow(base, -1, 1 << 64))
 
 
+@lru_cache(maxsize=len(BASES))
+def _kept_powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    return _count_powers(base, _KEPT)
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Whether a word begins at each byte of one text; its first byte always counts."""
     inside = ~_SEPARATOR[data]
@@ -82,8 +95,7 @@ class Words:
     def hashes(self, which: int = 0) -> np.ndarray:
         if not len(self.data):
             return np.zeros(0, np.uint64)
-        size = 1 << max(16, (len(self.data) - 1).bit_length())
-        up, down = _powers(BASES[which], size)
+        up, down = _powers(BASES[which], len(self.data))
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum((self.data + np.uint64(1)) * up[:len(self.data)], out=total[1:])
         return mix((total[self.end] - total[self.start]) * down[self.start])
@@ -103,7 +115,7 @@ def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 def span_hashes(words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Hash of each span ``words[low:high]``; equal word sequences give equal hashes."""
-    up, down = _powers(BASES[1], 1 << max(16, len(words).bit_length()))
+    up, down = _powers(BASES[1], len(words) + 1)
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:len(words)], out=total[1:])
     return mix((total[high] - total[low]) * down[low] + (high - low).astype(np.uint64))
