@@ -180,7 +180,7 @@ def shared_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     document with a smaller id holds already, which may be cut without losing
     the passage.  Rows without an id or with fewer words have no passages; rows
     that repeat an id are one document and share nothing with each other.
-    ``size`` is at least 12, so that a suffix's first words cover its minimiser.
+    ``size`` is at least 11, so that a suffix's first words cover its minimiser.
     """
     if size - size // 3 < GRAM:
         raise ValueError(f"passages of {size} words are too short for minimisers of {GRAM} words")
