@@ -97,6 +97,32 @@ def monthly_sales_forecast(invoices: DataFrame, shops: DataFrame, accounts: Data
                         .otherwise(F.lit("last_value")).alias("method"))
 
 
+# The most invoices that one task should hold on average when it gathers those of its shops.
+ROWS_PER_TASK = 1_000_000
+
+
+def _timed_by_shop(invoices: DataFrame, *columns: Column | str) -> DataFrame:
+    """``client_id`` and ``columns`` of live invoices with a time, those of a shop in one partition.
+
+    What follows keeps an entry per shop and day or month in memory, about as
+    many as there are invoices.  Partitions of a given number are not merged
+    into larger ones, so a task's memory does not grow with the table.
+    """
+    parts = max(int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                invoices.count() // ROWS_PER_TASK + 1)
+    return (live_invoices(invoices).where(F.col("created_at").isNotNull())
+            .select("client_id", *columns).repartition(parts, "client_id"))
+
+
+def _of_known_shops(df: DataFrame, shops: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose shop exists.
+
+    Spark would move a semi join below the aggregates that made ``df``, where
+    it sorts every invoice; an inner join with distinct ids stays in place.
+    """
+    return df.join(shops.select("client_id").distinct(), "client_id")
+
+
 def _buying_days(invoices: DataFrame) -> DataFrame:
     """Distinct (client_id, day) of live invoices with a time."""
     return (live_invoices(invoices).where(F.col("created_at").isNotNull())
@@ -162,10 +188,9 @@ def shop_cohorts(invoices: DataFrame, shops: DataFrame) -> DataFrame:
     Two aggregates keyed by shop (first month; per-month activity) and one by
     (cohort, month); nothing is collected per shop.
     """
-    activity = (live_invoices(invoices).where(F.col("created_at").isNotNull())
-                .groupBy("client_id", F.date_format("created_at", "yyyy-MM").alias("month"))
-                .agg(F.sum("amount").alias("_s"))
-                .join(shops.select("client_id").distinct(), "client_id", "left_semi"))
+    activity = _of_known_shops(
+        _timed_by_shop(invoices, F.date_format("created_at", "yyyy-MM").alias("month"), "amount")
+        .groupBy("client_id", "month").agg(F.sum("amount").alias("_s")), shops)
     # A shop's rows are its months with sales: a short window per shop.
     j = activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("client_id")))
     g = j.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_shops"),
