@@ -125,8 +125,7 @@ def _of_known_shops(df: DataFrame, shops: DataFrame) -> DataFrame:
 
 def _buying_days(invoices: DataFrame) -> DataFrame:
     """Distinct (client_id, day) of live invoices with a time."""
-    return (live_invoices(invoices).where(F.col("created_at").isNotNull())
-            .select("client_id", F.to_date("created_at").alias("day")).distinct())
+    return _timed_by_shop(invoices, F.to_date("created_at").alias("day")).distinct()
 
 
 def shop_reorder_interval(invoices: DataFrame, shops: DataFrame) -> DataFrame:
@@ -135,10 +134,9 @@ def shop_reorder_interval(invoices: DataFrame, shops: DataFrame) -> DataFrame:
     Shops of unknown id are left out (the shop must exist); shops with fewer
     than two buying days give no row.
     """
-    days = _buying_days(invoices).join(shops.select("client_id").distinct(), "client_id", "left_semi")
-    g = days.groupBy("client_id").agg(F.count(F.lit(1)).alias("_d"), F.min("day").alias("_f"),
-                                      F.max("day").alias("_l"))
-    g = g.where(F.col("_d") >= 2)
+    g = _buying_days(invoices).groupBy("client_id").agg(F.count(F.lit(1)).alias("_d"), F.min("day").alias("_f"),
+                                                        F.max("day").alias("_l"))
+    g = _of_known_shops(g.where(F.col("_d") >= 2), shops)
     return g.select("client_id", (F.col("_d") - 1).cast("long").alias("gaps"),
                     (F.date_diff("_l", "_f") / (F.col("_d") - 1)).cast("double").alias("mean_gap_days"))
 

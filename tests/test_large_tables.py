@@ -17,3 +17,11 @@ def test_cohorts_gather_shops_in_more_partitions_for_more_invoices(spark, monkey
     assert {(r.cohort_month, r.month): (r.active_shops, r.total_sales) for r in cohorts.collect()} == {
         ("2024-01", "2024-01"): (1, 100.0), ("2024-01", "2024-02"): (1, 50.0), ("2024-01", "2024-03"): (1, 30.0),
         ("2024-03", "2024-03"): (4, 351.0), ("2024-04", "2024-04"): (1, 60.0)}
+
+
+def test_reorder_intervals_gather_shops_in_more_partitions_for_more_invoices(spark, monkeypatch):
+    monkeypatch.setattr(trends, "ROWS_PER_TASK", 1)
+    invoices, shops, _ = small_tables.frames(spark)
+    gaps = trends.shop_reorder_interval(invoices, shops.union(shops))
+    assert "14), REPARTITION_BY_NUM" in _plan(gaps) and "LeftSemi" not in _plan(gaps)
+    assert sorted(tuple(r) for r in gaps.collect()) == [(1, 2, 38.0), (3, 1, 1.0)]
