@@ -1,8 +1,7 @@
 """Joined invoice facts: live invoices with their shop and rep.
 
-Joins are plain equi-joins; Spark picks the strategy from measured sizes
-(accounts are a small fixed table, shops grow slowly, invoices are the big
-side).  Shops are joined to accounts first, so the big invoice side meets a
+Joins are plain equi-joins (accounts are a small fixed table, shops grow
+slowly, invoices are the big side).  Shops are joined to accounts first, so the big invoice side meets a
 single shop-with-rep table once.
 """
 
@@ -32,9 +31,12 @@ def joined_live(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> D
 
     Invoices of unknown shops and shops of unknown reps drop out.  Adds
     ``client_name`` (the shop's name), ``rep_id`` and ``rep_name``.
+
+    Each task looks its invoices up in a hash table of its shops, which are far
+    fewer, instead of sorting the invoices in memory.
     """
     sr = shop_reps(shops.select("client_id", F.col("name").alias("client_name"), "rep_id"), accounts)
-    return live_invoices(invoices).join(sr, "client_id")
+    return live_invoices(invoices).join(sr.hint("shuffle_hash"), "client_id")
 
 
 def invoice_facts(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:

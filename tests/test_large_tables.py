@@ -1,7 +1,7 @@
 """Steps over all invoices keep a task's memory small: no sort of whole invoices, no merged partitions of large groups."""
 
 import small_tables
-from fieldsales.operators import trends
+from fieldsales.operators import facts, trends
 
 
 def _plan(df):
@@ -25,3 +25,8 @@ def test_reorder_intervals_gather_shops_in_more_partitions_for_more_invoices(spa
     gaps = trends.shop_reorder_interval(invoices, shops.union(shops))
     assert "14), REPARTITION_BY_NUM" in _plan(gaps) and "LeftSemi" not in _plan(gaps)
     assert sorted(tuple(r) for r in gaps.collect()) == [(1, 2, 38.0), (3, 1, 1.0)]
+
+
+def test_printing_does_not_sort_invoices(spark):
+    plan = _plan(facts.printed_invoices(*small_tables.frames(spark)))
+    assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
