@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import (CLIENT_CODE_PATTERN, code_number, micros_between)
+from fieldsales.operators.components import checkpointed
 from fieldsales.operators.facts import live_invoices
 from fieldsales.operators.ordering import with_prior_max
 from fieldsales.session import checkpoint_root
@@ -111,6 +112,13 @@ MEDIAN_ACCURACY = 100_000
 SALTS = 16
 
 
+def _with_group_values(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``df`` joined on ``key`` to ``groups``, of one row per key; a hot group's rows are joined by several tasks."""
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int")
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return df.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")
+
+
 def exact_median(df: DataFrame, key: str, value: str, name: str = "median",
                  accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values).
@@ -145,9 +153,7 @@ def _bracketed_median(df: DataFrame, key: str, value: str, name: str, accuracy:
                          F.ceil((F.col("_n") + 1) / 2).alias("_r2")).checkpoint(eager=True)
     v = F.col(value)
     place = F.when(v < F.col("_lo"), F.lit(-1)).when(v > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
-    salted = stats.select(key, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    counts = (df.select(key, value, F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int").alias("_salt"))
-              .where(v.isNotNull()).join(salted, [key, "_salt"])
+    counts = (_with_group_values(df.where(v.isNotNull()), stats.select(key, "_lo", "_hi"), key)
               .groupBy(key, place.alias("_place"), F.when(place == 0, v).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c"))
               .where(F.col("_place") <= 0)).checkpoint(eager=True)
@@ -164,8 +170,9 @@ def _bracketed_median(df: DataFrame, key: str, value: str, name: str, accuracy:
     picked = ranked.groupBy(key).agg(
         F.max(F.when(covers("_r1"), F.col(value))).alias("_v1"),
         F.max(F.when(covers("_r2"), F.col(value))).alias("_v2"))
-    found = picked.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).select(
-        key, ((F.col("_v1") + F.col("_v2")) / 2).alias(name))
+    # Stored with its true size, so that a join with it need not sort the rows of ``df``.
+    found = checkpointed(picked.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).select(
+        key, ((F.col("_v1") + F.col("_v2")) / 2).alias(name)))
     missed = stats.where(F.col("_n") > 0).join(found, key, "left_anti").select(key)
     return found, missed
 
@@ -178,7 +185,7 @@ def price_outliers(invoices: DataFrame, low: float = 0.5, high: float = 2.0) ->
     base = base.select("invoice_id", "product_name",
                        (F.col("amount") / F.col("quantity")).alias("unit_price"))
     med = exact_median(base, "product_name", "unit_price", "median_price")
-    out = base.join(med, "product_name")
+    out = _with_group_values(base, med, "product_name")
     return out.where((F.col("unit_price") < F.col("median_price") * low) |
                      (F.col("unit_price") > F.col("median_price") * high)).select(
         "invoice_id", "product_name", "unit_price", "median_price")

@@ -1,7 +1,8 @@
 """Steps over all invoices keep a task's memory small: no sort of whole invoices, no merged partitions of large groups."""
 
 import small_tables
-from fieldsales.operators import facts, trends
+from fieldsales.operators import facts, quality, trends
+from fieldsales.sources import schemas
 
 
 def _plan(df):
@@ -30,3 +31,11 @@ def test_reorder_intervals_gather_shops_in_more_partitions_for_more_invoices(spa
 def test_printing_does_not_sort_invoices(spark):
     plan = _plan(facts.printed_invoices(*small_tables.frames(spark)))
     assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
+
+
+def test_price_outliers_do_not_sort_the_invoices_of_a_product(spark):
+    # Nine invoices of one product at 10 each and one at 100, made up for the test.
+    rows = [(i, 1, 100.0 if i == 10 else 10.0, 1, None, None, "ATF", False) for i in range(1, 11)]
+    found = quality.price_outliers(spark.createDataFrame(rows, schemas.INVOICES))
+    assert "SortMergeJoin" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(10, "ATF", 100.0, 10.0)]
