@@ -1,8 +1,10 @@
 """Steps over all invoices keep a task's memory small: no sort of whole invoices, no merged partitions of large groups."""
 
 import small_tables
+from conftest import data_dir
 from fieldsales.operators import facts, quality, trends
 from fieldsales.sources import schemas
+from fieldsales.streaming import jobs as streaming
 
 
 def _plan(df):
@@ -39,3 +41,11 @@ def test_price_outliers_do_not_sort_the_invoices_of_a_product(spark):
     found = quality.price_outliers(spark.createDataFrame(rows, schemas.INVOICES))
     assert "SortMergeJoin" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [(10, "ATF", 100.0, 10.0)]
+
+
+def test_the_cumulative_sheet_does_not_sort_streamed_invoices(spark, monkeypatch, capsys):
+    monkeypatch.setattr(streaming, "run_to_end", lambda writer, checkpoint: writer._df.explain())
+    _, shops, accounts = small_tables.frames(spark)
+    streaming.run_publish_append(spark, f"{data_dir('sf0.001')}/invoices.parquet", shops, accounts, "", "")
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
