@@ -45,7 +45,8 @@ def invoice_facts(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) ->
         "invoice_id", "amount", "quantity", "created_at",
         F.coalesce("product_name", F.lit("")).alias("product_name"),
         "client_name", "rep_name")
-    return with_row_number(facts, [F.col("created_at").asc_nulls_last(), F.col("invoice_id").asc()])
+    return with_row_number(facts, [F.col("created_at").asc_nulls_last(), F.col("invoice_id").asc()],
+                           rows=invoices.count())
 
 
 def invoice_ledger(invoices: DataFrame, shops: DataFrame, accounts: DataFrame) -> DataFrame:

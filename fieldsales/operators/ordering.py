@@ -13,18 +13,30 @@ the slices differently, and a stored table also survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsales.operators.components import checkpointed
 
 _PART, _MID, _LOCAL = "_slice", "_mid", "_local"
 _LOCAL_MASK = (1 << 33) - 1
+# The most rows that one task should hold on average when it sorts or gathers a large table's.
+ROWS_PER_TASK = 1_000_000
 
 
-def _tag_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+def parts_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions keep a task's memory small over ``rows`` rows.
+
+    Spark merges the partitions of its own shuffles, but not those of a given number.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK + 1)
+
+
+def _tag_sorted(df: DataFrame, order: list[Column], rows: int | None = None) -> DataFrame:
     """Sort globally and tag each row with its slice and position inside it."""
-    tagged = checkpointed(df.orderBy(*order)
+    ordered = df.orderBy(*order) if rows is None else (
+        df.repartitionByRange(parts_for(df.sparkSession, rows), *order).sortWithinPartitions(*order))
+    tagged = checkpointed(ordered
                           .withColumn(_PART, F.spark_partition_id())
                           .withColumn(_MID, F.monotonically_increasing_id()))
     return tagged.withColumn(_LOCAL, F.col(_MID).bitwiseAND(F.lit(_LOCAL_MASK)))
@@ -38,17 +50,18 @@ def _slice_offsets(tagged: DataFrame) -> DataFrame:
 
 
 def with_row_number(df: DataFrame, order: list[Column], name: str = "row_rank",
-                    partition_by: list[str] | None = None) -> DataFrame:
+                    partition_by: list[str] | None = None, rows: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order`` (within ``partition_by`` groups if given).
 
     ``order`` must make the order total (end with a unique key) for the
     numbering to be reproducible.  Per-group numbers are the global number
     minus the group's first global number, so a group holding a third of all
-    rows is still numbered by many tasks.
+    rows is still numbered by many tasks.  With ``rows``, about the most rows
+    that ``df`` has, the slices are cut so small that each sorts in little memory.
     """
     partition_by = list(partition_by or [])
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
-    tagged = _tag_sorted(df, keys)
+    tagged = _tag_sorted(df, keys, rows)
     offsets = _slice_offsets(tagged)
     numbered = (tagged.join(F.broadcast(offsets), _PART)
                 .withColumn("_g", F.col("_offset") + F.col(_LOCAL) + F.lit(1)))

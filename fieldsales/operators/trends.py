@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import col
 from fieldsales.operators.facts import live_invoices
+from fieldsales.operators.ordering import parts_for
 from fieldsales.session import checkpoint_root
 from fieldsales.operators.performance import _rep_month_sales
 
@@ -97,19 +98,13 @@ def monthly_sales_forecast(invoices: DataFrame, shops: DataFrame, accounts: Data
                         .otherwise(F.lit("last_value")).alias("method"))
 
 
-# The most invoices that one task should hold on average when it gathers those of its shops.
-ROWS_PER_TASK = 1_000_000
-
-
 def _timed_by_shop(invoices: DataFrame, *columns: Column | str) -> DataFrame:
     """``client_id`` and ``columns`` of live invoices with a time, those of a shop in one partition.
 
     What follows keeps an entry per shop and day or month in memory, about as
-    many as there are invoices.  Partitions of a given number are not merged
-    into larger ones, so a task's memory does not grow with the table.
+    many as there are invoices, so the number of partitions follows the table.
     """
-    parts = max(int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                invoices.count() // ROWS_PER_TASK + 1)
+    parts = parts_for(invoices.sparkSession, invoices.count())
     return (live_invoices(invoices).where(F.col("created_at").isNotNull())
             .select("client_id", *columns).repartition(parts, "client_id"))
 

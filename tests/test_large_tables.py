@@ -1,8 +1,10 @@
 """Steps over all invoices keep a task's memory small: no sort of whole invoices, no merged partitions of large groups."""
 
+from pyspark.sql import functions as F
+
 import small_tables
 from conftest import data_dir
-from fieldsales.operators import facts, quality, trends
+from fieldsales.operators import facts, ordering, quality, trends
 from fieldsales.sources import schemas
 from fieldsales.streaming import jobs as streaming
 
@@ -12,7 +14,7 @@ def _plan(df):
 
 
 def test_cohorts_gather_shops_in_more_partitions_for_more_invoices(spark, monkeypatch):
-    monkeypatch.setattr(trends, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
     invoices, shops, _ = small_tables.frames(spark)
     cohorts = trends.shop_cohorts(invoices, shops.union(shops))
     # 13 invoices; the shops are joined after the invoices of each shop and month were added up.
@@ -23,7 +25,7 @@ def test_cohorts_gather_shops_in_more_partitions_for_more_invoices(spark, monkey
 
 
 def test_reorder_intervals_gather_shops_in_more_partitions_for_more_invoices(spark, monkeypatch):
-    monkeypatch.setattr(trends, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
     invoices, shops, _ = small_tables.frames(spark)
     gaps = trends.shop_reorder_interval(invoices, shops.union(shops))
     assert "14), REPARTITION_BY_NUM" in _plan(gaps) and "LeftSemi" not in _plan(gaps)
@@ -49,3 +51,23 @@ def test_the_cumulative_sheet_does_not_sort_streamed_invoices(spark, monkeypatch
     streaming.run_publish_append(spark, f"{data_dir('sf0.001')}/invoices.parquet", shops, accounts, "", "")
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
+
+
+def _before_numbering(monkeypatch, spark, job):
+    """The plan of the rows that ``job`` numbers."""
+    monkeypatch.setattr(facts, "with_row_number", lambda df, *order, **options: df.withColumn("row_rank", F.lit(1)))
+    return _plan(job(*small_tables.frames(spark)))
+
+
+def test_the_fact_table_does_not_sort_invoices_by_shop(spark, monkeypatch):
+    plan = _before_numbering(monkeypatch, spark, facts.invoice_facts)
+    assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
+
+
+def test_numbering_cuts_more_slices_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
+    ids = spark.range(40).select("id", (-F.col("id")).alias("back"))
+    numbered = ordering.with_row_number(ids, [F.col("back").asc()], rows=40).select("id", "row_rank").collect()
+    assert sorted((r.row_rank, r.id) for r in numbered) == [(i + 1, 39 - i) for i in range(40)]
+    slices = ordering._tag_sorted(ids, [F.col("back").asc()], 40).select("_slice").distinct().count()
+    assert slices > int(spark.conf.get("spark.sql.shuffle.partitions"))
