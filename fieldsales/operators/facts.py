@@ -65,7 +65,7 @@ def invoices_by_rep(invoices: DataFrame, shops: DataFrame, accounts: DataFrame)
         "rep_id", "invoice_id", "client_name", "created_at", "amount", "quantity",
         "product_name", "notes")
     numbered = with_row_number(rows, [F.col("created_at").desc_nulls_last(), F.col("invoice_id").desc()],
-                               partition_by=["rep_id"])
+                               partition_by=["rep_id"], rows=invoices.count())
     return numbered.select(*rows.columns, "row_rank")
 
 

@@ -71,3 +71,8 @@ def test_numbering_cuts_more_slices_for_more_rows(spark, monkeypatch):
     assert sorted((r.row_rank, r.id) for r in numbered) == [(i + 1, 39 - i) for i in range(40)]
     slices = ordering._tag_sorted(ids, [F.col("back").asc()], 40).select("_slice").distinct().count()
     assert slices > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_invoice_histories_do_not_sort_invoices_by_shop(spark, monkeypatch):
+    plan = _before_numbering(monkeypatch, spark, facts.invoices_by_rep)
+    assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
