@@ -76,3 +76,8 @@ def test_numbering_cuts_more_slices_for_more_rows(spark, monkeypatch):
 def test_invoice_histories_do_not_sort_invoices_by_shop(spark, monkeypatch):
     plan = _before_numbering(monkeypatch, spark, facts.invoices_by_rep)
     assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
+
+
+def test_the_ledger_does_not_sort_invoices_by_shop(spark, monkeypatch):
+    plan = _before_numbering(monkeypatch, spark, facts.invoice_ledger)
+    assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
