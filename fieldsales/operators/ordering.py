sales_by_owner_at_sale: invoices are summed by month before owners are looked up

Symptom: the job spilled to disk while it looked up who owned each shop, and one task sorted about four million sums.
Evidence: over 60 million invoices (3 executors, 1.8 GB heap each) the sort within slices spilled 1618 MB and the maximum per slice 16 MB; invoices were summed per day, which left 4.98 of 5.79 million rows at a tenth of that size.
Fix: sales are summed per shop and month, split only where the shop changed hands; changes are met in a hash table instead of sorting all invoices; the lookup sorts one small slice per task, and only rows with an owner enter the maximum per slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 849 s, shuffle 2.81 -> 2.02 GB, spill 0.29 -> 0.00 GB, read 1.36 -> 1.20 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 789 -> 504 MB; at 6 GB of input CPU 3909 -> 2759 s, shuffle 17.57 -> 12.01 GB, spill 2.11 -> 0.00 GB, read 8.03 -> 6.90 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1108 -> 839 MB; with hot keys, at 1 GB of input CPU 959 -> 742 s, shuffle 2.51 -> 1.90 GB, spill 0.14 -> 0.00 GB, read 1.28 -> 1.17 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 780 -> 470 MB.

@@ -75,16 +75,21 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_rank",
     return numbered.withColumn(name, F.col("_g")).drop(_PART, _MID, _LOCAL, "_offset", "_g", "_first")
 
 
-def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str, rows: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows strictly before, in ``order``.
 
-    NULL values are ignored; the first row gets NULL.
+    NULL values are ignored; the first row gets NULL.  With ``rows``, about the
+    most rows that ``df`` has, each task sorts and scans a small slice.
     """
-    tagged = _tag_sorted(df, list(order))
-    per_slice = tagged.groupBy(_PART).agg(F.max(value).alias("_smax"))
+    tagged = _tag_sorted(df, list(order), rows)
+    # Rows without a value are left out first: Spark sorts what it needs for the maximum of a struct.
+    per_slice = tagged.where(F.col(value).isNotNull()).groupBy(_PART).agg(F.max(value).alias("_smax"))
     w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_slice.select(_PART, F.max("_smax").over(w).alias("_before"))
+    before = tagged.select(_PART).distinct().join(per_slice, _PART, "left").select(
+        _PART, F.max("_smax").over(w).alias("_before"))
     inner = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, -1)
+    if rows is not None:
+        tagged = tagged.repartitionById(parts_for(df.sparkSession, rows), F.col(_PART))
     return (tagged.withColumn("_within", F.max(value).over(inner))
             .join(F.broadcast(before), _PART)
             .withColumn(name, F.greatest("_before", "_within"))

@@ -125,23 +125,30 @@ def sales_by_owner_at_sale(invoices: DataFrame, history: DataFrame) -> DataFrame
     Sales of unknown shops have no rep; those without a time have neither rep
     nor month, so the sums over all rows equal those of all live invoices.
 
-    Invoices are summed per shop and day first, except on the few days on
-    which the shop changed hands.  The sums then meet the history in one
+    Invoices are summed per shop and month first.  A month in which the shop
+    changed hands is split at its first and last change; only sales between
+    the two keep their own time.  The sums then meet the history in one
     sorted pass that looks up the latest change before each of them, so a busy
     shop is spread over many tasks.
     """
-    changed = history.where("from_time IS NOT NULL").select(
-        "client_id", F.to_date("from_time").alias("day"), F.lit(True).alias("changed")).distinct()
-    day = F.to_date("created_at")
-    sums = (live_invoices(invoices).withColumn("day", day).join(changed, ["client_id", "day"], "left")
-            .withColumn("time", F.when(F.col("changed"), F.col("created_at")).otherwise(F.col("day").cast("timestamp_ntz")))
-            .groupBy("client_id", "day", "time")
+    month = F.trunc(F.to_date("created_at"), "month")
+    changed = history.where("from_time IS NOT NULL").groupBy(
+        "client_id", F.trunc(F.to_date("from_time"), "month").alias("month")).agg(
+        F.min("from_time").alias("first"), F.max("from_time").alias("last"))
+    time = (F.when(F.col("created_at") >= F.col("last"), F.col("last"))
+            .when(F.col("created_at") >= F.col("first"), F.col("created_at"))
+            .otherwise(F.col("month").cast("timestamp_ntz")))
+    # Changes are at most one row per shop and month: a hash table of them spares sorting the invoices.
+    sums = (live_invoices(invoices).withColumn("month", month)
+            .join(changed.hint("shuffle_hash"), ["client_id", "month"], "left")
+            .groupBy("client_id", "month", time.alias("time"))
             .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("n")))
     since = F.coalesce("from_time", wall_clock(BEGINNING))
     owners = history.select("client_id", since.alias("time"), F.lit(0).alias("kind"),
                             F.struct("client_id", since.alias("time"), "rep_id").alias("owner"))
-    rows = owners.unionByName(sums.drop("day").withColumn("kind", F.lit(1)), allowMissingColumns=True)
-    placed = with_prior_max(rows, [F.col(c).asc() for c in ("client_id", "time", "kind")], "owner", "latest")
+    rows = owners.unionByName(sums.drop("month").withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    placed = with_prior_max(rows, [F.col(c).asc() for c in ("client_id", "time", "kind")], "owner", "latest",
+                            rows=invoices.count())
     known = (F.col("latest.client_id") == F.col("client_id")) & F.col("time").isNotNull()
     return (placed.where("kind = 1")
             .groupBy(F.when(known, F.col("latest.rep_id")).alias("rep_id"), month_key("time").alias("month"))

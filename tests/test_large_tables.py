@@ -81,3 +81,14 @@ def test_invoice_histories_do_not_sort_invoices_by_shop(spark, monkeypatch):
 def test_the_ledger_does_not_sort_invoices_by_shop(spark, monkeypatch):
     plan = _before_numbering(monkeypatch, spark, facts.invoice_ledger)
     assert "ShuffledHashJoin [client_id" in plan and "Sort [client_id" not in plan
+
+
+def test_looking_back_cuts_more_slices_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
+    # Every seventh row has a value, in falling order after the first half.
+    value = F.when(F.col("id") % 7 == 0, F.struct(F.abs(20 - F.col("id")).alias("far"), "id"))
+    found = ordering.with_prior_max(spark.range(40).withColumn("v", value), [F.col("id").asc()], "v", "top", rows=40)
+    assert "41), REPARTITION_BY_NUM" in _plan(found)
+    values = {i: (abs(20 - i), i) for i in range(0, 40, 7)}
+    assert {r.id: r.top and tuple(r.top) for r in found.collect()} == {
+        i: max((v for at, v in values.items() if at < i), default=None) for i in range(40)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fieldsales.operators import changes, duplicates, facts, ownership, quality, suggestions
+from fieldsales.operators.ordering import with_prior_max
 from fieldsales.plans import jobs
 from fieldsales.sources import schemas
 from fieldsales.sources.tables import table_path
@@ -44,6 +45,30 @@ def test_sales_stay_with_the_owner_at_the_time(spark):
         (1, "2024-03", 1), (2, "2024-03", 1), (3, "2024-03", 1), (9, "2024-03", 1), (None, "2024-03", 1), (None, None, 1)}
 
 
+def test_sales_are_summed_by_month_before_owners_are_looked_up(spark, monkeypatch):
+    # Shop 1 changes hands on 10, 12 and 20 March; the shop of id 2 is on file twice and never changes hands.
+    shops = spark.createDataFrame([shop(1, 1), shop(2, 6), shop(2, 6)], schemas.SHOPS)
+    transfers = spark.createDataFrame([
+        (1, 1, 2, 0, False, ts("2024-03-10 12:00:00")), (2, 2, 3, 0, False, ts("2024-03-12 12:00:00")),
+        (3, 3, 4, 0, False, ts("2024-03-20 12:00:00"))], schemas.REP_TRANSFERS)
+    history = ownership.ownership_history(shops, transfers, spark.createDataFrame([], schemas.SHOP_REQUESTS))
+    times = ["03-01 00:00:00", "03-05 08:00:00", "03-10 11:59:59", "03-10 12:00:00", "03-12 12:00:00", "03-14 09:00:00",
+             "03-20 11:59:59", "03-20 12:00:00", "03-31 23:59:59", "04-02 10:00:00", "04-09 10:00:00"]
+    rows = [invoice(i, client, ts(f"2024-{t}")) for client in (1, 2, 77) for i, t in enumerate(times)]
+    rows += [invoice(1, 1, None), invoice(1, 1, None), invoice(1, 77, None)]
+    looked_up = []
+    monkeypatch.setattr(ownership, "with_prior_max", lambda df, *args, **options: (
+        looked_up.append(df.where("kind = 1").count()), with_prior_max(df, *args, **options))[1])
+    sales = ownership.sales_by_owner_at_sale(spark.createDataFrame(rows, schemas.INVOICES), history)
+    assert {(r.rep_id, r.month): (r.total_sales, r.total_qty, r.invoice_count) for r in sales.collect()} == {
+        (rep, month): (10.0 * n, n, n) for rep, month, n in [
+            (1, "2024-03", 3), (2, "2024-03", 1), (3, "2024-03", 3), (4, "2024-03", 2), (4, "2024-04", 2),
+            (6, "2024-03", 9), (6, "2024-04", 2), (None, "2024-03", 9), (None, "2024-04", 2), (None, None, 3)]}
+    # Shop 1: before the first change, four times between, after the last, and April; two months each of the others;
+    # and one sum without a time for each of two shops.
+    assert looked_up == [7 + 4 + 2]
+
+
 def test_ids_of_deleted_accounts_are_not_issued_again(spark, scratch):
     root = data_dir("sf0.001")
     before = spark.read.parquet(table_path(root, "account_id_marks")).agg(F.max("last_user_id")).first()[0]
