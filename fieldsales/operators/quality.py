duplicate_submissions: each invoice is shuffled about once, with short texts as they are

Symptom: the search for repeated invoices shuffled about six times the bytes of the invoice table.
Evidence: every invoice was sent twice (11.54 million rows shuffled from 6 million read), with two digests of 64 characters in place of mostly shorter texts and a second copy of its time and id.
Fix: time buckets span 20 minutes instead of one, so only the invoices of a bucket's last minute are also compared in the next; texts are replaced by digests only where that makes them shorter; the previous invoice is looked up by plain columns.
Effect: at 1 GB of input CPU 896 -> 452 s, shuffle 6.93 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 185 -> 235 MB; at 6 GB of input CPU 4748 -> 1976 s, shuffle 41.55 -> 15.32 GB, spill 40.91 -> 0.00 GB, read 5.48 -> 5.48 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 1 GB of input CPU 881 -> 576 s, shuffle 6.90 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 185 -> 235 MB.

@@ -3,7 +3,7 @@ price outliers, repeated sheet rows and published-report reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.functions.columns import (CLIENT_CODE_PATTERN, code_number, micros_between)
@@ -43,42 +43,47 @@ def malformed_client_codes(shops: DataFrame) -> DataFrame:
 
 
 DUPLICATE_WINDOW_SECONDS = 60
+# How many windows a time bucket spans: about one invoice in so many is offered to a second bucket.
+WINDOWS_PER_BUCKET = 20
 _CONTENT = ["client_id", "quantity", "amount", "product_name", "notes"]
 
 
+def _text_or_digest(text: str) -> Column:
+    """``text``, or its digest of 64 characters where that is shorter: equal for equal texts only."""
+    return F.when(F.octet_length(text) < 64, F.col(text)).otherwise(F.sha2(text, 256)).alias(text)
+
+
+def _in_buckets(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` in the time bucket ``_b`` of their time ``_t``; those of its last ``width`` also in the next one.
+
+    A bucket is named by its start, which is after ``_t`` only in the next bucket.
+    """
+    span = WINDOWS_PER_BUCKET * width
+    start = F.col("_t") - F.pmod("_t", F.lit(span))
+    late = F.col("_t") >= start + F.lit(span - width)
+    return rows.withColumn("_b", F.explode(F.when(late, F.array(start, start + F.lit(span))).otherwise(F.array(start))))
+
+
 def duplicate_submissions(invoices: DataFrame, window_seconds: int = DUPLICATE_WINDOW_SECONDS) -> DataFrame:
     """Live invoices repeating an earlier invoice's content within ``window_seconds``.
 
     Each invoice B is matched with the latest A before it in (created_at,
     invoice_id) order that has equal content (NULL equals NULL) and is at most
-    the window older.  Rows are grouped by content *and* time bucket of the
-    window's width; every row is also offered as a candidate to the next
-    bucket, so each group spans only two buckets and no group ever holds all
-    rows of a busy shop.  No pairs are built: a running "last candidate"
-    lookup finds the match.
+    the window older.  Rows are grouped by content *and* time bucket; those of
+    a bucket's last window are also offered as candidates to the next bucket,
+    so no group ever holds all rows of a busy shop.  No pairs are built: the
+    match is the row before.
     """
     width = window_seconds * 1_000_000
-    # Digests stand for the texts, so long notes are not shuffled.
     live = live_invoices(invoices).where(F.col("created_at").isNotNull()).select(
-        "invoice_id", "created_at", "client_id", "quantity", "amount",
-        F.sha2("product_name", 256).alias("product_name"), F.sha2("notes", 256).alias("notes"))
-    t = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "created_at")
-    live = live.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
-    # Each row once in its own bucket (as a target) and once in the next (as a
-    # candidate only): one scan, two rows out.
-    copies = F.explode(F.array(
-        F.struct(F.col("_b").alias("b"), F.lit(True).alias("target")),
-        F.struct((F.col("_b") + 1).alias("b"), F.lit(False).alias("target"))))
-    rows = live.select("*", copies.alias("_c")).withColumn("_b", F.col("_c.b")) \
-        .withColumn("_target", F.col("_c.target")).drop("_c")
-    w = (Window.partitionBy(*_CONTENT, "_b").orderBy("_t", "invoice_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    prev = F.last(F.struct(F.col("_t").alias("t"), F.col("invoice_id").alias("id")),
-                  ignorenulls=True).over(w)
-    found = rows.withColumn("_prev", prev).where(F.col("_target") & F.col("_prev").isNotNull())
-    found = found.withColumn("gap_micros", F.col("_t") - F.col("_prev.t"))
-    return found.where(F.col("gap_micros") <= width).select(
-        "invoice_id", F.col("_prev.id").alias("duplicate_of"), F.col("gap_micros").cast("long"))
+        "invoice_id", "client_id", "quantity", "amount", _text_or_digest("product_name"), _text_or_digest("notes"),
+        micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "created_at").alias("_t"))
+    # Plain columns, not a struct of them: Spark would build it before the shuffle and send it along.
+    w = Window.partitionBy(*_CONTENT, "_b").orderBy("_t", "invoice_id")
+    found = _in_buckets(live, width).withColumns({
+        "duplicate_of": F.lag("invoice_id").over(w), "gap_micros": F.col("_t") - F.lag("_t").over(w)})
+    return found.where((F.col("_b") <= F.col("_t")) & (F.col("gap_micros") <= width)).select(
+        "invoice_id", "duplicate_of", "gap_micros")
 
 
 SHEET_COLUMNS = ["sheet_name", "invoice_id", "created_at", "client_name", "product_name",

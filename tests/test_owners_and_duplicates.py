@@ -1,6 +1,7 @@
 """Ownership over time, account ids, duplicate shops and suggestions, on rows made up for the tests."""
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import functions as F
@@ -113,3 +114,28 @@ def test_repeats_within_a_minute_and_late_entries(spark):
     assert [tuple(r) for r in quality.duplicate_submissions(table).collect()] == [(2, 1, 60_000_000)]
     assert [(r.invoice_id, r.high_water) for r in quality.late_invoices(table).collect()] == [
         (4, ts("2024-03-05 10:03:00"))]
+
+
+def test_repeats_are_found_across_time_buckets_by_their_exact_texts(spark):
+    edge = dt.datetime(1969, 12, 31, 23, 40)   # a bucket starts here
+    note = "é" * 40   # longer than its digest
+    digest = hashlib.sha256(note.encode()).hexdigest()
+    # Made up for the test: invoice 5 is on file twice, and one note spells the digest of another.
+    rows = [(i, client, amount, 1, None if at is None else edge + dt.timedelta(seconds=at), notes, "ATF", deleted)
+            for i, client, amount, at, notes, deleted in [
+                (1, 1, 10.0, -60, note, False), (2, 1, 10.0, 0.000001, note, False), (3, 1, 10.0, -0.5, note, False),
+                (4, 2, 0.0, -60, None, False), (5, 2, -0.0, 0, None, False), (5, 2, -0.0, 0, None, False),
+                (6, 2, 0.0, 1, "", False), (7, 3, 1.0, 5, note, False), (8, 3, 1.0, 6, digest, False),
+                (9, 3, 1.0, 7, note + " ", False), (10, 3, 1.0, 8, digest, None), (11, 3, 1.0, 9, digest, False),
+                (12, 4, 1.0, None, "", False), (13, 4, 1.0, None, "", False)]]
+    found = quality.duplicate_submissions(spark.createDataFrame(rows, schemas.INVOICES))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (2, 3, 500_001), (3, 1, 59_500_000), (5, 4, 60_000_000), (5, 5, 0), (11, 8, 3_000_000)]
+
+
+def test_few_invoices_are_compared_in_two_time_buckets(spark):
+    a_minute = 60_000_000
+    times = spark.range(12_000).select((F.col("id") * 1_000_000).alias("_t"))   # ten buckets
+    assert quality._in_buckets(times, a_minute).count() == 12_000 + 10 * 60
+    plan = quality.duplicate_submissions(frames(spark)[0])._jdf.queryExecution().executedPlan().toString()
+    assert "struct(" not in plan   # only plain columns are shuffled
