invoices_by_rep: numbering a rep's invoices no longer shuffles them a third time

Symptom: the history per rep shuffled about seven times the bytes of the invoice table.
Evidence: invoices were shuffled to meet their shops, again into order, and a third time (3073 of 7676 MB over 60 million invoices) only to meet a table of one row per slice and rep, whose size Spark could not know.
Fix: the table per slice and rep is stored first, so Spark knows its size and sends it to the tasks if it is below the broadcast limit, and shuffles as before if not; one join and one pass replace two of each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1060 -> 1080 s, shuffle 7.48 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.37 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4862 -> 5045 s, shuffle 44.96 -> 26.35 GB, spill 0.00 -> 0.00 GB, read 14.14 -> 14.09 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 966 -> 1045 s, shuffle 7.12 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.33 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -54,25 +54,37 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_rank",
     """Add ``name``: 1, 2, ... in ``order`` (within ``partition_by`` groups if given).
 
     ``order`` must make the order total (end with a unique key) for the
-    numbering to be reproducible.  Per-group numbers are the global number
-    minus the group's first global number, so a group holding a third of all
-    rows is still numbered by many tasks.  With ``rows``, about the most rows
-    that ``df`` has, the slices are cut so small that each sorts in little memory.
+    numbering to be reproducible.  A group holding a third of all rows is still
+    numbered by many tasks.  With ``rows``, about the most rows that ``df`` has,
+    the slices are cut so small that each sorts in little memory.
     """
     partition_by = list(partition_by or [])
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
     tagged = _tag_sorted(df, keys, rows)
-    offsets = _slice_offsets(tagged)
-    numbered = (tagged.join(F.broadcast(offsets), _PART)
-                .withColumn("_g", F.col("_offset") + F.col(_LOCAL) + F.lit(1)))
     if partition_by:
-        # One row per slice and group, joined on both: a group of many slices is joined by many tasks.
-        first = numbered.groupBy(_PART, *partition_by).agg(F.min("_g").alias("_first")).withColumn(
-            "_first", F.min("_first").over(Window.partitionBy(*partition_by)))
-        numbered = (numbered.join(first, [numbered[c].eqNullSafe(first[c]) for c in (_PART, *partition_by)])
-                    .drop(*[first[c] for c in (_PART, *partition_by)])
-                    .withColumn("_g", F.col("_g") - F.col("_first") + F.lit(1)))
-    return numbered.withColumn(name, F.col("_g")).drop(_PART, _MID, _LOCAL, "_offset", "_g", "_first")
+        numbered = _numbered_in_groups(tagged, partition_by, name)
+    else:
+        numbered = (tagged.join(F.broadcast(_slice_offsets(tagged)), _PART)
+                    .withColumn(name, F.col("_offset") + F.col(_LOCAL) + F.lit(1)))
+    return numbered.drop(_PART, _MID, _LOCAL, "_offset")
+
+
+def _numbered_in_groups(tagged: DataFrame, groups: list[str], name: str) -> DataFrame:
+    """Sorted rows with ``name``: 1, 2, ... in each of ``groups``.
+
+    A number is the row's position in its slice, moved by how many rows of the
+    group earlier slices hold and by where the group starts in this one.  That
+    is one row per slice and group in it, stored first: Spark then knows its
+    size, and only sends it to all tasks, rather than shuffle every row to meet
+    it, if it is small.
+    """
+    parts = tagged.groupBy(_PART, *groups).agg(F.min(_LOCAL).alias("_start"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    moves = checkpointed(parts.select(
+        _PART, *groups, (F.coalesce(F.sum("_n").over(w), F.lit(0)) - F.col("_start") + F.lit(1)).alias("_move")))
+    return (tagged.join(moves, [tagged[c].eqNullSafe(moves[c]) for c in (_PART, *groups)])
+            .drop(*[moves[c] for c in (_PART, *groups)])
+            .withColumn(name, F.col(_LOCAL) + F.col("_move")).drop("_move"))
 
 
 def with_prior_max(df: DataFrame, order: list[Column], value: str, name: str, rows: int | None = None) -> DataFrame:

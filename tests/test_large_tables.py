@@ -1,5 +1,6 @@
 """Steps over all invoices keep a task's memory small: no sort of whole invoices, no merged partitions of large groups."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import small_tables
@@ -92,3 +93,21 @@ def test_looking_back_cuts_more_slices_for_more_rows(spark, monkeypatch):
     values = {i: (abs(20 - i), i) for i in range(0, 40, 7)}
     assert {r.id: r.top and tuple(r.top) for r in found.collect()} == {
         i: max((v for at, v in values.items() if at < i), default=None) for i in range(40)}
+
+
+def test_numbering_within_groups_does_not_shuffle_the_rows_again(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
+    # Group 0 has most rows, some rows have no group, and a few come twice.
+    group = F.when(F.col("id") < 30, 0).when(F.col("id") % 4 > 0, F.col("id") % 4)
+    rows = spark.range(50).union(spark.range(5)).select(group.alias("g"), (-F.col("id")).alias("back"))
+    expected = sorted(map(str, rows.withColumn(
+        "n", F.row_number().over(Window.partitionBy("g").orderBy("back"))).collect()))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for most, shuffled in ((usual, False), ("-1", True)):   # as many groups as can be sent to all tasks, and more
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            numbered = ordering.with_row_number(rows, [F.col("back").asc()], "n", ["g"], rows=55)
+            assert ("Exchange hashpartitioning" in _plan(numbered)) == shuffled
+            assert sorted(map(str, numbered.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
